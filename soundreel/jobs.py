@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soundreel.plans import analytics, genres, report, soundtracks
+from soundreel.plans import analytics, genres, hits, ingest, matching, quality, report, soundtracks
 from soundreel.sources import Catalog, new_run_dir
 
 
@@ -104,3 +104,149 @@ def soundtrack_clean(spark: SparkSession, root: str, out: str | None = None) ->
     """Write the soundtracks table (replacing earlier output at ``out``) and return it."""
     target = out or f"{new_run_dir(spark, 'soundtrack_clean')}/soundtracks"
     return soundtracks.write_soundtracks(_cat(spark, root).albums, target)
+
+
+def titles_by_date(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
+                   end_date: str = ingest.DEFAULT_END) -> DataFrame:
+    """Validates both bounds before anything is read."""
+    ingest.validate_range(start_date, end_date)
+    return ingest.titles_by_date(_cat(spark, root).movies, start_date, end_date)
+
+
+def album_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.album_ids(_cat(spark, root).album_hits)
+
+
+def count_album_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.count_album_ids(_cat(spark, root).album_hits)
+
+
+def album_popularity_changes(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return ingest.album_popularity_changes(c.albums, c.album_responses)
+
+
+def album_enrichment(spark: SparkSession, root: str, start: int | None = None,
+                     stop: int | None = None) -> DataFrame:
+    c = _cat(spark, root)
+    return ingest.enrichment_records(c.album_hits, c.album_responses, start, stop)
+
+
+def upsert_changes(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return ingest.upsert_changes(c.albums, ingest.enrichment_records(c.album_hits, c.album_responses))
+
+
+def validate_search_responses(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_search_responses(_cat(spark, root).search_responses)
+
+
+def validate_album_responses(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_album_responses(_cat(spark, root).album_responses)
+
+
+def movie_input_quality(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return quality.movie_input_quality(c.movies, c.genres)
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.search_outcomes(_cat(spark, root).search_responses)
+
+
+def album_track_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.album_track_count_mismatch(_cat(spark, root).albums)
+
+
+def albums_multi_title(spark: SparkSession, root: str) -> DataFrame:
+    return hits.albums_multi_title(_cat(spark, root).album_hits)
+
+
+def hit_rerun_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return hits.hit_rerun_duplicates(_cat(spark, root).album_hits)
+
+
+def hit_title_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return hits.hit_title_mismatch(_cat(spark, root).album_hits)
+
+
+def batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    return hits.batch_summary(_cat(spark, root).album_hits)
+
+
+def approx_albums_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    return hits.approx_albums_per_batch(_cat(spark, root).album_hits)
+
+
+def search_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return hits.search_coverage_by_year(c.movies, c.album_hits)
+
+
+def movie_soundtrack_matches(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.movie_soundtrack_matches(c.movies, c.albums)
+
+
+def orphan_soundtracks(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.orphan_soundtracks(c.movies, c.albums)
+
+
+def unmatched_movies(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.unmatched_movies(c.movies, c.genres, c.albums)
+
+
+def titles_multi_album(spark: SparkSession, root: str) -> DataFrame:
+    return matching.titles_multi_album(_cat(spark, root).albums)
+
+
+def title_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    return matching.title_case_variants(_cat(spark, root).movies)
+
+
+def top_soundtracks(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.top_soundtracks(c.movies, c.genres, c.albums)
+
+
+def genre_top_albums(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.genre_top_albums(c.movies, c.genres, c.albums)
+
+
+def yearly_soundtrack_trends(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.yearly_soundtrack_trends(c.movies, c.albums)
+
+
+def pair_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.pair_rating_correlation(c.movies, c.genres, c.albums)
+
+
+def composer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return matching.composer_profiles(_cat(spark, root).albums)
+
+
+def approx_top_composers(spark: SparkSession, root: str) -> DataFrame:
+    return matching.approx_top_composers(_cat(spark, root).albums)
+
+
+def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.approx_distinct_titles(c.movies, c.genres)
+
+
+def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.approx_rating_quantiles(c.movies, c.genres)
+
+
+def ingest_rejects(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
+                   end_date: str = ingest.DEFAULT_END, start: int | None = None,
+                   stop: int | None = None) -> DataFrame:
+    c = _cat(spark, root)
+    titles = ingest.titles_by_date(c.movies, start_date, end_date)
+    return ingest.ingest_rejects(titles, c.search_responses, c.album_hits, c.album_responses, start, stop)

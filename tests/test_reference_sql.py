@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from soundreel import jobs
-from soundreel.plans import analytics, genres, report, soundtracks
+from soundreel.plans import analytics, genres, hits, ingest, matching, quality, report, soundtracks
 from tests.compare import assert_same_rows
 
 # (job, reference SQL, whether the row order is part of the result)
@@ -29,6 +29,31 @@ CASES = {
     "genre_has_data": (jobs.genre_has_data, report.GENRE_HAS_DATA_SQL, False),
     "formatted_genre_tiles": (jobs.formatted_genre_tiles, report.FORMATTED_GENRE_TILES_SQL, False),
     "soundtrack_clean": (jobs.soundtrack_clean, soundtracks.SOUNDTRACK_CLEAN_SQL, False),
+    "titles_by_date": (jobs.titles_by_date, ingest.TITLES_BY_DATE_SQL, False),
+    "album_ids": (jobs.album_ids, ingest.ALBUM_IDS_SQL, False),
+    "count_album_ids": (jobs.count_album_ids, ingest.COUNT_ALBUM_IDS_SQL, False),
+    "album_popularity_changes": (jobs.album_popularity_changes, ingest.ALBUM_POPULARITY_CHANGES_SQL, False),
+    "validate_search_responses": (jobs.validate_search_responses, quality.VALIDATE_SEARCH_RESPONSES_SQL, False),
+    "validate_album_responses": (jobs.validate_album_responses, quality.VALIDATE_ALBUM_RESPONSES_SQL, False),
+    "movie_input_quality": (jobs.movie_input_quality, quality.MOVIE_INPUT_QUALITY_SQL, False),
+    "search_outcomes": (jobs.search_outcomes, quality.SEARCH_OUTCOMES_SQL, False),
+    "album_track_count_mismatch": (jobs.album_track_count_mismatch, quality.ALBUM_TRACK_COUNT_MISMATCH_SQL, False),
+    "albums_multi_title": (jobs.albums_multi_title, hits.ALBUMS_MULTI_TITLE_SQL, False),
+    "hit_rerun_duplicates": (jobs.hit_rerun_duplicates, hits.HIT_RERUN_DUPLICATES_SQL, False),
+    "hit_title_mismatch": (jobs.hit_title_mismatch, hits.HIT_TITLE_MISMATCH_SQL, False),
+    "batch_summary": (jobs.batch_summary, hits.BATCH_SUMMARY_SQL, False),
+    "search_coverage_by_year": (jobs.search_coverage_by_year, hits.SEARCH_COVERAGE_BY_YEAR_SQL, False),
+    "movie_soundtrack_matches": (jobs.movie_soundtrack_matches, matching.MOVIE_SOUNDTRACK_MATCHES_SQL, False),
+    "orphan_soundtracks": (jobs.orphan_soundtracks, matching.ORPHAN_SOUNDTRACKS_SQL, False),
+    "unmatched_movies": (jobs.unmatched_movies, matching.UNMATCHED_MOVIES_SQL, False),
+    "titles_multi_album": (jobs.titles_multi_album, matching.TITLES_MULTI_ALBUM_SQL, False),
+    "title_case_variants": (jobs.title_case_variants, matching.TITLE_CASE_VARIANTS_SQL, False),
+    "top_soundtracks": (jobs.top_soundtracks, matching.TOP_SOUNDTRACKS_SQL, False),
+    "genre_top_albums": (jobs.genre_top_albums, matching.GENRE_TOP_ALBUMS_SQL, False),
+    "yearly_soundtrack_trends": (jobs.yearly_soundtrack_trends, matching.YEARLY_SOUNDTRACK_TRENDS_SQL, False),
+    "pair_rating_correlation": (jobs.pair_rating_correlation, matching.PAIR_RATING_CORRELATION_SQL, False),
+    "composer_profiles": (jobs.composer_profiles, matching.COMPOSER_PROFILES_SQL, False),
+    "ingest_rejects": (jobs.ingest_rejects, ingest.INGEST_REJECTS_SQL, False),
 }
 
 
