@@ -8,10 +8,14 @@ written result read back, so the returned DataFrame never recomputes the job.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from soundreel.plans import analytics, genres, hits, ingest, matching, quality, report, soundtracks
-from soundreel.sources import Catalog, new_run_dir
+from soundreel.plans import analytics, genres, graphs, hits, ingest, matching, quality, refresh, report, soundtracks
+from soundreel.streaming import queries as streaming
+from soundreel.sources import Catalog, append_batch, new_run_dir, write_table
+from soundreel.sources.schemas import ALBUMS
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
@@ -250,3 +254,71 @@ def ingest_rejects(spark: SparkSession, root: str, start_date: str = ingest.DEFA
     c = _cat(spark, root)
     titles = ingest.titles_by_date(c.movies, start_date, end_date)
     return ingest.ingest_rejects(titles, c.search_responses, c.album_hits, c.album_responses, start, stop)
+
+
+def search_hits_ingest(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
+                       end_date: str = ingest.DEFAULT_END, batch_id: int | None = None,
+                       run_time: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Append one search batch to the hits and return all hits, stored and new.
+
+    The batch is written as partition ``batch_id=B`` of ``out``; stored rows are never
+    rewritten, and a restart with the same ``B`` replaces only that partition."""
+    ingest.validate_range(start_date, end_date)
+    c = _cat(spark, root)
+    if batch_id is None:
+        batch_id = int(ingest.next_batch_id(c.album_hits).first()["batch_id"])
+    when = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    target = out or f"{new_run_dir(spark, 'search_hits_ingest')}/album_hits"
+    new = ingest.search_hits(ingest.titles_by_date(c.movies, start_date, end_date), c.search_responses,
+                             batch_id, when)
+    append_batch(new, target)
+    return refresh.read_hits(spark, c.album_hits, target)
+
+
+def album_enrichment_upsert(spark: SparkSession, root: str, start: int | None = None,
+                            stop: int | None = None, out: str | None = None) -> DataFrame:
+    """Upsert the enrichment records into a new albums snapshot and return it."""
+    c = _cat(spark, root)
+    records = ingest.enrichment_records(c.album_hits, c.album_responses, start, stop)
+    target = out or f"{new_run_dir(spark, 'album_enrichment_upsert')}/albums"
+    write_table(ingest.upsert_albums(c.albums, records), target, mode="overwrite")
+    return spark.read.schema(ALBUMS).parquet(target)
+
+
+def soundtrack_refresh(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
+                       end_date: str = ingest.DEFAULT_END, batch_id: int | None = None,
+                       run_folder: str | None = None) -> DataFrame:
+    """Run or resume the whole refresh; returns the genre report over the new albums."""
+    return refresh.soundtrack_refresh(spark, _cat(spark, root), start_date, end_date, batch_id, run_folder)
+
+
+def stream_search_hits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streaming.search_hits(spark, root, folder or new_run_dir(spark, "stream_search_hits"))
+
+
+def stream_hit_dedup(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streaming.hit_dedup(spark, root, folder or new_run_dir(spark, "stream_hit_dedup"))
+
+
+def stream_hourly_hits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streaming.hourly_hits(spark, root, folder or new_run_dir(spark, "stream_hourly_hits"))
+
+
+def stream_search_errors(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streaming.search_errors(spark, root, folder or new_run_dir(spark, "stream_search_errors"))
+
+
+def stream_soundtrack_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return streaming.soundtrack_refresh(spark, root, folder or new_run_dir(spark, "stream_soundtrack_refresh"))
+
+
+def artist_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.artist_collaboration_components(_cat(spark, root).albums)
+
+
+def title_album_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.title_album_clusters(_cat(spark, root).album_hits)
+
+
+def composer_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.composer_rank(_cat(spark, root).albums)

@@ -72,7 +72,7 @@ def co_membership_pagerank(
     incidence: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
+    max_iterations: int = 400,
     rounds_per_check: int = 5,
 ) -> DataFrame:
     """PageRank of the weighted co-membership graph of an incidence relation.
@@ -83,48 +83,74 @@ def co_membership_pagerank(
     rank(a) = (1 - d) / N + d * (sum_b rank(b) * w(b, a) / W(b) + D / N),
     W(b) the total weight at b and D the total rank of nodes without neighbours.
 
-    The flow into ``a`` is computed through the groups: with x(b) = rank(b) / W(b),
+    Nodes without neighbours receive no flow, so at the fixed point every node gets
+    the same constant c = (1 - d) / N + d * D / N, each such node holds exactly c, and
+    summing the equations gives c = (1 - d) / (N - d * n_dangling). What remains is
+    the linear system (I - d P^T) rank = c * 1 with P = W / W(row). P is similar to a
+    symmetric matrix, so the eigenvalues of d P^T are real and lie in [-d, d], and
+    Chebyshev iteration on that interval converges at rate (1 - sqrt(1 - d^2)) / d
+    (about 0.56 for d = 0.85) instead of d.
+
+    The product P^T v is computed through the groups: with x(b) = v(b) / W(b),
     sum_b x(b) w(b, a) = sum over groups g holding a of (S(g) - x(a)), where S(g) is
-    the sum of x over g. So a round is two joins and two aggregations over the
+    the sum of x over g. With c(a) the number of a's groups, that is
+    sum_g S(g) - c(a) x(a): a round is two joins and two aggregations over the
     incidence rows, and pairs of co-members are never listed.
     """
     inc = incidence.select("group", "node").filter(F.col("node").isNotNull()).distinct()
     sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
-    inc = inc.join(sizes, "group").checkpoint(eager=True)
-    weights = inc.groupBy("node").agg(F.sum(F.col("k") - 1).alias("w")).checkpoint(eager=True)
-    n_nodes = weights.count()
+    linked = inc.join(sizes, "group").filter(F.col("k") >= 2).select("group", "node", "k") \
+        .checkpoint(eager=True)
+    # w: total edge weight at a node; groups: number of its groups with another member.
+    per_node = linked.groupBy("node").agg(F.sum(F.col("k") - 1).alias("w"),
+                                          F.count(F.lit(1)).alias("groups"))
+    nodes = (inc.select("node").distinct().join(per_node, "node", "left")
+             .select("node", F.coalesce("w", F.lit(0)).alias("w"),
+                     F.coalesce("groups", F.lit(0)).alias("groups"))
+             .checkpoint(eager=True))
+    n_nodes = nodes.count()
     if n_nodes == 0:
-        return weights.select("node", F.lit(None).cast("double").alias("rank_value"))
-    linked = inc.filter(F.col("k") >= 2).select("group", "node")
-    teleport = (1.0 - damping) / n_nodes
+        return nodes.select("node", F.lit(None).cast("double").alias("rank_value"))
+    n_dangling = nodes.filter(F.col("w") == 0).count()
+    c = (1.0 - damping) / (n_nodes - damping * n_dangling)
+    parts = int(incidence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Two copies of the links, hash-partitioned on each join key, so a round reshuffles
+    # only its two partial aggregates.
+    by_node = linked.select("group", "node").repartition(parts, "node").checkpoint(eager=True)
+    by_group = linked.select("group", "node").repartition(parts, "group").checkpoint(eager=True)
 
-    # Nodes without neighbours receive no flow, so each holds teleport + d * D / N and
-    # their total D follows a scalar recurrence kept on the driver.
-    n_dangling = weights.filter(F.col("w") == 0).count()
-    dangling_mass = n_dangling / n_nodes
+    def spread(v: str):
+        """Column ``pv``: (P^T v) for every node, v a column of the state table."""
+        return F.when(F.col("w") > 0, F.col(v) / F.col("w")).otherwise(F.lit(0.0))
 
-    ranks = weights.select("node", "w", F.lit(1.0 / n_nodes).alias("rank_value"))
-    for _ in range(0, max_iterations, rounds_per_check):
-        start = ranks
-        for _ in range(rounds_per_check):
-            share = ranks.select("node", F.when(F.col("w") > 0, F.col("rank_value") / F.col("w"))
-                                 .otherwise(F.lit(0.0)).alias("x"))
-            group_sum = linked.join(share, "node").groupBy("group").agg(F.sum("x").alias("s"))
-            inflow = (linked.join(group_sum, "group").join(share, "node")
-                      .groupBy("node").agg(F.sum(F.col("s") - F.col("x")).alias("flow")))
-            base = teleport + damping * dangling_mass / n_nodes
-            ranks = ranks.select("node", "w").join(inflow, "node", "left").select(
-                "node",
-                "w",
-                (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("rank_value"),
+    # Chebyshev iteration for A x = b, A = I - d P^T with spectrum in [1 - d, 1 + d].
+    theta, delta = 1.0, damping
+    sigma = theta / delta
+    rho = 1.0 / sigma
+    state = nodes.select("node", "w", "groups", F.lit(0.0).alias("x"), F.lit(c).alias("res"),
+                         F.lit(c / theta).alias("dir")).repartition(parts, "node")
+    rank = 0
+    for rank in range(1, max_iterations + 1):
+        share = state.select("node", spread("dir").alias("s"))
+        group_sum = by_node.join(share, "node").groupBy("group").agg(F.sum("s").alias("g"))
+        through = by_group.join(group_sum, "group").groupBy("node").agg(F.sum("g").alias("t"))
+        rho_next = 1.0 / (2.0 * sigma - rho)
+        pv = F.coalesce(F.col("t"), F.lit(0.0)) - F.col("groups") * spread("dir")
+        a_dir = F.col("dir") - F.lit(damping) * pv
+        res = F.col("res") - a_dir
+        state = (
+            state.join(through, "node", "left")
+            .select(
+                "node", "w", "groups",
+                (F.col("x") + F.col("dir")).alias("x"),
+                res.alias("res"),
+                (F.lit(rho_next * rho) * F.col("dir") + F.lit(2.0 * rho_next / delta) * res).alias("dir"),
             )
-            dangling_mass = n_dangling * base
-        ranks = ranks.checkpoint(eager=True)
-        delta = (
-            ranks.join(start.select("node", F.col("rank_value").alias("prev")), "node")
-            .agg(F.sum(F.abs(F.col("rank_value") - F.col("prev"))).alias("l1"))
-            .first()["l1"]
+            .checkpoint(eager=True)
         )
-        if delta is not None and delta < tolerance:
-            break
-    return ranks.select("node", "rank_value")
+        rho = rho_next
+        if rank % rounds_per_check == 0:
+            residual = state.agg(F.sum(F.abs("res")).alias("l1")).first()["l1"] or 0.0
+            if residual < tolerance:
+                break
+    return state.select("node", F.col("x").alias("rank_value"))

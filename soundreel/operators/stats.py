@@ -40,7 +40,7 @@ def pearson(prefix: str = "_fit") -> Column:
     r = F.try_divide(
         F.col(f"{prefix}_sxy"), F.sqrt(F.col(f"{prefix}_sxx") * F.col(f"{prefix}_syy"))
     )
-    return F.when(ok, r)
+    return F.when(ok, _clamp(r))
 
 
 def slope(prefix: str = "_fit") -> Column:
@@ -63,6 +63,9 @@ def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Colum
     vx = nd * sxx - sx * sx
     vy = nd * syy - sy * sy
     r = F.try_divide(cov, F.sqrt(vx * vy))
-    # Clamp the last-bit overshoot of the power-sum formula.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return F.when((n >= 2) & x_varies & y_varies, r)
+    return F.when((n >= 2) & x_varies & y_varies, _clamp(r))
+
+
+def _clamp(r: Column) -> Column:
+    """Clamp the last-bit overshoot of floating-point sums to [-1, 1]."""
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))

@@ -5,6 +5,7 @@ from soundreel.sources.sinks import (
     append_batch,
     append_rows,
     is_committed,
+    is_directory,
     new_run_dir,
     path_exists,
     replace_table,
@@ -20,6 +21,7 @@ __all__ = [
     "append_batch",
     "append_rows",
     "is_committed",
+    "is_directory",
     "new_run_dir",
     "path_exists",
     "replace_table",
