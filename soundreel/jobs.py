@@ -12,7 +12,19 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soundreel.plans import analytics, genres, graphs, hits, ingest, matching, quality, refresh, report, soundtracks
+from soundreel.plans import (
+    analytics,
+    genres,
+    graphs,
+    hits,
+    ingest,
+    matching,
+    models,
+    quality,
+    refresh,
+    report,
+    soundtracks,
+)
 from soundreel.streaming import queries as streaming
 from soundreel.sources import Catalog, append_batch, new_run_dir, write_table
 from soundreel.sources.schemas import ALBUMS
@@ -322,3 +334,13 @@ def title_album_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def composer_rank(spark: SparkSession, root: str) -> DataFrame:
     return graphs.composer_rank(_cat(spark, root).albums)
+
+
+def soundtrack_popularity_model(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return models.soundtrack_popularity_model(c.movies, c.genres, c.albums)
+
+
+def genre_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return models.genre_profile_clusters(c.movies, c.genres, c.albums)
