@@ -22,6 +22,7 @@ from soundreel.plans import (
     models,
     quality,
     refresh,
+    relations,
     report,
     soundtracks,
 )
@@ -34,6 +35,11 @@ def _cat(spark: SparkSession, root: str) -> Catalog:
     return Catalog(spark, root)
 
 
+def _soundtracks(c: Catalog) -> DataFrame:
+    """Soundtrack rows cleaned from the stored albums (a narrow projection)."""
+    return relations.soundtrack_rows(c.albums)
+
+
 def genre_lookup(spark: SparkSession, root: str, name: str = genres.DEFAULT_GENRE_NAME) -> DataFrame:
     return genres.genre_lookup(_cat(spark, root).genres, name)
 
@@ -68,52 +74,52 @@ def timeline_series(spark: SparkSession, root: str) -> DataFrame:
 
 def top_movies(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.top_movies(c.movies, c.genres, c.albums)
+    return analytics.top_movies(c.movies, c.genres, _soundtracks(c))
 
 
 def rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.rating_correlation(c.movies, c.genres, c.albums)
+    return analytics.rating_correlation(c.movies, c.genres, _soundtracks(c))
 
 
 def rating_regression(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.rating_regression(c.movies, c.genres, c.albums)
+    return analytics.rating_regression(c.movies, c.genres, _soundtracks(c))
 
 
 def avg_track_count(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.avg_track_count(c.movies, c.genres, c.albums)
+    return analytics.avg_track_count(c.movies, c.genres, _soundtracks(c))
 
 
 def soundtrack_duration_by_genre(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.soundtrack_duration_by_genre(c.movies, c.genres, c.albums)
+    return analytics.soundtrack_duration_by_genre(c.movies, c.genres, _soundtracks(c))
 
 
 def composer_genre_credits(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.composer_genre_credits(c.movies, c.genres, c.albums)
+    return analytics.composer_genre_credits(c.movies, c.genres, _soundtracks(c))
 
 
 def top_composers(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.top_composers(c.movies, c.genres, c.albums)
+    return analytics.top_composers(c.movies, c.genres, _soundtracks(c))
 
 
 def genre_report(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return report.genre_report(c.movies, c.genres, c.albums)
+    return report.genre_report(c.movies, c.genres, _soundtracks(c))
 
 
 def genre_has_data(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return report.genre_has_data(c.movies, c.genres, c.albums)
+    return report.genre_has_data(c.movies, c.genres, _soundtracks(c))
 
 
 def formatted_genre_tiles(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return report.formatted_genre_tiles(c.movies, c.genres, c.albums)
+    return report.formatted_genre_tiles(c.movies, c.genres, _soundtracks(c))
 
 
 def soundtrack_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -201,21 +207,21 @@ def search_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def movie_soundtrack_matches(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return matching.movie_soundtrack_matches(c.movies, c.albums)
+    return matching.movie_soundtrack_matches(c.movies, _soundtracks(c))
 
 
 def orphan_soundtracks(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return matching.orphan_soundtracks(c.movies, c.albums)
+    return matching.orphan_soundtracks(c.movies, _soundtracks(c))
 
 
 def unmatched_movies(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return matching.unmatched_movies(c.movies, c.genres, c.albums)
+    return matching.unmatched_movies(c.movies, c.genres, _soundtracks(c))
 
 
 def titles_multi_album(spark: SparkSession, root: str) -> DataFrame:
-    return matching.titles_multi_album(_cat(spark, root).albums)
+    return matching.titles_multi_album(_soundtracks(_cat(spark, root)))
 
 
 def title_case_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -224,30 +230,30 @@ def title_case_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def top_soundtracks(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return matching.top_soundtracks(c.movies, c.genres, c.albums)
+    return matching.top_soundtracks(c.movies, c.genres, _soundtracks(c))
 
 
 def genre_top_albums(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return matching.genre_top_albums(c.movies, c.genres, c.albums)
+    return matching.genre_top_albums(c.movies, c.genres, _soundtracks(c))
 
 
 def yearly_soundtrack_trends(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return matching.yearly_soundtrack_trends(c.movies, c.albums)
+    return matching.yearly_soundtrack_trends(c.movies, _soundtracks(c))
 
 
 def pair_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return matching.pair_rating_correlation(c.movies, c.genres, c.albums)
+    return matching.pair_rating_correlation(c.movies, c.genres, _soundtracks(c))
 
 
 def composer_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return matching.composer_profiles(_cat(spark, root).albums)
+    return matching.composer_profiles(_soundtracks(_cat(spark, root)))
 
 
 def approx_top_composers(spark: SparkSession, root: str) -> DataFrame:
-    return matching.approx_top_composers(_cat(spark, root).albums)
+    return matching.approx_top_composers(_soundtracks(_cat(spark, root)))
 
 
 def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -338,9 +344,9 @@ def composer_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def soundtrack_popularity_model(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return models.soundtrack_popularity_model(c.movies, c.genres, c.albums)
+    return models.soundtrack_popularity_model(c.movies, c.genres, _soundtracks(c))
 
 
 def genre_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
-    return models.genre_profile_clusters(c.movies, c.genres, c.albums)
+    return models.genre_profile_clusters(c.movies, c.genres, _soundtracks(c))

@@ -22,7 +22,6 @@ from soundreel.plans.relations import (
     genre_title_counts,
     keyed_soundtracks,
     movie_genres,
-    soundtrack_rows,
 )
 
 MIN_VOTES = 10_000      # a top movie needs strictly more votes than this
@@ -96,7 +95,7 @@ TOP_MOVIE_COLUMNS = [
 ]
 
 
-def top_movies(movies: DataFrame, genres: DataFrame, albums: DataFrame,
+def top_movies(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                min_votes: int = MIN_VOTES, candidates: int = TOP_CANDIDATES,
                k: int = TOP_MOVIES) -> DataFrame:
     """Per genre, up to ``k`` best-rated candidates with a complete soundtrack record.
@@ -110,8 +109,8 @@ def top_movies(movies: DataFrame, genres: DataFrame, albums: DataFrame,
         "title_key", title_key("title")
     )
     cands = _bounded_per_genre(cands, genres, candidates)
-    soundtracks = keyed_soundtracks(soundtrack_rows(albums))
-    pairs = soundtracks.join(cands, "title_key").dropna(
+    keyed = keyed_soundtracks(soundtracks)
+    pairs = keyed.join(cands, "title_key").dropna(
         subset=["vote_average", "vote_count", "album_id", "movie_title", "soundtrack_popularity",
                 "total_tracks", "total_soundtrack_duration_ms", "artists"]
     )
@@ -143,15 +142,15 @@ def top_movie_fit(top: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
-def rating_correlation(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def rating_correlation(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """``genre_id, n_top, r``: Pearson r of rating and soundtrack popularity over the
     genre's top movies; null with fewer than two rows or a constant side."""
-    return top_movie_fit(top_movies(movies, genres, albums), genres).select("genre_id", "n_top", "r")
+    return top_movie_fit(top_movies(movies, genres, soundtracks), genres).select("genre_id", "n_top", "r")
 
 
-def rating_regression(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def rating_regression(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """``genre_id, n_top, slope, intercept`` of popularity on rating over the top movies."""
-    return top_movie_fit(top_movies(movies, genres, albums), genres).select(
+    return top_movie_fit(top_movies(movies, genres, soundtracks), genres).select(
         "genre_id", "n_top", "slope", "intercept"
     )
 
@@ -171,13 +170,13 @@ def title_figures(soundtracks: DataFrame) -> DataFrame:
     )
 
 
-def genre_pair_figures(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def genre_pair_figures(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre, sums over all its title-matched pairs: ``pairs``, track and duration
     sums and counts, longest duration. Genres without pairs have no row."""
     m = F.col("movies")
     return (
         genre_title_counts(movies, genres)
-        .join(title_figures(soundtrack_rows(albums)), "title_key")
+        .join(title_figures(soundtracks), "title_key")
         .groupBy("genre_id")
         .agg(
             F.sum(m * F.col("rows")).alias("pairs"),
@@ -194,19 +193,19 @@ def _avg_tracks(figures: Column, count: Column) -> Column:
     return round_or_zero(F.try_divide(figures.cast("double"), count.cast("double")), 2)
 
 
-def avg_track_count(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def avg_track_count(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """``genre_id, avg_tracks``: mean search-result track count over the genre's
     title-matched pairs (no vote threshold, no de-duplication), two decimals, 0.0 when
     there is no pair."""
-    figures = genre_pair_figures(movies, genres, albums)
+    figures = genre_pair_figures(movies, genres, soundtracks)
     return all_genres(genres).join(figures, "genre_id", "left").select(
         "genre_id", _avg_tracks(F.col("tracks_sum"), F.col("tracks_n")).alias("avg_tracks")
     )
 
 
-def soundtrack_duration_by_genre(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def soundtrack_duration_by_genre(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """``genre_id, pairs, mean_duration_ms, max_duration_ms`` over title-matched pairs."""
-    figures = genre_pair_figures(movies, genres, albums)
+    figures = genre_pair_figures(movies, genres, soundtracks)
     return all_genres(genres).join(figures, "genre_id", "left").select(
         "genre_id",
         F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
@@ -226,22 +225,22 @@ def title_credits(soundtracks: DataFrame) -> DataFrame:
     )
 
 
-def composer_genre_credits(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def composer_genre_credits(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """``genre_id, composer, credit_count`` over every title-matched pair: an artist
     string is split at each comma and stripped of spaces, every piece (empty too) is
     a credit, and a pair counts once per credit."""
     return (
         genre_title_counts(movies, genres)
-        .join(title_credits(soundtrack_rows(albums)), "title_key")
+        .join(title_credits(soundtracks), "title_key")
         .groupBy("genre_id", "composer")
         .agg(F.sum(F.col("movies") * F.col("credits")).cast("bigint").alias("credit_count"))
     )
 
 
-def top_composers(movies: DataFrame, genres: DataFrame, albums: DataFrame,
+def top_composers(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                   k: int = TOP_COMPOSERS) -> DataFrame:
     """Per genre, the ``k`` composers with the most credits, ties by code point."""
-    credits = composer_genre_credits(movies, genres, albums)
+    credits = composer_genre_credits(movies, genres, soundtracks)
     order = [F.col("credit_count").desc(), F.col("composer").asc()]
     return top_k(credits, ["genre_id"], order, k, "rank").select(
         "genre_id", F.col("rank").cast("int"), "composer", "credit_count"

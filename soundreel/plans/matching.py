@@ -19,18 +19,17 @@ from soundreel.plans.relations import (
     genre_title_counts,
     keyed_soundtracks,
     movie_genres,
-    soundtrack_rows,
 )
 
 TOP_SOUNDTRACKS = 10
 TOP_GENRE_ALBUMS = 5
 
 
-def movie_soundtrack_matches(movies: DataFrame, albums: DataFrame) -> DataFrame:
+def movie_soundtrack_matches(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Every (movie, soundtrack row) whose lower-cased titles are equal."""
     left = movies.select("movie_id", "title", "vote_average", title_key("title").alias("title_key")) \
         .filter(F.col("title_key").isNotNull())
-    right = keyed_soundtracks(soundtrack_rows(albums)).select(
+    right = keyed_soundtracks(soundtracks).select(
         "album_id", "movie_title", "soundtrack_popularity", "total_tracks", "title_key"
     )
     return left.join(right, "title_key").select(
@@ -45,22 +44,22 @@ def catalogue_title_keys(movies: DataFrame) -> DataFrame:
         F.col("title_key").isNotNull()).distinct()
 
 
-def orphan_soundtracks(movies: DataFrame, albums: DataFrame) -> DataFrame:
+def orphan_soundtracks(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Soundtrack rows whose title matches no catalogue movie."""
     return (
-        keyed_soundtracks(soundtrack_rows(albums))
+        keyed_soundtracks(soundtracks)
         .join(catalogue_title_keys(movies), "title_key", "left_anti")
         .select("album_id", "movie_title")
     )
 
 
-def unmatched_movies(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def unmatched_movies(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre: movies, movies without any soundtrack match (null and empty titles
     included), and their share (null for a genre without movies)."""
     per_key = movie_genres(movies, genres, "title").groupBy(
         "genre_id", title_key("title").alias("title_key")
     ).agg(F.count(F.lit(1)).alias("n"))
-    matched_keys = keyed_soundtracks(soundtrack_rows(albums)).select("title_key").distinct() \
+    matched_keys = keyed_soundtracks(soundtracks).select("title_key").distinct() \
         .withColumn("matched", F.lit(True))
     per_genre = per_key.join(matched_keys, "title_key", "left").groupBy("genre_id").agg(
         F.sum("n").alias("movies"),
@@ -74,10 +73,10 @@ def unmatched_movies(movies: DataFrame, genres: DataFrame, albums: DataFrame) ->
     )
 
 
-def titles_multi_album(albums: DataFrame) -> DataFrame:
+def titles_multi_album(soundtracks: DataFrame) -> DataFrame:
     """Lower-cased soundtrack titles carried by two or more soundtrack rows."""
     return (
-        keyed_soundtracks(soundtrack_rows(albums))
+        keyed_soundtracks(soundtracks)
         .groupBy("title_key")
         .agg(F.count(F.lit(1)).alias("n_albums"), F.countDistinct("movie_title").alias("n_spellings"))
         .filter(F.col("n_albums") >= 2)
@@ -99,40 +98,40 @@ def title_case_variants(movies: DataFrame) -> DataFrame:
     )
 
 
-def _genre_soundtracks(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def _genre_soundtracks(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """``genre_id, album_id, movie_title, soundtrack_popularity, matched_movies``: each
     soundtrack row matched by at least one movie of the genre."""
     return genre_title_counts(movies, genres).join(
-        keyed_soundtracks(soundtrack_rows(albums)), "title_key"
+        keyed_soundtracks(soundtracks), "title_key"
     ).select("genre_id", "album_id", "movie_title", "soundtrack_popularity",
              F.col("movies").alias("matched_movies"))
 
 
-def top_soundtracks(movies: DataFrame, genres: DataFrame, albums: DataFrame,
+def top_soundtracks(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                     k: int = TOP_SOUNDTRACKS) -> DataFrame:
     """Per genre, the ``k`` most popular matched soundtrack rows (popularity known),
     ties by album id, with the number of the genre's movies each matches."""
-    rows = _genre_soundtracks(movies, genres, albums).filter(F.col("soundtrack_popularity").isNotNull())
+    rows = _genre_soundtracks(movies, genres, soundtracks).filter(F.col("soundtrack_popularity").isNotNull())
     ranked = top_k(rows, ["genre_id"], [F.col("soundtrack_popularity").desc(), F.col("album_id").asc()], k)
     return ranked.select("genre_id", F.col("rank").cast("int"), "album_id", "movie_title",
                          "soundtrack_popularity", "matched_movies")
 
 
-def genre_top_albums(movies: DataFrame, genres: DataFrame, albums: DataFrame,
+def genre_top_albums(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                      k: int = TOP_GENRE_ALBUMS) -> DataFrame:
     """Per genre, the ``k`` soundtrack albums matched to the most of its movies."""
-    rows = _genre_soundtracks(movies, genres, albums)
+    rows = _genre_soundtracks(movies, genres, soundtracks)
     ranked = top_k(rows, ["genre_id"], [F.col("matched_movies").desc(), F.col("album_id").asc()], k)
     return ranked.select("genre_id", F.col("rank").cast("int"), "album_id", "movie_title", "matched_movies")
 
 
-def yearly_soundtrack_trends(movies: DataFrame, albums: DataFrame) -> DataFrame:
+def yearly_soundtrack_trends(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per strict release year of the movie: pairs, mean soundtrack popularity and
     mean track count over all title-matched pairs."""
     per_key = movies.filter(F.col("title").isNotNull()).groupBy(
         title_key("title").alias("title_key"), release_year("release_date").alias("release_year")
     ).agg(F.count(F.lit(1)).alias("m"))
-    side = keyed_soundtracks(soundtrack_rows(albums)).groupBy("title_key").agg(
+    side = keyed_soundtracks(soundtracks).groupBy("title_key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("soundtrack_popularity").alias("pop_sum"), F.count("soundtrack_popularity").alias("pop_n"),
         F.sum("total_tracks").alias("tracks_sum"), F.count("total_tracks").alias("tracks_n"),
@@ -155,7 +154,7 @@ def yearly_soundtrack_trends(movies: DataFrame, albums: DataFrame) -> DataFrame:
     )
 
 
-def pair_rating_correlation(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def pair_rating_correlation(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre: ``n`` pairs with both rating and soundtrack popularity known, and the
     sample Pearson r of the two over them (null for n < 2 or a constant side).
 
@@ -171,7 +170,7 @@ def pair_rating_correlation(movies: DataFrame, genres: DataFrame, albums: DataFr
     )
     y = F.col("soundtrack_popularity").cast("double")
     right = (
-        keyed_soundtracks(soundtrack_rows(albums))
+        keyed_soundtracks(soundtracks)
         .filter(F.col("soundtrack_popularity").isNotNull())
         .groupBy("title_key")
         .agg(F.count(F.lit(1)).alias("cy"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
@@ -193,17 +192,17 @@ def pair_rating_correlation(movies: DataFrame, genres: DataFrame, albums: DataFr
         .select("genre_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
 
 
-def soundtrack_credits(albums: DataFrame) -> DataFrame:
+def soundtrack_credits(soundtracks: DataFrame) -> DataFrame:
     """``album_id, title_key, soundtrack_popularity, composer``: one row per credit."""
-    return keyed_soundtracks(soundtrack_rows(albums)).select(
+    return keyed_soundtracks(soundtracks).select(
         "album_id", "title_key", "soundtrack_popularity", F.explode(credit_pieces("artists")).alias("composer")
     )
 
 
-def composer_profiles(albums: DataFrame) -> DataFrame:
+def composer_profiles(soundtracks: DataFrame) -> DataFrame:
     """Per composer over all soundtrack rows: rows crediting them, credits, mean
     popularity of those rows and distinct lower-cased titles among them."""
-    per_row = soundtrack_credits(albums).groupBy("composer", "album_id").agg(
+    per_row = soundtrack_credits(soundtracks).groupBy("composer", "album_id").agg(
         F.count(F.lit(1)).alias("credits"),
         F.any_value("soundtrack_popularity").alias("pop"),
         F.any_value("title_key").alias("title_key"),
@@ -216,14 +215,14 @@ def composer_profiles(albums: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_composers(albums: DataFrame, keep_share: float = 0.005) -> DataFrame:
+def approx_top_composers(soundtracks: DataFrame, keep_share: float = 0.005) -> DataFrame:
     """Heavy hitters among credited composers: every composer holding at least
     ``keep_share`` of all credits, with its credit count.
 
     Counts are exact (a map-side combined aggregate), so the answer sits inside any
     error budget; the cut at ``keep_share`` keeps everything at 1% and above and
     nothing under 0.25% of all credits."""
-    counts = soundtrack_credits(albums).groupBy("composer").agg(F.count(F.lit(1)).alias("approx_credits"))
+    counts = soundtrack_credits(soundtracks).groupBy("composer").agg(F.count(F.lit(1)).alias("approx_credits"))
     total = counts.select(F.sum("approx_credits")).scalar()
     return counts.filter(F.col("approx_credits") >= total * F.lit(keep_share))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from soundreel.functions import release_year, title_key
 from soundreel.operators.broadcast import row_count_at_most
 from soundreel.plans import analytics
-from soundreel.plans.relations import all_genres, genre_ids, keyed_soundtracks, soundtrack_rows
+from soundreel.plans.relations import all_genres, genre_ids, keyed_soundtracks
 
 HOLDOUT_BUCKETS = 5        # one bucket in five is held out
 MAX_GENRE_FEATURES = 1000  # genre indicator columns; beyond this the genre set is not used
@@ -30,11 +30,11 @@ CLUSTERS = 4
 SEED = 42
 
 
-def popularity_training_rows(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> tuple[DataFrame, list[str]]:
+def popularity_training_rows(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> tuple[DataFrame, list[str]]:
     """One row per matched movie: features, ``label`` = mean soundtrack popularity of
     its title's rows (known values), ``weight`` = their number, and ``holdout``."""
     per_title = (
-        keyed_soundtracks(soundtrack_rows(albums))
+        keyed_soundtracks(soundtracks)
         .filter(F.col("soundtrack_popularity").isNotNull())
         .groupBy("title_key")
         .agg(F.avg("soundtrack_popularity").alias("label"), F.count(F.lit(1)).alias("weight"))
@@ -74,12 +74,12 @@ def _metrics(scored: DataFrame, split: str, baseline: float) -> DataFrame:
     )
 
 
-def soundtrack_popularity_model(movies: DataFrame, genres: DataFrame, albums: DataFrame,
+def soundtrack_popularity_model(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                                 reg_param: float = 0.01) -> DataFrame:
     """Train a weighted least-squares model of soundtrack popularity and report
     ``split, movies, pairs, rmse, mae, baseline_rmse, r2`` on the training and held-out
     movies; the baseline predicts the training mean."""
-    rows, features = popularity_training_rows(movies, genres, albums)
+    rows, features = popularity_training_rows(movies, genres, soundtracks)
     assembled = VectorAssembler(inputCols=features, outputCol="raw").transform(rows)
     train = assembled.filter(~F.col("holdout")).checkpoint(eager=True)
     test = assembled.filter(F.col("holdout"))
@@ -100,11 +100,11 @@ PROFILE_FEATURES = ["movie_avg_rating", "movie_avg_votecount", "movie_avg_popula
                     "avg_tracks", "mean_duration_ms"]
 
 
-def genre_profiles(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def genre_profiles(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre with movies: its rating, vote, popularity, size and soundtrack figures."""
     stats = analytics.genre_stats(movies, genres)
-    tracks = analytics.avg_track_count(movies, genres, albums)
-    duration = analytics.soundtrack_duration_by_genre(movies, genres, albums)
+    tracks = analytics.avg_track_count(movies, genres, soundtracks)
+    duration = analytics.soundtrack_duration_by_genre(movies, genres, soundtracks)
     return (
         stats.filter(F.col("total_movie_counts") > 0)
         .join(tracks, "genre_id", "left").join(duration, "genre_id", "left")
@@ -120,12 +120,12 @@ def genre_profiles(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> D
     )
 
 
-def genre_profile_clusters(movies: DataFrame, genres: DataFrame, albums: DataFrame,
+def genre_profile_clusters(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                            k: int = CLUSTERS) -> DataFrame:
     """``genre_id, cluster, distance`` plus the profile: k-means (seeded) over the
     standardized profiles of the genres that have movies; genres without movies get
     no cluster."""
-    profiles = genre_profiles(movies, genres, albums).checkpoint(eager=True)
+    profiles = genre_profiles(movies, genres, soundtracks).checkpoint(eager=True)
     n = profiles.count()
     vec = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from soundreel.plans import ingest, report, soundtracks
 from soundreel.sources import Catalog, append_batch, is_committed, work_root, write_table
-from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, REJECTS
+from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, REJECTS, SOUNDTRACKS
 
 # Bumped when the layout of a run folder changes, so old runs are not reused.
-RUN_LAYOUT = 1
+RUN_LAYOUT = 2
 
 STEPS = ("album_hits", "albums", "soundtracks", "rejects", "genre_report")
 
@@ -89,8 +89,8 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
                 rejects = ingest.ingest_rejects(titles, cat.search_responses, hits, cat.album_responses)
                 write_table(rejects, target, mode="overwrite")
             elif step == "genre_report":
-                new_albums = spark.read.schema(ALBUMS).parquet(run.path("albums"))
-                write_table(report.genre_report(cat.movies, cat.genres, new_albums), target, mode="overwrite")
+                new_soundtracks = spark.read.schema(SOUNDTRACKS).parquet(run.path("soundtracks"))
+                write_table(report.genre_report(cat.movies, cat.genres, new_soundtracks), target, mode="overwrite")
         if step == stop_after:
             break
     return spark.read.parquet(run.path("genre_report")) if is_committed(spark, run.path("genre_report")) \

@@ -22,13 +22,13 @@ REPORT_COLUMNS = [
 ]
 
 
-def genre_report(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def genre_report(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre: display name (first non-null name in document order), mean rating,
     movie count, mean track count over pairs, and correlation and regression of
     soundtrack popularity on rating over the top movies."""
     stats = a.genre_stats(movies, genres).select("genre_id", "movie_avg_rating", "total_movie_counts")
-    tracks = a.avg_track_count(movies, genres, albums)
-    fit = a.top_movie_fit(a.top_movies(movies, genres, albums), genres)
+    tracks = a.avg_track_count(movies, genres, soundtracks)
+    fit = a.top_movie_fit(a.top_movies(movies, genres, soundtracks), genres)
     return (
         all_genres(genres)
         .join(genre_display_names(genres), "genre_id", "left")
@@ -39,18 +39,18 @@ def genre_report(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> Dat
     )
 
 
-def genre_has_data(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def genre_has_data(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre, whether each dashboard section has anything to show."""
     dated = (
         movie_genres(movies, genres, "release_date")
         .filter(F.col("release_date").isNotNull())
         .groupBy("genre_id").agg(F.count(F.lit(1)).alias("dated"))
     )
-    pairs = a.genre_pair_figures(movies, genres, albums).select(
+    pairs = a.genre_pair_figures(movies, genres, soundtracks).select(
         "genre_id", "pairs", (F.try_divide(F.col("tracks_sum").cast("double"), F.col("tracks_n").cast("double")))
         .alias("mean_tracks")
     )
-    tops = a.top_movies(movies, genres, albums).groupBy("genre_id").agg(F.count(F.lit(1)).alias("tops"))
+    tops = a.top_movies(movies, genres, soundtracks).groupBy("genre_id").agg(F.count(F.lit(1)).alias("tops"))
     return (
         all_genres(genres)
         .join(dated, "genre_id", "left")
@@ -66,12 +66,12 @@ def genre_has_data(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> D
     )
 
 
-def formatted_genre_tiles(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+def formatted_genre_tiles(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Headline figures as display text: rating and popularity to two decimals, votes
     to none, tracks to two decimals with ' tracks', r to three; half up, no separators."""
     stats = a.genre_stats(movies, genres)
-    tracks = a.avg_track_count(movies, genres, albums)
-    fit = a.top_movie_fit(a.top_movies(movies, genres, albums), genres)
+    tracks = a.avg_track_count(movies, genres, soundtracks)
+    fit = a.top_movie_fit(a.top_movies(movies, genres, soundtracks), genres)
     return (
         stats.join(tracks, "genre_id", "left")
         .join(fit, "genre_id", "left")

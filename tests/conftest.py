@@ -64,3 +64,13 @@ def duck_views(root: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_views(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_views(odd_dir)

@@ -6,6 +6,7 @@ import pytest
 
 from soundreel import jobs
 from soundreel.plans import analytics, genres, hits, ingest, matching, quality, report, soundtracks
+from soundreel.streaming import queries as streaming
 from tests.compare import assert_same_rows
 
 # (job, reference SQL, whether the row order is part of the result)
@@ -54,6 +55,11 @@ CASES = {
     "pair_rating_correlation": (jobs.pair_rating_correlation, matching.PAIR_RATING_CORRELATION_SQL, False),
     "composer_profiles": (jobs.composer_profiles, matching.COMPOSER_PROFILES_SQL, False),
     "ingest_rejects": (jobs.ingest_rejects, ingest.INGEST_REJECTS_SQL, False),
+    "stream_search_hits": (jobs.stream_search_hits, streaming.STREAM_SEARCH_HITS_SQL, False),
+    "stream_hit_dedup": (jobs.stream_hit_dedup, streaming.STREAM_HIT_DEDUP_SQL, False),
+    "stream_hourly_hits": (jobs.stream_hourly_hits, streaming.STREAM_HOURLY_HITS_SQL, False),
+    "stream_search_errors": (jobs.stream_search_errors, streaming.STREAM_SEARCH_ERRORS_SQL, False),
+    "stream_soundtrack_refresh": (jobs.stream_soundtrack_refresh, soundtracks.SOUNDTRACK_CLEAN_SQL, False),
 }
 
 
@@ -63,3 +69,27 @@ def test_matches_reference_sql(name, spark, sf001, duck001):
     result = job(spark, sf001)
     expected = duck001.execute(sql).fetchall()
     assert_same_rows(result.collect(), expected, ordered=ordered, label=name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_odd_rows_match_reference_sql(name, spark, odd_dir, duck_odd):
+    """The same check over the small tables with nulls, repeated rows and keys."""
+    if name in KEYED_BY_ALBUM:
+        pytest.skip("keeps one row per album id; repeated ids are checked separately")
+    job, sql, ordered = CASES[name]
+    result = job(spark, odd_dir)
+    expected = duck_odd.execute(sql).fetchall()
+    assert_same_rows(result.collect(), expected, ordered=ordered, label=name)
+
+
+# Jobs that keep one row per album id, where the odd tables repeat album ids.
+KEYED_BY_ALBUM = {"stream_soundtrack_refresh"}
+
+
+def test_stream_refresh_keeps_one_row_per_repeated_album(spark, odd_dir, duck_odd):
+    rows = jobs.stream_soundtrack_refresh(spark, odd_dir).collect()
+    ids = [r["album_id"] for r in rows]
+    assert len(ids) == len(set(ids))
+    clean = {tuple(r) for r in duck_odd.execute(soundtracks.SOUNDTRACK_CLEAN_SQL).fetchall()}
+    assert set(ids) == {r[0] for r in clean}
+    assert all(tuple(r) in clean for r in rows)
