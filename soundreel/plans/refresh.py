@@ -8,7 +8,8 @@ Steps, in order, inside one run folder:
 4. ``rejects``      what both ingest steps skipped
 5. ``genre_report`` the report over the new albums
 
-A step is done when its folder holds Spark's ``_SUCCESS`` marker; a rerun skips
+A step is done when its marker ``<step>.done`` exists, written after the step's table
+is committed; a rerun skips
 finished steps and resumes at the first unfinished one, and every step reads only
 what earlier steps committed. The run folder is named after the inputs and the
 batch id, so repeating a finished run with the same batch id changes nothing.
@@ -23,11 +24,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from soundreel.plans import ingest, report, soundtracks
-from soundreel.sources import Catalog, append_batch, is_committed, work_root, write_table
+from soundreel.sources import Catalog, append_batch, mark_done, path_exists, work_root, write_table
 from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, REJECTS, SOUNDTRACKS
 
 # Bumped when the layout of a run folder changes, so old runs are not reused.
-RUN_LAYOUT = 2
+RUN_LAYOUT = 3
 
 STEPS = ("album_hits", "albums", "soundtracks", "rejects", "genre_report")
 
@@ -42,6 +43,9 @@ class RefreshRun:
     def path(self, step: str) -> str:
         return f"{self.folder}/{step}"
 
+    def marker(self, step: str) -> str:
+        return f"{self.folder}/{step}.done"
+
 
 def default_run_folder(spark: SparkSession, root: str, start_date: str, end_date: str,
                        batch_id: int) -> str:
@@ -72,7 +76,7 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
 
     for step in STEPS:
         target = run.path(step)
-        if not is_committed(spark, target):
+        if not path_exists(spark, run.marker(step)):
             if step == "album_hits":
                 when = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
                 new = ingest.search_hits(titles, cat.search_responses, batch_id, when)
@@ -91,10 +95,12 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
             elif step == "genre_report":
                 new_soundtracks = spark.read.schema(SOUNDTRACKS).parquet(run.path("soundtracks"))
                 write_table(report.genre_report(cat.movies, cat.genres, new_soundtracks), target, mode="overwrite")
+            mark_done(spark, run.marker(step))
         if step == stop_after:
             break
-    return spark.read.parquet(run.path("genre_report")) if is_committed(spark, run.path("genre_report")) \
-        else spark.createDataFrame([], report_schema())
+    if path_exists(spark, run.marker("genre_report")):
+        return spark.read.schema(report_schema()).parquet(run.path("genre_report"))
+    return spark.createDataFrame([], report_schema())
 
 
 def report_schema() -> str:

@@ -6,6 +6,7 @@ from soundreel.sources.sinks import (
     append_rows,
     is_committed,
     is_directory,
+    mark_done,
     new_run_dir,
     path_exists,
     replace_table,
@@ -22,6 +23,7 @@ __all__ = [
     "append_rows",
     "is_committed",
     "is_directory",
+    "mark_done",
     "new_run_dir",
     "path_exists",
     "replace_table",

@@ -65,6 +65,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create the empty marker file ``path`` (a finished step's flag)."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet. ``mode`` is Spark's save mode."""

@@ -26,7 +26,7 @@ from soundreel.streaming.tables import changelog_writer, current_rows, run_to_en
 LATE_ROWS = "3 days"
 
 
-def search_hits(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def search_hits(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``movie_id, search_term, album_id`` for every movie whose title's search
     found an album, appended to ``folder/hits`` as hits form.
 
@@ -34,13 +34,13 @@ def search_hits(spark: SparkSession, root: str, folder: str) -> DataFrame:
     the movie stream on the query string; both sides keep join state, so an answer
     arriving before or after its movie gives the same hit."""
     answers = (
-        stream_table(spark, root, "search_responses")
+        stream_table(spark, root, "search_responses", max_files_per_trigger)
         .filter(F.col("error").isNull() & (F.size("albums.items") > 0))
         .select("query", F.get(F.col("albums.items"), 0)["id"].alias("album_id"))
         .dropDuplicates(["query"])
     )
     movies = (
-        stream_table(spark, root, "movies")
+        stream_table(spark, root, "movies", max_files_per_trigger)
         .filter(F.col("title").isNotNull() & (F.col("title") != F.lit("")))
         .select("movie_id", F.col("title").alias("search_term"),
                 search_query("title", SEARCH_SUFFIX).alias("query"))
@@ -52,14 +52,14 @@ def search_hits(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return spark.read.schema("movie_id bigint, search_term string, album_id string").parquet(out)
 
 
-def hit_dedup(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def hit_dedup(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per distinct (search term, album): the earliest hit by (batch, sequence) and
     the number of hits. A streaming aggregate in update mode; each micro-batch's
     changed pairs go to a changelog, read back as the current table."""
     first = F.min_by(F.struct("hit_id", "batch_id", "hit_seq", "inserted_at"),
                      F.struct("batch_id", "hit_seq"))
     pairs = (
-        stream_table(spark, root, "album_hits")
+        stream_table(spark, root, "album_hits", max_files_per_trigger)
         .groupBy("search_term", F.col("raw_data.id").alias("album_id"))
         .agg(first.alias("first"), F.count(F.lit(1)).alias("hits"))
         .select("search_term", "album_id", "first.*", "hits")
@@ -73,14 +73,14 @@ def hit_dedup(spark: SparkSession, root: str, folder: str) -> DataFrame:
         "search_term", "album_id", "hit_id", "batch_id", "hit_seq", "inserted_at", "hits")
 
 
-def hourly_hits(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def hourly_hits(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``window_start, window_end, hits, albums, terms`` per UTC hour of insert time.
 
     The stream keeps one count per (hour, album, term) with a three-day watermark,
     so a row inserted up to three days before rows that arrived earlier still lands
     in its hour; the per-hour figures are sums and distinct counts over that state."""
     cells = (
-        stream_table(spark, root, "album_hits")
+        stream_table(spark, root, "album_hits", max_files_per_trigger)
         .withWatermark("inserted_at", LATE_ROWS)
         .groupBy(F.window("inserted_at", "1 hour").alias("w"), F.col("raw_data.id").alias("album_id"),
                  "search_term")
@@ -101,10 +101,10 @@ def hourly_hits(spark: SparkSession, root: str, folder: str) -> DataFrame:
     )
 
 
-def search_errors(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def search_errors(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``error, queries``: distinct failed queries per error text, copies counted once."""
     counts = (
-        stream_table(spark, root, "search_responses")
+        stream_table(spark, root, "search_responses", max_files_per_trigger)
         .filter(F.col("error").isNotNull())
         .dropDuplicates(["query"])
         .groupBy("error")
@@ -116,11 +116,12 @@ def search_errors(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return current_rows(spark, out, ["error"], "error string, queries bigint")
 
 
-def soundtrack_refresh(spark: SparkSession, root: str, folder: str, albums_path: str | None = None) -> DataFrame:
+def soundtrack_refresh(spark: SparkSession, root: str, folder: str, albums_path: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Soundtrack rows kept current as merged album records stream in: each record's
     row replaces the album's earlier row, so the table equals the cleaning of the
     final albums, one row per album id."""
-    rows = soundtrack_rows(stream_table(spark, root, "albums", path=albums_path))
+    rows = soundtrack_rows(stream_table(spark, root, "albums", max_files_per_trigger, path=albums_path))
     out = f"{folder}/soundtracks"
     run_to_end(rows.writeStream.outputMode("append").foreachBatch(changelog_writer(out)),
                f"{folder}/checkpoint")

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from soundreel.sources import is_directory, table_path
+from soundreel.sources import is_directory, path_exists, table_path
 from soundreel.sources.schemas import TABLE_SCHEMAS
 
 
@@ -45,7 +45,10 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest row of every key in a changelog table (the highest epoch wins)."""
+    """The latest row of every key in a changelog table (the highest epoch wins).
+    A stream that has not written yet gives an empty table."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, epoch bigint").parquet(path)
     payload = [c for c in log.columns if c not in (*keys, "epoch")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col("epoch")).alias("_row"))
