@@ -95,6 +95,30 @@ TOP_MOVIE_COLUMNS = [
 ]
 
 
+SOUNDTRACK_FIELDS = ["album_id", "movie_title", "soundtrack_popularity", "total_tracks",
+                     "total_soundtrack_duration_ms", "artists"]
+
+
+def candidate_pairs(cands: DataFrame, soundtracks: DataFrame) -> DataFrame:
+    """Each candidate with every soundtrack row of its lower-cased title."""
+    return keyed_soundtracks(soundtracks).join(cands.withColumn("title_key", title_key("title")), "title_key")
+
+
+def complete_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs without a null rating, vote count or soundtrack field."""
+    return pairs.dropna(subset=["vote_average", "vote_count", *SOUNDTRACK_FIELDS])
+
+
+def first_pair_per_title(pairs: DataFrame) -> DataFrame:
+    """Per genre and exact (case-sensitive) title, the first pair by rating
+    (descending), movie id and album id: an aggregate, not a sort."""
+    return first_per_group(
+        pairs.select("genre_id", "title", "movie_id", "vote_average", "vote_count", *SOUNDTRACK_FIELDS),
+        ["genre_id", "title"],
+        F.struct((-F.col("vote_average")).alias("a"), F.col("movie_id"), F.col("album_id")),
+    )
+
+
 def top_movies(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                min_votes: int = MIN_VOTES, candidates: int = TOP_CANDIDATES,
                k: int = TOP_MOVIES) -> DataFrame:
@@ -105,22 +129,8 @@ def top_movies(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
     pair by rating, movie id and album id is kept; the rest are ranked by rating and
     movie id. ``movie_title`` is the soundtrack's spelling.
     """
-    cands = top_movie_candidates(movies, genres, min_votes, candidates).withColumn(
-        "title_key", title_key("title")
-    )
-    cands = _bounded_per_genre(cands, genres, candidates)
-    keyed = keyed_soundtracks(soundtracks)
-    pairs = keyed.join(cands, "title_key").dropna(
-        subset=["vote_average", "vote_count", "album_id", "movie_title", "soundtrack_popularity",
-                "total_tracks", "total_soundtrack_duration_ms", "artists"]
-    )
-    first = first_per_group(
-        pairs.select("genre_id", "title", "movie_id", "vote_average", "vote_count", "movie_title",
-                     "album_id", "soundtrack_popularity", "total_tracks",
-                     "total_soundtrack_duration_ms", "artists"),
-        ["genre_id", "title"],
-        F.struct((-F.col("vote_average")).alias("a"), F.col("movie_id"), F.col("album_id")),
-    )
+    cands = _bounded_per_genre(top_movie_candidates(movies, genres, min_votes, candidates), genres, candidates)
+    first = first_pair_per_title(complete_pairs(candidate_pairs(cands, soundtracks)))
     order = [F.col("vote_average").desc(), F.col("movie_id").asc()]
     return top_k(first, ["genre_id"], order, k, "rank").select(
         *[F.col(c).cast("int") if c == "rank" else F.col(c) for c in TOP_MOVIE_COLUMNS]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundreel.functions import (
@@ -153,20 +153,25 @@ def unique_details(album_responses: DataFrame) -> DataFrame:
     )
 
 
+def album_info(raw: Column) -> Column:
+    """The stored summary of a search result: id, name, release date, track count,
+    the ``spotify`` URL (null when absent) and the artist names (empty if none)."""
+    return F.struct(
+        raw["id"].alias("album_id"),
+        raw["name"].alias("album_name"),
+        raw["release_date"].alias("release_date"),
+        raw["total_tracks"].alias("total_tracks"),
+        url_of(raw["external_urls"]).alias("spotify_url"),
+        artist_list(raw["artists"]).alias("artists"),
+    )
+
+
 def album_record(first: DataFrame, details: DataFrame) -> DataFrame:
     """``movie_title, album_info, album_details`` from a first hit and landed details."""
-    raw = F.col("raw_data")
     joined = first.join(details, first["album_id"] == details["id"])
     return joined.select(
         with_default("search_term", UNKNOWN_TITLE).alias("movie_title"),
-        F.struct(
-            raw["id"].alias("album_id"),
-            raw["name"].alias("album_name"),
-            raw["release_date"].alias("release_date"),
-            raw["total_tracks"].alias("total_tracks"),
-            url_of(raw["external_urls"]).alias("spotify_url"),
-            artist_list(raw["artists"]).alias("artists"),
-        ).alias("album_info"),
+        album_info(F.col("raw_data")).alias("album_info"),
         F.struct(
             F.col("id"),
             F.col("name"),
