@@ -21,11 +21,13 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     every node that occurs in an edge, where ``label`` is the smallest node id of
     its component (binary, that is code point, order).
 
-    Min-label propagation with pointer jumping: each round every node takes the
-    smallest label among itself and its neighbours, then the label of its label.
+    Label hooking with pointer jumping: each round, every edge whose ends carry
+    labels a < b offers a to its far end and to the node named b (hooking b's tree
+    under a), every node takes the smallest offer, then the label of its label.
     Labels only decrease and always name a node of the same component, so the fixed
-    point is the component minimum; pointer jumping makes the number of rounds
-    grow with the logarithm of the path lengths rather than with the diameter.
+    point gives every node its component minimum, and hooking whole trees makes the
+    number of rounds grow with the logarithm of the component size rather than with
+    its diameter.
     """
     e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
     both = (
@@ -45,12 +47,17 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
               .checkpoint(eager=True))
 
     for _ in range(max_iterations):
-        offered = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
+        ends = (
+            both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("ls")), "src")
+            .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("ld")), "dst")
+            .filter(F.col("ls") < F.col("ld"))
         )
-        stepped = labels.join(offered, "node", "left").select(
+        offers = (
+            ends.select(F.col("dst").alias("node"), F.col("ls").alias("offer"))
+            .unionByName(ends.select(F.col("ld").alias("node"), F.col("ls").alias("offer")))
+            .groupBy("node").agg(F.min("offer").alias("offer"))
+        )
+        stepped = labels.join(offers, "node", "left").select(
             "node",
             F.col("label").alias("old"),
             F.least("label", F.coalesce("offer", "label")).alias("label"),
