@@ -154,22 +154,45 @@ def album_enrichment(spark: SparkSession, root: str, start: int | None = None,
     return ingest.enrichment_records(c.album_hits, c.album_responses, start, stop)
 
 
-def upsert_changes(spark: SparkSession, root: str) -> DataFrame:
+def upsert_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the upserted albums snapshot and, beside it, the audit of what the upsert
+    inserts, changes or keeps; return the audit."""
     c = _cat(spark, root)
-    return ingest.upsert_changes(c.albums, ingest.enrichment_records(c.album_hits, c.album_responses))
+    target = out or new_run_dir(spark, "upsert_changes")
+    records = ingest.enrichment_records(c.album_hits, c.album_responses).checkpoint(eager=True)
+    write_table(ingest.upsert_albums(c.albums, records), f"{target}/albums", mode="overwrite")
+    return _write_and_read(ingest.upsert_changes(c.albums, records), f"{target}/upsert_changes")
 
 
-def validate_search_responses(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_search_responses(_cat(spark, root).search_responses)
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def validate_album_responses(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_album_responses(_cat(spark, root).album_responses)
+def validate_search_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the quarantine (``query, reason``) and the valid answers, unchanged, to
+    ``out``; return the quarantine."""
+    target = out or new_run_dir(spark, "validate_search_responses")
+    answers = _cat(spark, root).search_responses
+    write_table(quality.passing(answers, quality.search_response_rules()), f"{target}/valid", mode="overwrite")
+    return _write_and_read(quality.validate_search_responses(answers), f"{target}/quarantine")
 
 
-def movie_input_quality(spark: SparkSession, root: str) -> DataFrame:
+def validate_album_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the quarantine (``id, reason``) and the valid details, unchanged, to
+    ``out``; return the quarantine."""
+    target = out or new_run_dir(spark, "validate_album_responses")
+    details = _cat(spark, root).album_responses
+    write_table(quality.passing(details, quality.album_response_rules()), f"{target}/valid", mode="overwrite")
+    return _write_and_read(quality.validate_album_responses(details), f"{target}/quarantine")
+
+
+def movie_input_quality(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the quarantine (``movie_id, reason``) to ``out`` and return it; the
+    catalogue itself is only read."""
     c = _cat(spark, root)
-    return quality.movie_input_quality(c.movies, c.genres)
+    target = out or new_run_dir(spark, "movie_input_quality")
+    return _write_and_read(quality.movie_input_quality(c.movies, c.genres), f"{target}/quarantine")
 
 
 def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -269,9 +292,11 @@ def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
                    end_date: str = ingest.DEFAULT_END, start: int | None = None,
                    stop: int | None = None) -> DataFrame:
+    """Write the rejects of both ingest steps as a table and return it."""
     c = _cat(spark, root)
     titles = ingest.titles_by_date(c.movies, start_date, end_date)
-    return ingest.ingest_rejects(titles, c.search_responses, c.album_hits, c.album_responses, start, stop)
+    rejects = ingest.ingest_rejects(titles, c.search_responses, c.album_hits, c.album_responses, start, stop)
+    return _write_and_read(rejects, f"{new_run_dir(spark, 'ingest_rejects')}/rejects")
 
 
 def search_hits_ingest(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,

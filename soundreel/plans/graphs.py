@@ -9,7 +9,7 @@ incidence rows, never the pairs of its members.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundreel.operators import co_membership_pagerank, connected_components
@@ -21,11 +21,18 @@ DAMPING = 0.85
 _MEMBER, _GROUP = "0", "1"
 
 
+def album_row_key() -> Column:
+    """Identity of an albums row: the album id, the crediting title and a hash of the
+    stored summary, since one album id may be stored under several titles."""
+    return F.concat_ws("/", F.col("album_info.album_id"), F.col("movie_title"),
+                       F.hex(F.xxhash64(F.to_json("album_info"))))
+
+
 def album_artist_incidence(albums: DataFrame) -> DataFrame:
-    """``album_id, artist``: distinct non-null, non-empty artist entries per album row."""
+    """``album_id, artist``: distinct non-null, non-empty artist entries per albums
+    row (``album_id`` holds the row's identity)."""
     return (
-        albums.select(F.col("album_info.album_id").alias("album_id"),
-                      F.explode("album_info.artists").alias("artist"))
+        albums.select(album_row_key().alias("album_id"), F.explode("album_info.artists").alias("artist"))
         .filter(F.col("artist").isNotNull() & (F.col("artist") != F.lit("")))
         .distinct()
     )

@@ -214,8 +214,10 @@ def upsert_changes(albums: DataFrame, records: DataFrame) -> DataFrame:
     """``album_id, change``: 'insert' (new id), 'update' (stored and different in any
     field, nulls compared as values), 'same' (stored and equal) or 'kept' (stored,
     no record)."""
-    stored = _comparable(albums).select(
-        F.col("album_info.album_id").alias("album_id"), F.struct(*albums.columns).alias("old")
+    # An album id may be stored more than once; its distinct stored copies (few per
+    # id) are gathered, and it is 'same' only when every copy equals the record.
+    stored = _comparable(albums).groupBy(F.col("album_info.album_id").alias("album_id")).agg(
+        F.collect_set(F.struct(*albums.columns)).alias("old")
     )
     incoming = _comparable(records).select(
         F.col("album_info.album_id").alias("album_id"), F.struct(*records.columns).alias("new")
@@ -225,7 +227,7 @@ def upsert_changes(albums: DataFrame, records: DataFrame) -> DataFrame:
         "album_id",
         F.when(F.col("old").isNull(), F.lit("insert"))
         .when(F.col("new").isNull(), F.lit("kept"))
-        .when(F.col("old").eqNullSafe(F.col("new")), F.lit("same"))
+        .when(F.forall("old", lambda o: o.eqNullSafe(F.col("new"))), F.lit("same"))
         .otherwise(F.lit("update")).alias("change"),
     )
 
@@ -247,6 +249,7 @@ def album_popularity_changes(albums: DataFrame, album_responses: DataFrame) -> D
             "new_popularity",
             (F.col("new_popularity") - F.col("old_popularity")).alias("delta"),
         )
+        .distinct()
     )
 
 
@@ -296,7 +299,7 @@ COUNT_ALBUM_IDS_SQL = (
 
 ALBUM_POPULARITY_CHANGES_SQL = (
     "WITH r_ AS (SELECT id, any_value(popularity) AS new_popularity FROM album_responses GROUP BY id) "
-    "SELECT a.album_info.album_id AS album_id, a.album_details.popularity AS old_popularity, r_.new_popularity, "
+    "SELECT DISTINCT a.album_info.album_id AS album_id, a.album_details.popularity AS old_popularity, r_.new_popularity, "
     "(r_.new_popularity - a.album_details.popularity)::INT AS delta FROM albums a JOIN r_ "
     "ON a.album_info.album_id = r_.id WHERE a.album_details.popularity IS DISTINCT FROM r_.new_popularity"
 )

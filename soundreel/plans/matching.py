@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundreel.functions import credit_pieces, release_year, title_key
-from soundreel.operators import pearson_from_sums, top_k
+from soundreel.operators import pearson_from_sums, split_hot_join, top_k
 from soundreel.plans import sqlparts as q
 from soundreel.plans.relations import (
     all_genres,
@@ -26,13 +26,17 @@ TOP_GENRE_ALBUMS = 5
 
 
 def movie_soundtrack_matches(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
-    """Every (movie, soundtrack row) whose lower-cased titles are equal."""
+    """Every (movie, soundtrack row) whose lower-cased titles are equal.
+
+    The pairs are the result, so they are listed; a title held by a large share of
+    the catalogue is joined map-side (see ``split_hot_join``) instead of landing in
+    one task."""
     left = movies.select("movie_id", "title", "vote_average", title_key("title").alias("title_key")) \
         .filter(F.col("title_key").isNotNull())
     right = keyed_soundtracks(soundtracks).select(
         "album_id", "movie_title", "soundtrack_popularity", "total_tracks", "title_key"
     )
-    return left.join(right, "title_key").select(
+    return split_hot_join(left, right, "title_key", salt_from=["movie_id"]).select(
         "movie_id", "album_id", "title", "movie_title", "vote_average", "soundtrack_popularity",
         "total_tracks",
     )

@@ -116,7 +116,7 @@ def album_track_count_mismatch(albums: DataFrame) -> DataFrame:
         s.alias("search_tracks"),
         d.alias("detail_tracks"),
         n.alias("listed_tracks"),
-    )
+    ).distinct()
 
 
 VALIDATE_SEARCH_RESPONSES_SQL = (
@@ -154,7 +154,7 @@ SEARCH_OUTCOMES_SQL = (
 )
 
 ALBUM_TRACK_COUNT_MISMATCH_SQL = (
-    "SELECT album_id, search_tracks, detail_tracks, listed_tracks FROM (SELECT album_info.album_id AS album_id, "
+    "SELECT DISTINCT album_id, search_tracks, detail_tracks, listed_tracks FROM (SELECT album_info.album_id AS album_id, "
     "album_info.total_tracks AS search_tracks, album_details.total_tracks AS detail_tracks, "
     "coalesce(len(album_details.tracks.items), 0)::INT AS listed_tracks FROM albums) "
     "WHERE NOT coalesce(search_tracks = detail_tracks AND detail_tracks = listed_tracks, false)"

@@ -79,3 +79,18 @@ def test_enrichment_slice_credits_first_search(spark, sf001):
     full = {r["album_info"]["album_id"]: r["movie_title"] for r in jobs.album_enrichment(spark, sf001).collect()}
     part = jobs.album_enrichment(spark, sf001, start=1000, stop=1500).collect()
     assert part and all(full[r["album_info"]["album_id"]] == r["movie_title"] for r in part)
+
+
+def test_upsert_changes_one_row_per_album(spark, odd_dir, tmp_path):
+    changes = jobs.upsert_changes(spark, odd_dir, out=str(tmp_path / "upsert")).collect()
+    ids = [r["album_id"] for r in changes]
+    assert len(ids) == len(set(ids))
+    c = Catalog(spark, odd_dir)
+    stored = {r[0] for r in c.albums.select("album_info.album_id").collect()}
+    incoming = {r["album_info"]["album_id"] for r in jobs.album_enrichment(spark, odd_dir).collect()}
+    assert set(ids) == stored | incoming
+    kinds = {r["album_id"]: r["change"] for r in changes}
+    assert {a for a, k in kinds.items() if k == "insert"} == incoming - stored
+    assert {a for a, k in kinds.items() if k == "kept"} == stored - incoming
+    snapshot = spark.read.parquet(str(tmp_path / "upsert" / "albums"))
+    assert {r[0] for r in snapshot.select("album_info.album_id").collect()} == stored | incoming

@@ -41,3 +41,21 @@ def test_results_ignore_input_partitioning(spark, tables):
     assert_same_rows(shuffled, base)
     base = analytics.genre_timeline(movies, genres).collect()
     assert_same_rows(analytics.genre_timeline(movies.repartition(7), genres).collect(), base, tol=1e-9)
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    # A made-up table where one key holds most rows of the big side.
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)], "id long, key string")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k0", 3), ("k3", 4), ("none", 5)], "key string, v int")
+    from soundreel.operators import skew
+
+    expected = big.join(small, "key").collect()
+    assert_same_rows(skew.split_hot_join(big, small, "key").collect(), expected)
+    # Force the salted path by allowing no broadcast of the hot keys' rows.
+    original = skew.DEFAULT_BROADCAST_ROWS
+    skew.DEFAULT_BROADCAST_ROWS = 0
+    try:
+        salted = skew.split_hot_join(big, small, "key", salt_from=["id"], salts=4).collect()
+    finally:
+        skew.DEFAULT_BROADCAST_ROWS = original
+    assert_same_rows(salted, expected)
