@@ -214,20 +214,24 @@ def upsert_changes(albums: DataFrame, records: DataFrame) -> DataFrame:
     """``album_id, change``: 'insert' (new id), 'update' (stored and different in any
     field, nulls compared as values), 'same' (stored and equal) or 'kept' (stored,
     no record)."""
-    # An album id may be stored more than once; its distinct stored copies (few per
-    # id) are gathered, and it is 'same' only when every copy equals the record.
-    stored = _comparable(albums).groupBy(F.col("album_info.album_id").alias("album_id")).agg(
-        F.collect_set(F.struct(*albums.columns)).alias("old")
+    # An album id may be stored more than once: each stored copy is compared with the
+    # record on its own row, and the id is 'same' only when every copy equals it.
+    stored = _comparable(albums).select(
+        F.col("album_info.album_id").alias("album_id"), F.struct(*albums.columns).alias("old")
     )
     incoming = _comparable(records).select(
         F.col("album_info.album_id").alias("album_id"), F.struct(*records.columns).alias("new")
     )
-    j = stored.join(incoming, "album_id", "full_outer")
-    return j.select(
+    per_id = stored.join(incoming, "album_id", "full_outer").groupBy("album_id").agg(
+        F.count("old").alias("copies"),
+        F.count("new").alias("records"),
+        F.count(F.when(F.col("old").eqNullSafe(F.col("new")), F.lit(1))).alias("equal"),
+    )
+    return per_id.select(
         "album_id",
-        F.when(F.col("old").isNull(), F.lit("insert"))
-        .when(F.col("new").isNull(), F.lit("kept"))
-        .when(F.forall("old", lambda o: o.eqNullSafe(F.col("new"))), F.lit("same"))
+        F.when(F.col("copies") == 0, F.lit("insert"))
+        .when(F.col("records") == 0, F.lit("kept"))
+        .when(F.col("equal") == F.col("copies"), F.lit("same"))
         .otherwise(F.lit("update")).alias("change"),
     )
 
