@@ -31,7 +31,7 @@ from soundreel.functions import (
 from soundreel.operators import first_per_group, with_positions
 from soundreel.sources import upsert_by_key
 
-# The reference run searched the titles released on these two days.
+# By default a run searches the titles released on these two days.
 DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2025-01-02"
 

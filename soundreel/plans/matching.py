@@ -123,8 +123,14 @@ def top_soundtracks(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame
 
 def genre_top_albums(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame,
                      k: int = TOP_GENRE_ALBUMS) -> DataFrame:
-    """Per genre, the ``k`` soundtrack albums matched to the most of its movies."""
-    rows = _genre_soundtracks(movies, genres, soundtracks)
+    """Per genre, the ``k`` soundtrack albums matched to the most of its movies.
+
+    An album stored under several titles matches the movies of each distinct title
+    key; its ``movie_title`` is the smallest of its stored titles that match."""
+    album_keys = keyed_soundtracks(soundtracks).select("album_id", "title_key", "movie_title").groupBy(
+        "album_id", "title_key").agg(F.min("movie_title").alias("movie_title"))
+    rows = genre_title_counts(movies, genres).join(album_keys, "title_key").groupBy("genre_id", "album_id").agg(
+        F.min("movie_title").alias("movie_title"), F.sum("movies").cast("bigint").alias("matched_movies"))
     ranked = top_k(rows, ["genre_id"], [F.col("matched_movies").desc(), F.col("album_id").asc()], k)
     return ranked.select("genre_id", F.col("rank").cast("int"), "album_id", "movie_title", "matched_movies")
 
@@ -197,16 +203,19 @@ def pair_rating_correlation(movies: DataFrame, genres: DataFrame, soundtracks: D
 
 
 def soundtrack_credits(soundtracks: DataFrame) -> DataFrame:
-    """``album_id, title_key, soundtrack_popularity, composer``: one row per credit."""
-    return keyed_soundtracks(soundtracks).select(
-        "album_id", "title_key", "soundtrack_popularity", F.explode(credit_pieces("artists")).alias("composer")
+    """``row_id, album_id, title_key, soundtrack_popularity, composer``: one row per
+    credit; ``row_id`` tells soundtrack rows apart within one run of the plan, since
+    one album id may be stored under several titles."""
+    return keyed_soundtracks(soundtracks).withColumn("row_id", F.monotonically_increasing_id()).select(
+        "row_id", "album_id", "title_key", "soundtrack_popularity",
+        F.explode(credit_pieces("artists")).alias("composer"),
     )
 
 
 def composer_profiles(soundtracks: DataFrame) -> DataFrame:
     """Per composer over all soundtrack rows: rows crediting them, credits, mean
     popularity of those rows and distinct lower-cased titles among them."""
-    per_row = soundtrack_credits(soundtracks).groupBy("composer", "album_id").agg(
+    per_row = soundtrack_credits(soundtracks).groupBy("composer", "row_id").agg(
         F.count(F.lit(1)).alias("credits"),
         F.any_value("soundtrack_popularity").alias("pop"),
         F.any_value("title_key").alias("title_key"),
@@ -304,10 +313,14 @@ TOP_SOUNDTRACKS_SQL = (
 )
 
 GENRE_TOP_ALBUMS_SQL = (
-    q.with_ctes(*_GENRE_SOUNDTRACK_CTES)
+    q.with_ctes(q.GENRE_IDS, q.MOVIE_GENRES, *_ST,
+                f"ak_ AS (SELECT DISTINCT album_id, {q.ulower('movie_title')} AS k, movie_title FROM soundtracks_)",
+                f"ga_ AS (SELECT m.genre_id, ak_.album_id, min(ak_.movie_title) AS movie_title, "
+                f"count(DISTINCT m.movie_id) AS matched_movies FROM movie_genres_ m JOIN ak_ "
+                f"ON {q.ulower('m.title')} = ak_.k GROUP BY 1, 2)")
     + "SELECT genre_id, rank, album_id, movie_title, matched_movies FROM (SELECT *, "
     "row_number() OVER (PARTITION BY genre_id ORDER BY matched_movies DESC, album_id COLLATE \"binary\")::INT AS rank "
-    f"FROM gs_) WHERE rank <= {TOP_GENRE_ALBUMS}"
+    f"FROM ga_) WHERE rank <= {TOP_GENRE_ALBUMS}"
 )
 
 YEARLY_SOUNDTRACK_TRENDS_SQL = (
@@ -327,9 +340,10 @@ PAIR_RATING_CORRELATION_SQL = (
 )
 
 COMPOSER_PROFILES_SQL = (
-    q.with_ctes(*_ST, "c_ AS (SELECT album_id, movie_title, soundtrack_popularity, "
-                "trim(unnest(string_split(artists, ',')), ' ') AS composer FROM soundtracks_)",
-                "r_ AS (SELECT composer, album_id, count(*) AS credits, any_value(soundtrack_popularity) AS pop, "
+    q.with_ctes(*_ST, "c_ AS (SELECT rid, movie_title, soundtrack_popularity, "
+                "trim(unnest(string_split(artists, ',')), ' ') AS composer FROM "
+                "(SELECT *, row_number() OVER () AS rid FROM soundtracks_))",
+                "r_ AS (SELECT composer, rid, count(*) AS credits, any_value(soundtrack_popularity) AS pop, "
                 f"any_value({q.ulower('movie_title')}) AS k FROM c_ GROUP BY 1, 2)")
     + "SELECT composer, count(*) AS n_albums, sum(credits)::BIGINT AS credits, avg(pop) AS mean_popularity, "
     "count(DISTINCT k) AS n_titles FROM r_ GROUP BY composer"

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from soundreel.plans import ingest, report, soundtracks
 from soundreel.sources import Catalog, append_batch, mark_done, path_exists, work_root, write_table
-from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, REJECTS, SOUNDTRACKS
+from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, SOUNDTRACKS
 
 # Bumped when the layout of a run folder changes, so old runs are not reused.
 RUN_LAYOUT = 3
@@ -106,7 +106,3 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
 def report_schema() -> str:
     return ("genre_id int, genre_name string, movie_avg_rating double, total_movie_counts bigint, "
             "avg_tracks double, r double, slope double, intercept double")
-
-
-def rejects_of(spark: SparkSession, run: RefreshRun) -> DataFrame:
-    return spark.read.schema(REJECTS).parquet(run.path("rejects"))

@@ -25,7 +25,7 @@ from soundreel.plans import analytics, genres, ingest
 from soundreel.plans.relations import genre_entries, keyed_soundtracks, movie_genres, soundtrack_rows
 from soundreel.sources import Catalog, append_rows, new_run_dir, scan_collection, scan_projected, table_path
 
-# The reference batch walked positions 10,000 to 12,999 of the hit id list.
+# The default enrichment slice: positions 10,000 to 12,999 of the hit id list.
 SLICE_START = 10_000
 SLICE_STOP = 13_000
 
