@@ -28,7 +28,7 @@ from soundreel.sources import Catalog, append_batch, mark_done, path_exists, wor
 from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, SOUNDTRACKS
 
 # Bumped when the layout of a run folder changes, so old runs are not reused.
-RUN_LAYOUT = 3
+RUN_LAYOUT = 4
 
 STEPS = ("album_hits", "albums", "soundtracks", "rejects", "genre_report")
 

@@ -21,7 +21,7 @@ from soundreel.functions import (
     total_duration,
     with_default,
 )
-from soundreel.plans import analytics, genres, ingest
+from soundreel.plans import analytics, genres, ingest, sqlparts
 from soundreel.plans.relations import genre_entries, keyed_soundtracks, movie_genres, soundtrack_rows
 from soundreel.sources import Catalog, append_rows, new_run_dir, scan_collection, scan_projected, table_path
 
@@ -278,3 +278,92 @@ def coerce_numeric_years(spark: SparkSession, root: str) -> DataFrame:
     t = analytics.genre_timeline(c.movies, c.genres)
     return t.select("genre_id", coerce_numeric(F.col("release_year").cast("string")).alias("year"),
                     "movie_avg_rating")
+
+
+# DuckDB reference SQL of the steps whose result it can state, over the same tables.
+
+FILTER_GENRE_SQL = (
+    "WITH ids AS (SELECT DISTINCT g.id AS genre_id FROM (SELECT unnest(genres) AS g FROM genres)) "
+    "SELECT m.genre_id, m.movie_id FROM (SELECT movie_id, unnest(list_distinct(genre_ids)) AS genre_id FROM movies) m "
+    "JOIN ids USING (genre_id)"
+)
+
+FILTER_VOTES_SQL = (
+    "WITH ids AS (SELECT DISTINCT g.id AS genre_id FROM (SELECT unnest(genres) AS g FROM genres)) "
+    "SELECT m.genre_id, m.movie_id, m.vote_count FROM (SELECT movie_id, vote_count, "
+    "unnest(list_distinct(genre_ids)) AS genre_id FROM movies) m JOIN ids USING (genre_id) "
+    f"WHERE m.vote_count > {analytics.MIN_VOTES}"
+)
+
+FILTER_NOT_NULL_SQL = "SELECT movie_id, release_date FROM movies WHERE release_date IS NOT NULL"
+
+FILTER_HAS_TITLE_SQL = "SELECT movie_id, title FROM movies WHERE title <> ''"
+
+AGG_GLOBAL_SQL = (
+    "SELECT avg(vote_average) AS movie_avg_rating, avg(vote_count) AS movie_avg_votecount, "
+    "avg(popularity) AS movie_avg_popularity, count(*) AS total_movie_counts FROM movies"
+)
+
+AGG_BY_YEAR_SQL = (
+    "SELECT CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN "
+    "year(try_strptime(release_date, '%Y-%m-%d')) END::INT AS release_year, avg(vote_average) AS movie_avg_rating, "
+    "avg(popularity) AS movie_avg_popularity, count(*) AS total_movie_counts FROM movies "
+    "WHERE release_date IS NOT NULL GROUP BY 1"
+)
+
+AGG_DISTINCT_SQL = "SELECT DISTINCT g.name AS genre_name FROM (SELECT unnest(genres) AS g FROM genres)"
+
+EXPLODE_GENRES_SQL = (
+    "SELECT doc_id, (pos - 1)::INT AS pos, g.id AS genre_id, g.name AS genre_name FROM "
+    "(SELECT doc_id, unnest(genres) AS g, generate_subscripts(genres, 1) AS pos FROM genres)"
+)
+
+RELEASE_YEAR_SQL = (
+    "SELECT movie_id, release_date, CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN year(try_strptime(release_date, '%Y-%m-%d')) END::INT AS release_year FROM movies"
+)
+
+SEARCH_QUERY_SQL = (
+    "SELECT movie_id, title || 'Movie Sound Track' AS query FROM movies WHERE release_date >= "
+    f"'{ingest.DEFAULT_START}' AND release_date <= '{ingest.DEFAULT_END}' AND title <> ''"
+)
+
+TOTAL_DURATION_SQL = (
+    "SELECT album_info.album_id AS album_id, coalesce(list_sum(list_transform(album_details.tracks.items, "
+    "lambda t: coalesce(t.duration_ms, 0))), 0)::BIGINT AS total_duration_ms FROM albums"
+)
+
+FIRST_MATCH_SQL = (
+    "SELECT DISTINCT query, albums.items[1].id AS album_id FROM search_responses "
+    "WHERE error IS NULL AND len(albums.items) > 0"
+)
+
+JOIN_MISSING_IDS_SQL = (
+    "SELECT DISTINCT id AS album_id FROM album_responses WHERE id NOT IN (SELECT raw_data.id FROM album_hits)"
+)
+
+SLICE_BATCH_SQL = (
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY batch_id, hit_seq) - 1)::BIGINT AS position, batch_id, "
+    "hit_seq, raw_data.id AS album_id FROM album_hits) "
+    f"WHERE position >= {SLICE_START} AND position < {SLICE_STOP}"
+)
+
+TOP_K_SQL = (
+    "WITH ids AS (SELECT DISTINCT g.id AS genre_id FROM (SELECT unnest(genres) AS g FROM genres)), "
+    "mg AS (SELECT m.* FROM (SELECT movie_id, title, vote_average, vote_count, "
+    "unnest(list_distinct(genre_ids)) AS genre_id FROM movies) m JOIN ids USING (genre_id)) "
+    "SELECT genre_id, movie_id, title, vote_average, vote_count, candidate_rank FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY genre_id ORDER BY vote_average DESC NULLS LAST, movie_id)::INT AS candidate_rank FROM mg "
+    f"WHERE vote_count > {analytics.MIN_VOTES}) WHERE candidate_rank <= {analytics.TOP_CANDIDATES}"
+)
+
+AGG_FREQUENCY_SQL = (
+    sqlparts.with_ctes(sqlparts.SOUNDTRACKS)
+    + "SELECT composer, count(*) AS count FROM (SELECT trim(unnest(string_split(artists, ',')), ' ') AS composer "
+    "FROM soundtracks_) GROUP BY composer"
+)
+
+SPLIT_CREDITS_SQL = (
+    sqlparts.with_ctes(sqlparts.SOUNDTRACKS)
+    + "SELECT album_id, trim(unnest(string_split(artists, ',')), ' ') AS composer FROM soundtracks_"
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from soundreel import jobs
+from soundreel import jobs, steps
 from soundreel.plans import analytics, genres, hits, ingest, matching, quality, report, soundtracks
 from soundreel.streaming import queries as streaming
 from tests.compare import assert_same_rows
@@ -60,6 +60,23 @@ CASES = {
     "stream_hourly_hits": (jobs.stream_hourly_hits, streaming.STREAM_HOURLY_HITS_SQL, False),
     "stream_search_errors": (jobs.stream_search_errors, streaming.STREAM_SEARCH_ERRORS_SQL, False),
     "stream_soundtrack_refresh": (jobs.stream_soundtrack_refresh, soundtracks.SOUNDTRACK_CLEAN_SQL, False),
+    "filter_genre": (steps.filter_genre, steps.FILTER_GENRE_SQL, False),
+    "filter_votes": (steps.filter_votes, steps.FILTER_VOTES_SQL, False),
+    "filter_not_null": (steps.filter_not_null, steps.FILTER_NOT_NULL_SQL, False),
+    "filter_has_title": (steps.filter_has_title, steps.FILTER_HAS_TITLE_SQL, False),
+    "agg_global": (steps.agg_global, steps.AGG_GLOBAL_SQL, False),
+    "agg_by_year": (steps.agg_by_year, steps.AGG_BY_YEAR_SQL, False),
+    "agg_distinct": (steps.agg_distinct, steps.AGG_DISTINCT_SQL, False),
+    "explode_genres": (steps.explode_genres, steps.EXPLODE_GENRES_SQL, False),
+    "release_year": (steps.release_year_of_movies, steps.RELEASE_YEAR_SQL, False),
+    "search_query": (steps.search_query_of_titles, steps.SEARCH_QUERY_SQL, False),
+    "total_duration": (steps.total_duration_of_albums, steps.TOTAL_DURATION_SQL, False),
+    "first_match": (steps.first_match, steps.FIRST_MATCH_SQL, False),
+    "join_missing_ids": (steps.join_missing_ids, steps.JOIN_MISSING_IDS_SQL, False),
+    "slice_batch": (steps.slice_batch, steps.SLICE_BATCH_SQL, False),
+    "top_k": (steps.top_k_candidates, steps.TOP_K_SQL, False),
+    "agg_frequency": (steps.agg_frequency, steps.AGG_FREQUENCY_SQL, False),
+    "split_credits": (steps.split_credits, steps.SPLIT_CREDITS_SQL, False),
 }
 
 
