@@ -27,7 +27,7 @@ from soundreel.plans import (
     soundtracks,
 )
 from soundreel.streaming import queries as streaming
-from soundreel.sources import Catalog, append_batch, new_run_dir, write_table
+from soundreel.sources import Catalog, append_batch, new_run_dir, write_new_table, write_table
 from soundreel.sources.schemas import ALBUMS
 
 
@@ -123,7 +123,8 @@ def formatted_genre_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def soundtrack_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the soundtracks table (replacing earlier output at ``out``) and return it."""
+    """Write a complete new soundtracks table to ``out`` (a new folder; by default one
+    under the checkpoint folder) and return it."""
     target = out or f"{new_run_dir(spark, 'soundtrack_clean')}/soundtracks"
     return soundtracks.write_soundtracks(_cat(spark, root).albums, target)
 
@@ -160,13 +161,12 @@ def upsert_changes(spark: SparkSession, root: str, out: str | None = None) -> Da
     c = _cat(spark, root)
     target = out or new_run_dir(spark, "upsert_changes")
     records = ingest.enrichment_records(c.album_hits, c.album_responses).checkpoint(eager=True)
-    write_table(ingest.upsert_albums(c.albums, records), f"{target}/albums", mode="overwrite")
+    write_table(ingest.upsert_albums(c.albums, records), f"{target}/albums")
     return _write_and_read(ingest.upsert_changes(c.albums, records), f"{target}/upsert_changes")
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path, mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_new_table(df, path)
 
 
 def validate_search_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -174,7 +174,7 @@ def validate_search_responses(spark: SparkSession, root: str, out: str | None =
     ``out``; return the quarantine."""
     target = out or new_run_dir(spark, "validate_search_responses")
     answers = _cat(spark, root).search_responses
-    write_table(quality.passing(answers, quality.search_response_rules()), f"{target}/valid", mode="overwrite")
+    write_table(quality.passing(answers, quality.search_response_rules()), f"{target}/valid")
     return _write_and_read(quality.validate_search_responses(answers), f"{target}/quarantine")
 
 
@@ -183,7 +183,7 @@ def validate_album_responses(spark: SparkSession, root: str, out: str | None = N
     ``out``; return the quarantine."""
     target = out or new_run_dir(spark, "validate_album_responses")
     details = _cat(spark, root).album_responses
-    write_table(quality.passing(details, quality.album_response_rules()), f"{target}/valid", mode="overwrite")
+    write_table(quality.passing(details, quality.album_response_rules()), f"{target}/valid")
     return _write_and_read(quality.validate_album_responses(details), f"{target}/quarantine")
 
 
@@ -305,7 +305,8 @@ def search_hits_ingest(spark: SparkSession, root: str, start_date: str = ingest.
     """Append one search batch to the hits and return all hits, stored and new.
 
     The batch is written as partition ``batch_id=B`` of ``out``; stored rows are never
-    rewritten, and a restart with the same ``B`` replaces only that partition."""
+    rewritten, and a restart with the same ``B`` finds the batch stored and adds
+    nothing, so one copy remains."""
     ingest.validate_range(start_date, end_date)
     c = _cat(spark, root)
     if batch_id is None:
@@ -314,7 +315,7 @@ def search_hits_ingest(spark: SparkSession, root: str, start_date: str = ingest.
     target = out or f"{new_run_dir(spark, 'search_hits_ingest')}/album_hits"
     new = ingest.search_hits(ingest.titles_by_date(c.movies, start_date, end_date), c.search_responses,
                              batch_id, when)
-    append_batch(new, target)
+    append_batch(new, target, batch_id)
     return refresh.read_hits(spark, c.album_hits, target)
 
 
@@ -324,7 +325,7 @@ def album_enrichment_upsert(spark: SparkSession, root: str, start: int | None =
     c = _cat(spark, root)
     records = ingest.enrichment_records(c.album_hits, c.album_responses, start, stop)
     target = out or f"{new_run_dir(spark, 'album_enrichment_upsert')}/albums"
-    write_table(ingest.upsert_albums(c.albums, records), target, mode="overwrite")
+    write_table(ingest.upsert_albums(c.albums, records), target)
     return spark.read.schema(ALBUMS).parquet(target)
 
 

@@ -8,8 +8,8 @@ Steps, in order, inside one run folder:
 4. ``rejects``      what both ingest steps skipped
 5. ``genre_report`` the report over the new albums
 
-A step is done when its marker ``<step>.done`` exists, written after the step's table
-is committed; a rerun skips
+A step is done when its marker ``<step>.done`` exists; the marker is written after
+the step's table is committed and names the folder that holds it. A rerun skips
 finished steps and resumes at the first unfinished one, and every step reads only
 what earlier steps committed. The run folder is named after the inputs and the
 batch id, so repeating a finished run with the same batch id changes nothing.
@@ -24,11 +24,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from soundreel.plans import ingest, report, soundtracks
-from soundreel.sources import Catalog, append_batch, mark_done, path_exists, work_root, write_table
+from soundreel.sources import (
+    Catalog,
+    append_batch,
+    mark_done,
+    new_attempt,
+    path_exists,
+    read_marker,
+    work_root,
+    write_table,
+)
 from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, SOUNDTRACKS
 
 # Bumped when the layout of a run folder changes, so old runs are not reused.
-RUN_LAYOUT = 4
+RUN_LAYOUT = 5
 
 STEPS = ("album_hits", "albums", "soundtracks", "rejects", "genre_report")
 
@@ -74,32 +83,38 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
                      batch_id)
     titles = ingest.titles_by_date(cat.movies, start_date, end_date)
 
+    def done(step: str) -> str | None:
+        """The folder a finished step wrote, or None if it has not finished."""
+        return read_marker(spark, run.marker(step)) if path_exists(spark, run.marker(step)) else None
+
+    def read(step: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(done(step))
+
     for step in STEPS:
-        target = run.path(step)
-        if not path_exists(spark, run.marker(step)):
+        if done(step) is None:
+            # A step writes into a folder of its own; an interrupted attempt's folder is
+            # left as it is and the next attempt takes a new one.
+            target = new_attempt(run.path(step))
             if step == "album_hits":
+                target = run.path(step)
                 when = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-                new = ingest.search_hits(titles, cat.search_responses, batch_id, when)
-                append_batch(new, target)
+                append_batch(ingest.search_hits(titles, cat.search_responses, batch_id, when), target, batch_id)
             elif step == "albums":
-                hits = read_hits(spark, stored_hits, run.path("album_hits"))
+                hits = read_hits(spark, stored_hits, done("album_hits"))
                 records = ingest.enrichment_records(hits, cat.album_responses)
-                write_table(ingest.upsert_albums(cat.albums, records), target, mode="overwrite")
+                write_table(ingest.upsert_albums(cat.albums, records), target)
             elif step == "soundtracks":
-                new_albums = spark.read.schema(ALBUMS).parquet(run.path("albums"))
-                soundtracks.write_soundtracks(new_albums, target)
+                soundtracks.write_soundtracks(read("albums", ALBUMS), target)
             elif step == "rejects":
-                hits = read_hits(spark, stored_hits, run.path("album_hits"))
-                rejects = ingest.ingest_rejects(titles, cat.search_responses, hits, cat.album_responses)
-                write_table(rejects, target, mode="overwrite")
+                hits = read_hits(spark, stored_hits, done("album_hits"))
+                write_table(ingest.ingest_rejects(titles, cat.search_responses, hits, cat.album_responses), target)
             elif step == "genre_report":
-                new_soundtracks = spark.read.schema(SOUNDTRACKS).parquet(run.path("soundtracks"))
-                write_table(report.genre_report(cat.movies, cat.genres, new_soundtracks), target, mode="overwrite")
-            mark_done(spark, run.marker(step))
+                write_table(report.genre_report(cat.movies, cat.genres, read("soundtracks", SOUNDTRACKS)), target)
+            mark_done(spark, run.marker(step), target)
         if step == stop_after:
             break
-    if path_exists(spark, run.marker("genre_report")):
-        return spark.read.schema(report_schema()).parquet(run.path("genre_report"))
+    if done("genre_report") is not None:
+        return read("genre_report", report_schema())
     return spark.createDataFrame([], report_schema())
 
 

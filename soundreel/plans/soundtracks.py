@@ -1,7 +1,8 @@
 """Soundtrack cleaning: flatten every stored album into one soundtrack row.
 
-The job replaces its output table on every run (a rerun never duplicates rows),
-and downstream figures read the written table rather than recomputing it.
+Every run writes a complete new soundtracks table (a rerun never appends to an
+earlier one), and downstream figures read the written table rather than
+recomputing it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from soundreel.plans import sqlparts as q
 from soundreel.plans.relations import soundtrack_rows
-from soundreel.sources import replace_table
+from soundreel.sources import write_new_table
 
 
 def soundtrack_clean(albums: DataFrame) -> DataFrame:
@@ -24,9 +25,8 @@ def soundtrack_clean(albums: DataFrame) -> DataFrame:
 
 
 def write_soundtracks(albums: DataFrame, path: str) -> DataFrame:
-    """Clean ``albums`` into the soundtracks table at ``path`` (replacing it) and
-    return the written table."""
-    return replace_table(soundtrack_clean(albums), path)
+    """Clean ``albums`` into a new soundtracks table at ``path`` and return it."""
+    return write_new_table(soundtrack_clean(albums), path)
 
 
 SOUNDTRACK_CLEAN_SQL = q.with_ctes(q.SOUNDTRACKS) + "SELECT * FROM soundtracks_"

@@ -7,11 +7,13 @@ from soundreel.sources.sinks import (
     is_committed,
     is_directory,
     mark_done,
+    new_attempt,
     new_run_dir,
     path_exists,
-    replace_table,
+    read_marker,
     upsert_by_key,
     work_root,
+    write_new_table,
     write_table,
 )
 from soundreel.sources.tables import Catalog, scan_collection, scan_projected, table_path
@@ -24,13 +26,15 @@ __all__ = [
     "is_committed",
     "is_directory",
     "mark_done",
+    "new_attempt",
     "new_run_dir",
     "path_exists",
-    "replace_table",
+    "read_marker",
     "scan_collection",
     "scan_projected",
     "table_path",
     "upsert_by_key",
     "work_root",
+    "write_new_table",
     "write_table",
 ]

@@ -1,8 +1,10 @@
-"""Writers: append, replace, per-batch append and keyed upsert into a new snapshot.
+"""Writers: new tables, appends, per-batch appends and keyed upsert into a new snapshot.
 
-Jobs never overwrite the folder they read from. A keyed upsert writes a complete new
-snapshot next to the old one; a batch append writes only its own ``batch_id=B``
-partition, so a restart of the same batch replaces that partition and nothing else.
+No writer removes anything. A table is written to a folder that does not exist yet
+(a new run folder by default), so "replacing" a table means writing its next
+snapshot; a keyed upsert writes a complete new snapshot next to the old one; a batch
+append adds its own ``batch_id=B`` partition once, and a restart of the same batch
+finds that partition committed and adds nothing.
 
 Output folders default to a place under the session's ``spark.checkpoint.dir``, the
 shared folder the cluster names for durable intermediate data.
@@ -65,27 +67,44 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def mark_done(spark: SparkSession, path: str) -> None:
-    """Create the empty marker file ``path`` (a finished step's flag)."""
+def mark_done(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create the marker file ``path`` holding ``content`` (a finished step's flag)."""
     hpath, fs = _hadoop_path(spark, path)
-    fs.create(hpath, True).close()
+    out = fs.create(hpath, False)
+    if content:
+        out.write(bytearray(content.encode("utf-8")))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The content of a marker file written by :func:`mark_done`."""
+    hpath, fs = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def new_attempt(path: str) -> str:
+    """A folder under ``path`` that no earlier attempt used."""
+    return f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet. ``mode`` is Spark's save mode."""
+    """Write ``df`` as Parquet. ``mode`` is Spark's save mode; the default refuses to
+    touch an existing folder."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path``, replacing earlier output there, and read it back.
-
-    ``df`` must not read from ``path`` itself; callers write snapshots to new folders.
-    """
-    write_table(df, path, mode="overwrite")
+def write_new_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return the written table."""
+    write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -94,16 +113,16 @@ def append_rows(df: DataFrame, path: str) -> None:
     write_table(df, path, mode="append")
 
 
-def append_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
-    """Append one batch as its own partition, replacing only that partition.
-
-    A restart of the same batch rewrites ``batch_col=B`` and leaves every other
-    stored batch untouched, so the table ends with one copy of the batch.
+def append_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = "batch_id") -> bool:
+    """Append the rows of batch ``batch_id`` as partition ``batch_col=batch_id`` of
+    ``path``, once: a partition folder appears only when its write commits, so when it
+    already exists the batch is stored and nothing is added. Returns whether it wrote.
     """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(batch_col)
-       .parquet(path))
+    spark = df.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/{batch_col}={batch_id}"):
+        return False
+    df.write.mode("append").partitionBy(batch_col).parquet(path)
+    return True
 
 
 def upsert_by_key(stored: DataFrame, incoming: DataFrame, stored_key: Column,

@@ -6,9 +6,10 @@ arrive; a single file is streamed through its parent folder, filtered to its nam
 Results that must stay current (a count that changes when a late row arrives, a
 soundtrack row replaced by a newer album record) are written by ``foreachBatch`` to
 a changelog table: each micro-batch's changed rows go to their own ``epoch=N``
-partition, overwritten if the batch is replayed after a failure, so a restart from
-the checkpoint neither loses nor repeats rows. The current table is the latest row
-of every key across epochs.
+partition, in a folder of their own per attempt. A micro-batch replayed after a
+failure computes the same rows again, so a second attempt of an epoch only repeats
+identical rows, and the current table (the latest row of every key across epochs)
+neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundreel.sources import is_directory, path_exists, table_path
+from soundreel.sources import is_directory, new_attempt, path_exists, table_path
 from soundreel.sources.schemas import TABLE_SCHEMAS
 
 
@@ -39,7 +40,7 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}"))
+        batch.write.parquet(new_attempt(f"{path}/epoch={epoch_id}"))
 
     return write
 
@@ -49,8 +50,8 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: st
     A stream that has not written yet gives an empty table."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{schema}, epoch bigint").parquet(path)
-    payload = [c for c in log.columns if c not in (*keys, "epoch")]
+    log = spark.read.schema(f"{schema}, epoch bigint, attempt string").parquet(path)
+    payload = [c for c in log.columns if c not in (*keys, "epoch", "attempt")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col("epoch")).alias("_row"))
     return latest.select(*keys, "_row.*")
 

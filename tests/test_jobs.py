@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from soundreel import jobs
@@ -44,7 +46,8 @@ def test_refresh_resumes_and_repeats_without_change(spark, sf0001, tmp_path):
     when = dt.datetime(2026, 1, 1)
     partial = refresh.soundtrack_refresh(spark, cat, run_folder=folder, run_time=when, stop_after="albums")
     assert partial.count() == 0
-    assert os.path.exists(os.path.join(folder, "albums", "_SUCCESS"))
+    assert os.path.exists(os.path.join(folder, "albums.done"))
+    assert not os.path.exists(os.path.join(folder, "soundtracks.done"))
     assert not os.path.exists(os.path.join(folder, "soundtracks"))
     albums_files = _files(os.path.join(folder, "albums"))
     done = refresh.soundtrack_refresh(spark, cat, run_folder=folder, run_time=when)
@@ -61,11 +64,26 @@ def test_refresh_resumes_and_repeats_without_change(spark, sf0001, tmp_path):
     assert set(report) == {g for g in genres if g is not None}
 
 
-def test_soundtrack_clean_replaces_output(spark, sf0001, tmp_path):
+def test_soundtrack_clean_writes_a_new_table_each_run(spark, sf0001, tmp_path):
     out = str(tmp_path / "soundtracks")
     n = jobs.soundtrack_clean(spark, sf0001, out=out).count()
-    assert jobs.soundtrack_clean(spark, sf0001, out=out).count() == n
     assert n == Catalog(spark, sf0001).albums.count()
+    with pytest.raises(Exception):
+        jobs.soundtrack_clean(spark, sf0001, out=out)  # an existing table is never written over
+    assert spark.read.parquet(out).count() == n
+    assert jobs.soundtrack_clean(spark, sf0001).count() == n
+    assert jobs.soundtrack_clean(spark, sf0001).count() == n
+
+
+def test_interrupted_refresh_step_leaves_its_folder(spark, sf0001, tmp_path):
+    cat = Catalog(spark, sf0001)
+    folder = str(tmp_path / "run")
+    when = dt.datetime(2026, 1, 1)
+    refresh.soundtrack_refresh(spark, cat, run_folder=folder, run_time=when, stop_after="albums")
+    os.makedirs(os.path.join(folder, "soundtracks", "attempt=interrupted"))
+    done = refresh.soundtrack_refresh(spark, cat, run_folder=folder, run_time=when)
+    assert done.count() > 0
+    assert os.path.isdir(os.path.join(folder, "soundtracks", "attempt=interrupted"))
 
 
 def test_album_ids_positions_are_dense_and_ordered(spark, sf0001):

@@ -30,7 +30,7 @@ def _hit(i, when, term, album, batch=0, seq=None):
 def _write_batches(spark, folder, batches):
     """Append each list of rows as its own run, one file each, in order of arrival."""
     for rows in batches:
-        append_batch(spark.createDataFrame(rows, ALBUM_HITS).coalesce(1), folder)
+        append_batch(spark.createDataFrame(rows, ALBUM_HITS).coalesce(1), folder, rows[0][1])
 
 
 def test_hourly_counts_include_rows_three_days_late(spark, tmp_path):
