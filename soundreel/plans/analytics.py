@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from soundreel.functions import credit_pieces, release_year, round_or_zero, title_key
 from soundreel.operators import first_per_group, fit_aggregates, intercept, pearson, slope, top_k
-from soundreel.operators.broadcast import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from soundreel.operators.broadcast import DEFAULT_BROADCAST_ROWS
 from soundreel.plans import sqlparts as q
 from soundreel.plans.relations import (
     all_genres,
-    genre_ids,
+    genre_count_at_most,
     genre_title_counts,
     keyed_soundtracks,
     movie_genres,
@@ -72,7 +72,7 @@ def genre_timeline(movies: DataFrame, genres: DataFrame) -> DataFrame:
 def _bounded_per_genre(df: DataFrame, genres: DataFrame, per_genre: int) -> DataFrame:
     """Broadcast a table of at most ``per_genre`` rows per genre when the genre count
     proves it small; otherwise leave the join to the planner."""
-    if row_count_at_most(genre_ids(genres), max(1, DEFAULT_BROADCAST_ROWS // per_genre)):
+    if genre_count_at_most(genres, max(1, DEFAULT_BROADCAST_ROWS // per_genre)):
         return F.broadcast(df)
     return df
 

@@ -13,6 +13,8 @@ Spark combines on the map side, instead of from the pairs themselves.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from soundreel.functions import (
     title_key,
     total_duration,
 )
-from soundreel.operators import bounded_broadcast
+from soundreel.operators import row_count_at_most
 
 # The genre dimension is a lookup table; beyond this many ids it is joined by shuffle.
 GENRE_BROADCAST_ROWS = 100_000
@@ -46,9 +48,23 @@ def genre_ids(genres: DataFrame) -> DataFrame:
     )
 
 
+# Proven genre-count bounds, remembered per genres DataFrame so that one plan checks
+# the size of its genre dimension once, however many of its parts join it.
+_GENRE_BOUNDS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def genre_count_at_most(genres: DataFrame, limit: int) -> bool:
+    """Whether the genre documents list at most ``limit`` distinct ids."""
+    bounds = _GENRE_BOUNDS.setdefault(genres, {})
+    if limit not in bounds:
+        bounds[limit] = row_count_at_most(genre_ids(genres), limit)
+    return bounds[limit]
+
+
 def genre_dimension(genres: DataFrame) -> DataFrame:
     """Genre ids as a join side: broadcast when small enough (checked), else shuffled."""
-    return bounded_broadcast(genre_ids(genres), GENRE_BROADCAST_ROWS)
+    ids = genre_ids(genres)
+    return F.broadcast(ids) if genre_count_at_most(genres, GENRE_BROADCAST_ROWS) else ids
 
 
 def movie_genres(movies: DataFrame, genres: DataFrame, *columns: str) -> DataFrame:
