@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundreel.functions import fixed_text
+from soundreel.functions import fixed_text, round_or_zero, title_key
 from soundreel.plans import analytics as a
 from soundreel.plans import sqlparts as q
 from soundreel.plans.genres import genre_display_names
@@ -22,20 +22,62 @@ REPORT_COLUMNS = [
 ]
 
 
+def genre_title_stats(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre and lower-cased title (null for untitled movies): the movie count and
+    the sums and counts of rating, votes and popularity, from which the genre means
+    and the pair figures are both built."""
+    return movie_genres(movies, genres, "title", "vote_average", "vote_count", "popularity").groupBy(
+        "genre_id", title_key("title").alias("title_key")
+    ).agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.sum("vote_average").alias("rating_sum"), F.count("vote_average").alias("rating_n"),
+        F.sum("vote_count").alias("votes_sum"), F.count("vote_count").alias("votes_n"),
+        F.sum("popularity").alias("movie_popularity_sum"), F.count("popularity").alias("movie_popularity_n"),
+    )
+
+
+def _mean(total: str, n: str):
+    return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
+
+
+def _report_figures(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
+    """Per genre, the means, the movie count and the mean track count over pairs, from
+    one pass: the per-title aggregate is left-joined to the soundtrack side's per-title
+    figures (untitled and unmatched movies keep their row) and summed per genre."""
+    m = F.col("movies")
+    return (
+        genre_title_stats(movies, genres)
+        .join(a.title_figures(soundtracks), "title_key", "left")
+        .groupBy("genre_id")
+        .agg(
+            _mean("rating_sum", "rating_n").alias("movie_avg_rating"),
+            _mean("votes_sum", "votes_n").alias("movie_avg_votecount"),
+            _mean("movie_popularity_sum", "movie_popularity_n").alias("movie_avg_popularity"),
+            F.sum("movies").cast("bigint").alias("total_movie_counts"),
+            F.sum(m * F.col("tracks_sum")).alias("pair_tracks_sum"),
+            F.sum(m * F.col("tracks_n")).alias("pair_tracks_n"),
+        )
+        .withColumn("avg_tracks", round_or_zero(F.try_divide(
+            F.col("pair_tracks_sum").cast("double"), F.col("pair_tracks_n").cast("double")), 2))
+    )
+
+
 def genre_report(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre: display name (first non-null name in document order), mean rating,
     movie count, mean track count over pairs, and correlation and regression of
     soundtrack popularity on rating over the top movies."""
-    stats = a.genre_stats(movies, genres).select("genre_id", "movie_avg_rating", "total_movie_counts")
-    tracks = a.avg_track_count(movies, genres, soundtracks)
+    figures = _report_figures(movies, genres, soundtracks)
     fit = a.top_movie_fit(a.top_movies(movies, genres, soundtracks), genres)
     return (
         all_genres(genres)
         .join(genre_display_names(genres), "genre_id", "left")
-        .join(stats, "genre_id", "left")
-        .join(tracks, "genre_id", "left")
+        .join(figures, "genre_id", "left")
         .join(fit, "genre_id", "left")
-        .select(*REPORT_COLUMNS)
+        .select(
+            "genre_id", "genre_name", "movie_avg_rating",
+            F.coalesce("total_movie_counts", F.lit(0)).cast("bigint").alias("total_movie_counts"),
+            F.coalesce("avg_tracks", F.lit(0.0)).alias("avg_tracks"), "r", "slope", "intercept",
+        )
     )
 
 
@@ -69,11 +111,11 @@ def genre_has_data(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame)
 def formatted_genre_tiles(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Headline figures as display text: rating and popularity to two decimals, votes
     to none, tracks to two decimals with ' tracks', r to three; half up, no separators."""
-    stats = a.genre_stats(movies, genres)
-    tracks = a.avg_track_count(movies, genres, soundtracks)
+    figures = _report_figures(movies, genres, soundtracks)
     fit = a.top_movie_fit(a.top_movies(movies, genres, soundtracks), genres)
     return (
-        stats.join(tracks, "genre_id", "left")
+        all_genres(genres)
+        .join(figures, "genre_id", "left")
         .join(fit, "genre_id", "left")
         .select(
             "genre_id",
