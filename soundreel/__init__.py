@@ -12,6 +12,8 @@ Sub-packages:
 * ``operators`` reusable relational building blocks (top-k, positions, graphs, stats)
 * ``plans``     the batch queries and jobs
 * ``streaming`` Structured Streaming versions of the ingest and monitoring jobs
+* ``jobs``      one ``(spark, root)`` function per query
+* ``steps``     each building block of the queries as its own ``(spark, root)`` job
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
