@@ -367,3 +367,47 @@ SPLIT_CREDITS_SQL = (
     sqlparts.with_ctes(sqlparts.SOUNDTRACKS)
     + "SELECT album_id, trim(unnest(string_split(artists, ',')), ' ') AS composer FROM soundtracks_"
 )
+
+_CANDIDATES = analytics._TOP_MOVIES_CTES
+
+VARIANCE_GUARD_SQL = (
+    sqlparts.with_ctes(*_CANDIDATES)
+    + "SELECT genre_id, stddev_samp(vote_average) AS rating_sd, stddev_samp(soundtrack_popularity::DOUBLE) AS "
+    "popularity_sd, (min(vote_average) < max(vote_average) AND min(soundtrack_popularity) < "
+    "max(soundtrack_popularity)) AS varies FROM top_ GROUP BY genre_id"
+)
+
+JOIN_TITLE_SEMI_SQL = (
+    sqlparts.with_ctes(*_CANDIDATES)
+    + f"SELECT {sqlparts.ulower('movie_title')} AS title_key, album_id, movie_title, soundtrack_popularity, "
+    "total_tracks, total_soundtrack_duration_ms, artists FROM soundtracks_ "
+    f"WHERE {sqlparts.ulower('movie_title')} IN (SELECT {sqlparts.ulower('title')} FROM cands_)"
+)
+
+JOIN_TITLE_LEFT_SQL = (
+    sqlparts.with_ctes(*_CANDIDATES)
+    + f"SELECT {sqlparts.ulower('c.title')} AS title_key, c.genre_id, c.movie_id, c.title, c.vote_average, "
+    "c.vote_count, c.cr::INT AS candidate_rank, s.album_id, s.movie_title, s.soundtrack_popularity, s.total_tracks, "
+    "s.total_soundtrack_duration_ms, s.artists FROM cands_ c LEFT JOIN soundtracks_ s "
+    f"ON {sqlparts.ulower('c.title')} = {sqlparts.ulower('s.movie_title')}"
+)
+
+DEDUP_KEEP_FIRST_SQL = (
+    sqlparts.with_ctes(*_CANDIDATES)
+    + "SELECT genre_id, title, movie_id, vote_average, vote_count, album_id, movie_title, soundtrack_popularity, "
+    "total_tracks, total_soundtrack_duration_ms, artists FROM tfirst_"
+)
+
+PROJECT_COLUMNS_SQL = (
+    f"SELECT movie_id, title, vote_average, vote_count, {sqlparts.ulower('title')} AS title_key FROM movies"
+)
+
+TITLE_KEY_SQL = f"SELECT movie_id, title, {sqlparts.ulower('title')} AS title_key FROM movies"
+
+FILTER_NAME_SQL = (
+    "SELECT doc_id, (pos - 1)::INT AS pos, g.id AS genre_id, g.name AS genre_name FROM "
+    "(SELECT doc_id, unnest(genres) AS g, generate_subscripts(genres, 1) AS pos FROM genres) "
+    f"WHERE lower(g.name) = lower('{genres.DEFAULT_GENRE_NAME}')"
+)
+
+SORT_ASCENDING_SQL = analytics.GENRE_TIMELINE_SQL + " ORDER BY genre_id, release_year NULLS FIRST"

@@ -77,6 +77,14 @@ CASES = {
     "top_k": (steps.top_k_candidates, steps.TOP_K_SQL, False),
     "agg_frequency": (steps.agg_frequency, steps.AGG_FREQUENCY_SQL, False),
     "split_credits": (steps.split_credits, steps.SPLIT_CREDITS_SQL, False),
+    "variance_guard": (steps.variance_guard, steps.VARIANCE_GUARD_SQL, False),
+    "join_title_semi": (steps.join_title_semi, steps.JOIN_TITLE_SEMI_SQL, False),
+    "join_title_left": (steps.join_title_left, steps.JOIN_TITLE_LEFT_SQL, False),
+    "dedup_keep_first": (steps.dedup_keep_first, steps.DEDUP_KEEP_FIRST_SQL, False),
+    "project_columns": (steps.project_columns, steps.PROJECT_COLUMNS_SQL, False),
+    "title_key": (steps.title_key_of_titles, steps.TITLE_KEY_SQL, False),
+    "filter_name": (steps.filter_name, steps.FILTER_NAME_SQL, False),
+    "sort_ascending": (steps.sort_ascending, steps.SORT_ASCENDING_SQL, True),
 }
 
 
