@@ -59,3 +59,16 @@ def test_split_hot_join_equals_plain_join(spark):
     finally:
         skew.DEFAULT_BROADCAST_ROWS = original
     assert_same_rows(salted, expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_positions_follow_the_total_order(spark, partitions):
+    # Made-up rows: few distinct leading keys, so some range partitions stay empty.
+    rows = [(i % 3, (i * 7919) % 1000, i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a int, b int, c int").repartition(5)
+    from soundreel.operators import with_positions
+
+    got = sorted((r["position"], r["a"], r["b"], r["c"])
+                 for r in with_positions(df, ["a", "b", "c"], start=1, partitions=partitions).collect())
+    expected = [(i + 1, *t) for i, t in enumerate(sorted(rows))]
+    assert got == expected
