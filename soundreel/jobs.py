@@ -292,10 +292,17 @@ def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
                    end_date: str = ingest.DEFAULT_END, start: int | None = None,
                    stop: int | None = None) -> DataFrame:
-    """Write the rejects of both ingest steps as a table and return it."""
+    """Write the rejects of both ingest steps as a table and return it.
+
+    The enrichment step walks the hits as the search step leaves them, so its slice
+    includes the batch this run's search would append."""
     c = _cat(spark, root)
     titles = ingest.titles_by_date(c.movies, start_date, end_date)
-    rejects = ingest.ingest_rejects(titles, c.search_responses, c.album_hits, c.album_responses, start, stop)
+    batch = int(ingest.next_batch_id(c.album_hits).first()["batch_id"])
+    when = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    new = ingest.search_hits(titles, c.search_responses, batch, when)
+    hits = c.album_hits.unionByName(new.select(*c.album_hits.columns))
+    rejects = ingest.ingest_rejects(titles, c.search_responses, hits, c.album_responses, start, stop)
     return _write_and_read(rejects, f"{new_run_dir(spark, 'ingest_rejects')}/rejects")
 
 

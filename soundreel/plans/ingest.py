@@ -314,6 +314,8 @@ INGEST_REJECTS_SQL = (
     "SELECT DISTINCT 'search' AS stage, t_.title AS key, CASE WHEN a_.query IS NULL THEN 'not landed' "
     f"ELSE a_.error END AS reason FROM t_ LEFT JOIN a_ ON a_.query = t_.title || '{SEARCH_SUFFIX}' "
     "WHERE a_.query IS NULL OR a_.error IS NOT NULL "
-    "UNION ALL SELECT DISTINCT 'enrich', h.raw_data.id, 'no details' FROM album_hits h "
-    "WHERE NOT EXISTS (SELECT 1 FROM album_responses r WHERE r.id = h.raw_data.id)"
+    "UNION ALL SELECT DISTINCT 'enrich', h.id, 'no details' FROM (SELECT raw_data.id AS id FROM album_hits "
+    "UNION ALL SELECT r.albums.items[1].id FROM t_ JOIN (SELECT DISTINCT query, albums FROM search_responses "
+    f"WHERE error IS NULL AND len(albums.items) > 0) r ON r.query = t_.title || '{SEARCH_SUFFIX}') h "
+    "WHERE NOT EXISTS (SELECT 1 FROM album_responses x WHERE x.id = h.id)"
 )
