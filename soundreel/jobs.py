@@ -383,3 +383,13 @@ def soundtrack_popularity_model(spark: SparkSession, root: str) -> DataFrame:
 def genre_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
     return models.genre_profile_clusters(c.movies, c.genres, _soundtracks(c))
+
+
+def album_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.album_type_mix(c.movies, c.genres, c.albums)
+
+
+def label_share_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.label_share_by_genre(c.movies, c.genres, c.albums)

@@ -348,3 +348,50 @@ COMPOSER_PROFILES_SQL = (
     + "SELECT composer, count(*) AS n_albums, sum(credits)::BIGINT AS credits, avg(pop) AS mean_popularity, "
     "count(DISTINCT k) AS n_titles FROM r_ GROUP BY composer"
 )
+
+
+def _pairs_by_album_field(movies: DataFrame, genres: DataFrame, albums: DataFrame, field: str,
+                          name: str) -> DataFrame:
+    """``genre_id, <name>, pairs``: title-matched (movie, albums row) pairs per genre
+    and value of an album-details field, from per-title counts of each side."""
+    side = albums.select(title_key("movie_title").alias("title_key"),
+                         F.col(f"album_details.{field}").alias(name)).groupBy("title_key", name).agg(
+        F.count(F.lit(1)).alias("rows"))
+    return (
+        genre_title_counts(movies, genres).join(side, "title_key")
+        .groupBy("genre_id", name)
+        .agg(F.sum(F.col("movies") * F.col("rows")).cast("bigint").alias("pairs"))
+    )
+
+
+def album_type_mix(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+    """Per genre and album type (album, single, compilation…), the number of
+    title-matched movie and album pairs."""
+    return _pairs_by_album_field(movies, genres, albums, "type", "album_type")
+
+
+def label_share_by_genre(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+    """Per genre and record label, the title-matched pairs and their share of the
+    genre's pairs (a null label is its own group)."""
+    per_label = _pairs_by_album_field(movies, genres, albums, "label", "label")
+    totals = per_label.groupBy("genre_id").agg(F.sum("pairs").alias("genre_pairs"))
+    return per_label.join(totals, "genre_id").select(
+        "genre_id", "label", "pairs", (F.col("pairs") / F.col("genre_pairs")).alias("share"))
+
+
+_ALBUM_PAIRS_CTES = (
+    q.GENRE_IDS, q.MOVIE_GENRES,
+    f"ap_ AS (SELECT m.genre_id, a.album_details.type AS album_type, a.album_details.label AS label "
+    f"FROM movie_genres_ m JOIN albums a ON {q.ulower('m.title')} = {q.ulower('a.movie_title')})",
+)
+
+ALBUM_TYPE_MIX_SQL = (
+    q.with_ctes(*_ALBUM_PAIRS_CTES)
+    + "SELECT genre_id, album_type, count(*) AS pairs FROM ap_ GROUP BY 1, 2"
+)
+
+LABEL_SHARE_BY_GENRE_SQL = (
+    q.with_ctes(*_ALBUM_PAIRS_CTES)
+    + "SELECT genre_id, label, count(*) AS pairs, count(*) / sum(count(*)) OVER (PARTITION BY genre_id) AS share "
+    "FROM ap_ GROUP BY 1, 2"
+)

@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "approx_albums_per_batch", "search_coverage_by_year", "movie_soundtrack_matches", "orphan_soundtracks",
     "unmatched_movies", "titles_multi_album", "title_case_variants", "top_soundtracks", "genre_top_albums",
     "yearly_soundtrack_trends", "pair_rating_correlation", "composer_profiles", "approx_top_composers",
-    "approx_distinct_titles", "approx_rating_quantiles",
+    "approx_distinct_titles", "approx_rating_quantiles", "album_type_mix", "label_share_by_genre",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
