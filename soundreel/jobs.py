@@ -393,3 +393,8 @@ def album_type_mix(spark: SparkSession, root: str) -> DataFrame:
 def label_share_by_genre(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
     return matching.label_share_by_genre(c.movies, c.genres, c.albums)
+
+
+def soundtrack_release_lag(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return matching.soundtrack_release_lag(c.movies, c.genres, c.albums)

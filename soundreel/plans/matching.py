@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundreel.functions import credit_pieces, release_year, title_key
+from soundreel.functions import credit_pieces, release_year, strict_date, title_key
 from soundreel.operators import pearson_from_sums, split_hot_join, top_k
 from soundreel.plans import sqlparts as q
 from soundreel.plans.relations import (
@@ -395,3 +395,59 @@ LABEL_SHARE_BY_GENRE_SQL = (
     + "SELECT genre_id, label, count(*) AS pairs, count(*) / sum(count(*)) OVER (PARTITION BY genre_id) AS share "
     "FROM ap_ GROUP BY 1, 2"
 )
+
+
+def soundtrack_release_lag(movies: DataFrame, genres: DataFrame, albums: DataFrame) -> DataFrame:
+    """Per genre, over title-matched (movie, albums row) pairs whose movie and album
+    release dates both parse strictly: ``pairs`` and the mean, smallest and largest
+    number of days from the movie's release to the album's.
+
+    Each side is reduced per title key to counts, day sums and extremes: over a key's
+    m x n pairs the lags sum to m * sum(album days) - n * sum(movie days), the smallest
+    lag is min(album) - max(movie) and the largest max(album) - min(movie)."""
+    epoch = F.lit("1970-01-01").cast("date")
+    mday = F.datediff(strict_date("release_date"), epoch)
+    left = (
+        movie_genres(movies, genres, "title", "release_date")
+        .filter(F.col("title").isNotNull())
+        .withColumn("d", mday).filter(F.col("d").isNotNull())
+        .groupBy("genre_id", title_key("title").alias("title_key"))
+        .agg(F.count(F.lit(1)).alias("m"), F.sum("d").alias("m_sum"), F.min("d").alias("m_lo"), F.max("d").alias("m_hi"))
+    )
+    aday = F.datediff(strict_date("album_details.release_date"), epoch)
+    right = (
+        albums.select(title_key("movie_title").alias("title_key"), aday.alias("d"))
+        .filter(F.col("d").isNotNull())
+        .groupBy("title_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("a_sum"), F.min("d").alias("a_lo"), F.max("d").alias("a_hi"))
+    )
+    per_genre = left.join(right, "title_key").groupBy("genre_id").agg(
+        F.sum(F.col("m") * F.col("n")).alias("pairs"),
+        F.sum(F.col("m") * F.col("a_sum") - F.col("n") * F.col("m_sum")).alias("lag_sum"),
+        F.min(F.col("a_lo") - F.col("m_hi")).alias("min_lag_days"),
+        F.max(F.col("a_hi") - F.col("m_lo")).alias("max_lag_days"),
+    )
+    return all_genres(genres).join(per_genre, "genre_id", "left").select(
+        "genre_id",
+        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+        F.try_divide(F.col("lag_sum").cast("double"), F.col("pairs").cast("double")).alias("mean_lag_days"),
+        F.col("min_lag_days").cast("int"),
+        F.col("max_lag_days").cast("int"),
+    )
+
+
+def _strict_days(expr: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({expr}, '%Y-%m-%d')::DATE END)")
+
+
+SOUNDTRACK_RELEASE_LAG_SQL = (
+    q.with_ctes(q.GENRE_IDS, q.MOVIE_GENRES,
+                f"lag_ AS (SELECT m.genre_id, {_strict_days('a.album_details.release_date')} - "
+                f"{_strict_days('m.release_date')} AS lag FROM movie_genres_ m JOIN albums a "
+                f"ON {q.ulower('m.title')} = {q.ulower('a.movie_title')} "
+                f"WHERE {_strict_days('a.album_details.release_date')} IS NOT NULL "
+                f"AND {_strict_days('m.release_date')} IS NOT NULL)")
+    + "SELECT g.genre_id, count(l.lag) AS pairs, avg(l.lag) AS mean_lag_days, min(l.lag)::INT AS min_lag_days, "
+    "max(l.lag)::INT AS max_lag_days FROM genre_ids_ g LEFT JOIN lag_ l USING (genre_id) GROUP BY g.genre_id"
+)

@@ -19,6 +19,7 @@ BATCH_JOBS = [
     "unmatched_movies", "titles_multi_album", "title_case_variants", "top_soundtracks", "genre_top_albums",
     "yearly_soundtrack_trends", "pair_rating_correlation", "composer_profiles", "approx_top_composers",
     "approx_distinct_titles", "approx_rating_quantiles", "album_type_mix", "label_share_by_genre",
+    "soundtrack_release_lag",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]

@@ -79,6 +79,7 @@ CASES = {
     "split_credits": (steps.split_credits, steps.SPLIT_CREDITS_SQL, False),
     "album_type_mix": (jobs.album_type_mix, matching.ALBUM_TYPE_MIX_SQL, False),
     "label_share_by_genre": (jobs.label_share_by_genre, matching.LABEL_SHARE_BY_GENRE_SQL, False),
+    "soundtrack_release_lag": (jobs.soundtrack_release_lag, matching.SOUNDTRACK_RELEASE_LAG_SQL, False),
     "variance_guard": (steps.variance_guard, steps.VARIANCE_GUARD_SQL, False),
     "join_title_semi": (steps.join_title_semi, steps.JOIN_TITLE_SEMI_SQL, False),
     "join_title_left": (steps.join_title_left, steps.JOIN_TITLE_LEFT_SQL, False),
