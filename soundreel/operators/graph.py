@@ -17,62 +17,54 @@ from pyspark.sql import functions as F
 def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Connected components of an undirected graph.
 
-    ``edges`` has string columns ``src`` and ``dst``. Returns ``node, label`` for
-    every node that occurs in an edge, where ``label`` is the smallest node id of
-    its component (binary, that is code point, order).
-
-    Label hooking with pointer jumping: each round, every edge whose ends carry
-    labels a < b offers a to its far end and to the node named b (hooking b's tree
-    under a), every node takes the smallest offer, then the label of its label.
-    Labels only decrease and always name a node of the same component, so the fixed
-    point gives every node its component minimum, and hooking whole trees makes the
-    number of rounds grow with the logarithm of the component size rather than with
-    its diameter.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type. Returns ``node,
+    label`` for every node that occurs in an edge, where ``label`` is the smallest node
+    of its component (strings in binary, that is code point, order). Edges with a null
+    end are ignored.
+
+    Contraction: each round ranks the nodes anew by a hash, merges every node into the
+    lowest-ranked node among itself and its neighbours, and keeps only the edges
+    between different merged nodes. Ranks are random, so a round removes a fixed share
+    of the nodes whatever the graph's shape or diameter, and later rounds work on ever
+    smaller graphs. The merge steps are then followed back from the last to the first.
     """
     e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    both = (
-        e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .filter(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = (
-        both.groupBy(F.col("src").alias("node"))
-        .agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    )
-    # Nodes whose only edges are self-loops.
-    loops = e.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
-    labels = (labels.unionByName(loops.join(labels, "node", "left_anti")
-                                 .withColumn("label", F.col("node")))
-              .checkpoint(eager=True))
-
-    for _ in range(max_iterations):
-        ends = (
-            both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("ls")), "src")
-            .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("ld")), "dst")
-            .filter(F.col("ls") < F.col("ld"))
-        )
-        offers = (
-            ends.select(F.col("dst").alias("node"), F.col("ls").alias("offer"))
-            .unionByName(ends.select(F.col("ld").alias("node"), F.col("ls").alias("offer")))
-            .groupBy("node").agg(F.min("offer").alias("offer"))
-        )
-        stepped = labels.join(offers, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
+    nodes = e.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    left = _both_ways(e).checkpoint(eager=True)
+    merges: list[DataFrame] = []
+    while not left.isEmpty():
+        if len(merges) == max_iterations:
+            raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+        salt = F.lit(len(merges))
+        rank = lambda c: F.struct(F.xxhash64(salt, c).alias("rank"), F.col(c).alias("of"))
+        merged = (
+            left.groupBy("src").agg(F.min(rank("dst")).alias("low"))
+            .select(F.col("src").alias("node"), F.least("low", rank("src"))["of"].alias("into"))
         )
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        labels = (
-            stepped.join(parent, "label", "left")
-            .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = labels.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = labels.drop("old")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+        merges.append(merged.checkpoint(eager=True))
+        to = merges[-1]
+        left = _both_ways(
+            left.join(to.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+            .join(to.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        ).checkpoint(eager=True)
+    if not merges:
+        return nodes.select("node", F.col("node").alias("label"))
+    # A node missing from a later merge had no edge left: it stands for its component.
+    final = merges.pop()
+    while merges:
+        later = final.select(F.col("node").alias("into"), F.col("into").alias("end"))
+        final = merges.pop().join(later, "into", "left").select("node", F.coalesce("end", "into").alias("into"))
+    final = final.checkpoint(eager=True)
+    lowest = final.groupBy("into").agg(F.min("node").alias("label"))
+    members = final.join(lowest, "into").select("node", "label")
+    return nodes.join(members, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge between different nodes once in either direction."""
+    e = edges.filter(F.col("src") != F.col("dst"))
+    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
 def co_membership_pagerank(
