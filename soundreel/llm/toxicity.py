@@ -6,7 +6,7 @@ texts is the risk on unlabelled texts less what toxic texts add to it. On a fini
 that difference can go below zero, which means the model has begun to learn the sample
 by heart; the step then goes back instead of further down.
 
-The model is fitted on a bounded sample (``rows_per_class``) and scores every whole text.
+The model is fitted on a bounded sample (``TOXIC_ROWS``, ``UNLABELLED_ROWS``) and scores every whole text.
 Defined results: null and empty texts get the score of a text without known words; with
 no confirmed toxic text every text scores 0.
 """
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, score_texts, training_labels
 from soundreel.llm.words import gather, split_words
 
-ROWS_PER_CLASS = 4000
+#: Most confirmed toxic texts, and most unlabelled texts, that the model is fitted on.
+TOXIC_ROWS, UNLABELLED_ROWS = 4000, 12_000
 THRESHOLD = 0.3
 #: Lengths of the word beginnings that count as features beside the words themselves.
 STEMS = (4, 5, 6)
 #: A word must occur in this many, and this share, of the confirmed toxic texts to count.
-MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE = 4, 0.03
+MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE = 4, 0.01
 #: Texts that agree in their first features by hash are taken for copies.
 COPY_FEATURES = 8
 
@@ -49,15 +50,15 @@ def words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_text(features, np.concatenate([[0], word_ends])[ends])
 
 
-def toxic_and_unlabelled(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> tuple[DataFrame, float]:
+def toxic_and_unlabelled(docs: DataFrame, labels: DataFrame, toxic_rows: int, unlabelled_rows: int) -> tuple[DataFrame, float]:
     """A sample with label 1 for confirmed toxic texts and 0 for unlabelled ones, and the class prior.
 
     Held-out rows serve as neither. The prior is the share of toxic texts among those
     that were looked at.
     """
-    sample = labelled_sample(docs, labels, "toxic", rows_per_class).filter("label = 1")
+    sample = labelled_sample(docs, labels, "toxic", toxic_rows).filter("label = 1")
     open_rows = docs.select("doc_id").filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    taken = open_rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class).distinct()
+    taken = open_rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled_rows).distinct()
     unlabelled = docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id").select("text", F.lit(0).alias("label"))
     return sample.unionByName(unlabelled), training_labels(labels, "toxic").agg(F.avg("label")).first()[0] or 0.0
 
@@ -106,9 +107,9 @@ def fit_positive_unlabelled(texts: list[np.ndarray], labels: np.ndarray, prior:
     return weights, float(theta[-1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> DataFrame:
     """``docs`` with ``score``, the probability that the text is toxic."""
-    sample, prior = toxic_and_unlabelled(docs, labels, rows_per_class)
+    sample, prior = toxic_and_unlabelled(docs, labels, toxic_rows, unlabelled_rows)
     texts, known = collect_features(sample, words_and_stems) if prior else ([], np.empty(0, np.int64))
     if len(set(known.tolist())) < 2:
         return docs.withColumn("score", F.lit(0.0))

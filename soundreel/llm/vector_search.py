@@ -27,8 +27,9 @@ from soundreel.sources.sinks import new_run_dir, write_new_table
 NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000
 MOST_LISTS = 4096
-#: Share of the lists that a query looks through, and the least number of them.
-PROBED_SHARE, LEAST_PROBED = 0.3, 16
+#: Queries look through so many lists that this share of true neighbours would be in them.
+#: The number is measured on the sample, with this many of its rows as queries.
+COVERED, TRIAL_QUERIES = 0.97, 500
 #: Most candidates, and most queries, that one search task call holds.
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 4096
 COLUMN_BLOCK = 16
@@ -57,6 +58,24 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarra
     return centroids
 
 
+def lists_to_probe(lifted: np.ndarray, turned: np.ndarray, centroids: np.ndarray, k: int) -> int:
+    """How many of its nearest lists hold the share COVERED of a query's neighbours.
+
+    Counted for the first sampled rows against the whole sample, by brute force.
+    """
+    home = np.argmin((centroids**2).sum(1) - 2 * lifted @ centroids.T, 1)
+    places = []
+    for i, query in enumerate(turned[:TRIAL_QUERIES]):
+        far = ((lifted - query) ** 2).sum(1)
+        far[i] = np.inf
+        near = np.argsort(far)[: min(k, len(far) - 1)]
+        rank = np.empty(len(centroids), np.int64)
+        rank[np.argsort((centroids**2).sum(1) - 2 * centroids @ query)] = np.arange(len(centroids))
+        places.append(rank[home[near]])
+    places = np.concatenate(places)
+    return int(np.quantile(places, COVERED)) + 1 if len(places) else 1
+
+
 class Space:
     """Lifts vectors to one length and rotates them."""
 
@@ -112,7 +131,9 @@ def nearest_neighbours(vectors: DataFrame, query_filter: str, folder: str, k: in
     matrix = lambda column: np.asarray(column.flatten()).reshape(len(column), -1)
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
     space = Space(len(sample[0]), longest)
-    centroids = fit_centroids(space.stored(matrix(sample)), min(MOST_LISTS, max(1, int(rows**0.5))))
+    lifted = space.stored(matrix(sample))
+    centroids = fit_centroids(lifted, min(MOST_LISTS, max(1, int(rows**0.5))))
+    probed = lists_to_probe(lifted, space.query(matrix(sample)), centroids, k)
     lengths = (centroids**2).sum(1)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +145,6 @@ def nearest_neighbours(vectors: DataFrame, query_filter: str, folder: str, k: in
     sizes = np.zeros(len(centroids), np.int64)
     for row in stored.groupBy("list").count().collect():  # a row for each of at most MOST_LISTS lists
         sizes[row["list"]] = row["count"]
-    probed = min(len(centroids), max(LEAST_PROBED, int(PROBED_SHARE * len(centroids))))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
