@@ -1,7 +1,7 @@
 """Byte-level BPE where the whole corpus encodes each distinct word once.
 
-Tasks cut chunks of texts into pre-tokens and store two kinds of rows: the chunk's
-distinct words, packed by the words' hash, and the position of every occurrence. A
+Tasks cut chunks of texts into pre-tokens. The position of every occurrence stays in a
+file of the shared folder; only the chunk's distinct words travel, packed by their hash. A
 shuffle by hash brings equal words of all chunks together, where each is encoded once;
 their ids return to the chunk and are put in place by position. A word thus travels once
 for each chunk that holds it, not once for each occurrence, and the most frequent words
@@ -30,6 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundreel.llm.shared_files import new_file, open_input, open_output
 from soundreel.llm.tokens import default_file
 from soundreel.llm.words import gather, split_words
 from soundreel.sources.sinks import new_run_dir, write_new_table
@@ -37,7 +38,7 @@ from soundreel.sources.sinks import new_run_dir, write_new_table
 # The split pattern of the vocabulary; white space is named, as engines differ on what \s holds.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 #: Texts of about this many bytes share a dictionary.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 10 << 20
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +113,10 @@ def encode_texts(docs: DataFrame, rank_file: str, folder: str, text: str = "text
             chunk, rows = uuid.uuid4().hex, []
             for i in np.flatnonzero(np.diff(cuts)):
                 rows.append((chunk, int(i), _pack([words[k] for k in order[cuts[i] : cuts[i + 1]]])))
-            rows.append((chunk, -1, _pack((batch["doc_id"].to_pylist(), ends, _planes(rank[positions])))))
+            path = new_file(f"{folder}/positions", ".zst")
+            with open_output(path) as out:
+                out.write(_pack((batch["doc_id"].to_pylist(), ends, _planes(rank[positions]))))
+            rows.append((chunk, -1, path.encode()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema([("chunk", pa.string()), ("owner", pa.int64()), ("data", pa.binary())]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +138,8 @@ def encode_texts(docs: DataFrame, rank_file: str, folder: str, text: str = "text
         runs = [_unpack(data.as_py()) for data in encoded.sort_by("owner")["data"]]
         lengths = np.concatenate([np.empty(0, np.int64), *[r[0] for r in runs]])
         values = np.frombuffer(b"".join(r[1] for r in runs), "<u4")
-        doc_ids, ends, positions = _unpack(placed["data"][0].as_py())
+        with open_input(placed["data"][0].as_py().decode()) as source:
+            doc_ids, ends, positions = _unpack(source.read())
         ids, word_ends = gather(values, lengths, _from_planes(positions))
         offsets = 4 * np.concatenate([[0], np.concatenate([[0], word_ends])[ends]])
         data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc_ids), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids.tobytes())])

@@ -44,7 +44,7 @@ def _words(text: Column) -> Column:
 def _with_bigrams(passages: DataFrame, text: str) -> DataFrame:
     """Add ``pairs``: the distinct pairs of neighbouring words."""
     # The words are a column of their own, so that they are split once for each passage.
-    left, right = F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words"))
+    left, right = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words"))
     pairs = F.array_distinct(F.zip_with(left, right, lambda a, b: F.concat_ws(" ", a, b)))
     return passages.withColumn("words", _words(F.col(text))).filter(F.size("words") > 1).withColumn("pairs", pairs).drop("words")
 
