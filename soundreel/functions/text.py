@@ -35,4 +35,4 @@ def credit_pieces(artists: Column | str) -> Column:
 def blank(text: Column | str) -> Column:
     """True when text is null, empty, or only spaces, tabs and newlines."""
     col = F.col(text) if isinstance(text, str) else text
-    return col.isNull() | col.rlike("^[ \\t\\n]*$")
+    return col.isNull() | col.rlike("^[ \\t\\n]*\\z")

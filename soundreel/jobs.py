@@ -27,8 +27,8 @@ from soundreel.plans import (
     soundtracks,
 )
 from soundreel.streaming import queries as streaming
-from soundreel.sources import Catalog, append_batch, new_run_dir, write_new_table, write_table
-from soundreel.sources.schemas import ALBUMS
+from soundreel.sources import Catalog, append_batch, new_run_dir, published, read_published, table_path, write_new_table, write_table, write_version
+from soundreel.sources.schemas import ALBUM_HITS, ALBUMS
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
@@ -123,10 +123,10 @@ def formatted_genre_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def soundtrack_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write a complete new soundtracks table to ``out`` (a new folder; by default one
-    under the checkpoint folder) and return it."""
+    """Write the next version of the soundtracks table ``out`` (by default a new one under
+    the checkpoint folder) and return it; ``read_published(spark, out)`` sees it from then on."""
     target = out or f"{new_run_dir(spark, 'soundtrack_clean')}/soundtracks"
-    return soundtracks.write_soundtracks(_cat(spark, root).albums, target)
+    return write_version(soundtracks.soundtrack_clean(_cat(spark, root).albums), target)
 
 
 def titles_by_date(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
@@ -311,19 +311,23 @@ def search_hits_ingest(spark: SparkSession, root: str, start_date: str = ingest.
                        run_time: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
     """Append one search batch to the hits and return all hits, stored and new.
 
-    The batch is written as partition ``batch_id=B`` of ``out``; stored rows are never
-    rewritten, and a restart with the same ``B`` finds the batch stored and adds
-    nothing, so one copy remains."""
+    ``out`` names the hit table that the batch joins: ``root``'s own one, whose readers
+    then see the new hits too, or another that holds only new batches (by default a new
+    one). Stored rows are never rewritten. The batch id is the next free one unless given;
+    a restart with the same id finds the batch published and adds nothing."""
     ingest.validate_range(start_date, end_date)
     c = _cat(spark, root)
+    target = out or f"{new_run_dir(spark, 'search_hits_ingest')}/album_hits"
     if batch_id is None:
-        batch_id = int(ingest.next_batch_id(c.album_hits).first()["batch_id"])
+        stored = int(ingest.next_batch_id(c.album_hits).first()["batch_id"])
+        batch_id = max(stored, max(published(spark, target, "batch"), default=-1) + 1)
     when = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    target = out or f"{new_run_dir(spark, 'search_hits_ingest')}/album_hits"
     new = ingest.search_hits(ingest.titles_by_date(c.movies, start_date, end_date), c.search_responses,
                              batch_id, when)
     append_batch(new, target, batch_id)
-    return refresh.read_hits(spark, c.album_hits, target)
+    if target.rstrip("/") == table_path(root, "album_hits"):
+        return _cat(spark, root).album_hits
+    return c.album_hits.unionByName(read_published(spark, target, ALBUM_HITS))
 
 
 def album_enrichment_upsert(spark: SparkSession, root: str, start: int | None = None,

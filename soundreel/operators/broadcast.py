@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Largest lookup side, in rows, that a join ships whole to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
@@ -12,9 +11,3 @@ DEFAULT_BROADCAST_ROWS = 100_000
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged,
-    so the planner falls back to a shuffle join (with adaptive skew handling)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df

@@ -112,11 +112,7 @@ def co_membership_pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("rank_value"))
     n_dangling = nodes.filter(F.col("w") == 0).count()
     c = (1.0 - damping) / (n_nodes - damping * n_dangling)
-    parts = int(incidence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Two copies of the links, hash-partitioned on each join key, so a round reshuffles
-    # only its two partial aggregates.
-    by_node = linked.select("group", "node").repartition(parts, "node").checkpoint(eager=True)
-    by_group = linked.select("group", "node").repartition(parts, "group").checkpoint(eager=True)
+    links = linked.select("group", "node")
 
     def spread(v: str):
         """Column ``pv``: (P^T v) for every node, v a column of the state table."""
@@ -127,12 +123,12 @@ def co_membership_pagerank(
     sigma = theta / delta
     rho = 1.0 / sigma
     state = nodes.select("node", "w", "groups", F.lit(0.0).alias("x"), F.lit(c).alias("res"),
-                         F.lit(c / theta).alias("dir")).repartition(parts, "node")
-    rank = 0
+                         F.lit(c / theta).alias("dir"))
+    held = []
     for rank in range(1, max_iterations + 1):
         share = state.select("node", spread("dir").alias("s"))
-        group_sum = by_node.join(share, "node").groupBy("group").agg(F.sum("s").alias("g"))
-        through = by_group.join(group_sum, "group").groupBy("node").agg(F.sum("g").alias("t"))
+        group_sum = links.join(share, "node").groupBy("group").agg(F.sum("s").alias("g"))
+        through = links.join(group_sum, "group").groupBy("node").agg(F.sum("g").alias("t"))
         rho_next = 1.0 / (2.0 * sigma - rho)
         pv = F.coalesce(F.col("t"), F.lit(0.0)) - F.col("groups") * spread("dir")
         a_dir = F.col("dir") - F.lit(damping) * pv
@@ -145,11 +141,17 @@ def co_membership_pagerank(
                 res.alias("res"),
                 (F.lit(rho_next * rho) * F.col("dir") + F.lit(2.0 * rho_next / delta) * res).alias("dir"),
             )
-            .checkpoint(eager=True)
+            .persist()
         )
+        held.append(state)
         rho = rho_next
         if rank % rounds_per_check == 0:
+            # A few rounds run as one job; the checkpoint then cuts their lineage.
+            state = state.checkpoint(eager=True)
+            for done in held:
+                done.unpersist()
+            held = []
             residual = state.agg(F.sum(F.abs("res")).alias("l1")).first()["l1"] or 0.0
             if residual < tolerance:
-                break
-    return state.select("node", F.col("x").alias("rank_value"))
+                return state.select("node", F.col("x").alias("rank_value"))
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")

@@ -54,18 +54,14 @@ def intercept(prefix: str = "_fit") -> Column:
     return F.col(f"{prefix}_my") - slope(prefix) * F.col(f"{prefix}_mx")
 
 
-def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column,
-                      sxy: Column, x_varies: Column, y_varies: Column) -> Column:
-    """Pearson r from raw power sums, for statistics assembled from pre-aggregated
-    groups; null for n < 2 or a constant side."""
-    nd = n.cast("double")
-    cov = nd * sxy - sx * sy
-    vx = nd * sxx - sx * sx
-    vy = nd * syy - sy * sy
-    r = F.try_divide(cov, F.sqrt(vx * vy))
+def pearson_from_centred(n: Column, sxx: Column, syy: Column, sxy: Column,
+                         x_varies: Column, y_varies: Column) -> Column:
+    """Pearson r from sums of squares and products about the means, for statistics
+    assembled from pre-aggregated groups; null for n < 2 or a constant side."""
+    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
     return F.when((n >= 2) & x_varies & y_varies, _clamp(r))
 
 
 def _clamp(r: Column) -> Column:
-    """Clamp the last-bit overshoot of floating-point sums to [-1, 1]."""
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    """Clamp the last-bit overshoot of floating-point sums to [-1, 1]; NaN becomes null."""
+    return F.when(~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

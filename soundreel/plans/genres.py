@@ -64,7 +64,7 @@ def genre_cooccurrence(movies: DataFrame, genres: DataFrame) -> DataFrame:
     combos = per_movie.groupBy("combo").agg(F.count(F.lit(1)).alias("n"))
     pairs = (
         combos.select("n", F.posexplode("combo").alias("i", "genre_id_1"), "combo")
-        .select("n", "genre_id_1", F.explode(F.slice("combo", F.col("i") + 2, 1 << 20)).alias("genre_id_2"))
+        .select("n", "genre_id_1", F.explode(F.slice("combo", F.col("i") + 2, F.size("combo"))).alias("genre_id_2"))
         .groupBy("genre_id_1", "genre_id_2")
         .agg(F.sum("n").alias("movies"))
     )

@@ -23,9 +23,9 @@ _MEMBER, _GROUP = "0", "1"
 
 def album_row_key() -> Column:
     """Identity of an albums row: the album id, the crediting title and a hash of the
-    stored summary, since one album id may be stored under several titles."""
+    whole record, since one album id may be stored more than once."""
     return F.concat_ws("/", F.col("album_info.album_id"), F.col("movie_title"),
-                       F.hex(F.xxhash64(F.to_json("album_info"))))
+                       F.hex(F.xxhash64(F.to_json(F.struct("album_info", "album_details")))))
 
 
 def album_artist_incidence(albums: DataFrame) -> DataFrame:
@@ -69,10 +69,11 @@ def title_album_clusters(album_hits: DataFrame) -> DataFrame:
     # Albums are the members here: they name the clusters.
     comps = _bipartite_components(incidence, "album_id", "search_term")
     terms = incidence.join(comps.select("album_id", "label"), "album_id").select("search_term", "label").distinct()
-    term_counts = terms.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_terms"))
+    # One row for each cluster, so the members of a large cluster are joined only once.
+    counts = terms.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_terms")).join(
+        comps.groupBy("label").agg(F.max("size").alias("size")), "label")
     return (
-        terms.join(term_counts, "label")
-        .join(comps.select("label", "size").distinct(), "label")
+        terms.join(counts, "label")
         .select("search_term", F.col("label").alias("cluster"), F.col("cluster_terms").cast("bigint"),
                 F.col("size").cast("bigint").alias("cluster_albums"))
     )

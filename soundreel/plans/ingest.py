@@ -81,9 +81,11 @@ def search_hits(titles: DataFrame, search_responses: DataFrame, batch_id: int,
     a successful non-empty landed answer, its first album, unchanged.
 
     ``hit_seq`` is the 1-based rank of the movie id among the new hits; ``hit_id`` is
-    24 hex digits, the first 8 the run second, unique within the run and apart from
-    ids of earlier runs. Nothing checks that the album belongs to the movie.
+    24 hex digits: 8 for the run's second, 6 for the batch and 10 for the sequence, so
+    ids stay unique for up to 2^24 batches of 2^40 hits; a larger batch id is refused. Nothing checks that the album belongs to the movie.
     """
+    if not 0 <= batch_id < 1 << 24:
+        raise ValueError(f"batch id {batch_id} does not fit a hit id")
     found = titles.withColumn("query", search_query("title", suffix)).join(
         landed_first_albums(search_responses), "query"
     )
@@ -93,8 +95,8 @@ def search_hits(titles: DataFrame, search_responses: DataFrame, batch_id: int,
     return numbered.select(
         F.concat(
             F.lpad(F.lower(F.hex(F.lit(second))), 8, "0"),
-            F.lpad(F.lower(F.hex(F.lit(batch_id).cast("bigint"))), 8, "0"),
-            F.lpad(F.lower(F.hex("hit_seq")), 8, "0"),
+            F.lit(f"{batch_id:06x}"),
+            F.lpad(F.lower(F.hex("hit_seq")), 10, "0"),
         ).alias("hit_id"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.col("hit_seq").cast("bigint"),
@@ -138,12 +140,16 @@ def enrichment_slice(album_hits: DataFrame, start: int | None = None,
 def first_hits(album_hits: DataFrame) -> DataFrame:
     """``album_id, search_term, raw_data`` of each album's first hit over all hits, by
     batch then sequence. An aggregate, so the hot album combines on the map side."""
-    return first_per_group(
-        album_hits.select(F.col("raw_data.id").alias("album_id"), "search_term", "raw_data",
-                          "batch_id", "hit_seq"),
-        ["album_id"],
-        F.struct("batch_id", "hit_seq"),
-    ).select("album_id", "search_term", "raw_data")
+    narrow = album_hits.select(F.col("raw_data.id").alias("album_id"), "batch_id", "hit_seq")
+    firsts = narrow.groupBy("album_id").agg(F.min(F.struct("batch_id", "hit_seq")).alias("first"))
+    # Only the chosen hits' records are fetched; position and album together name one hit.
+    chosen = firsts.select("album_id", "first.batch_id", "first.hit_seq")
+    return (
+        album_hits.withColumn("album_id", F.col("raw_data.id"))
+        .join(chosen, ["album_id", "batch_id", "hit_seq"])
+        .groupBy("album_id").agg(F.any_value(F.struct("search_term", "raw_data")).alias("hit"))
+        .select("album_id", "hit.search_term", "hit.raw_data")
+    )
 
 
 def unique_details(album_responses: DataFrame) -> DataFrame:

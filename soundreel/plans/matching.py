@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundreel.functions import credit_pieces, release_year, strict_date, title_key
-from soundreel.operators import pearson_from_sums, split_hot_join, top_k
+from soundreel.operators import pearson_from_centred, split_hot_join, top_k
 from soundreel.plans import sqlparts as q
 from soundreel.plans.relations import (
     all_genres,
@@ -168,36 +168,35 @@ def pair_rating_correlation(movies: DataFrame, genres: DataFrame, soundtracks: D
     """Per genre: ``n`` pairs with both rating and soundtrack popularity known, and the
     sample Pearson r of the two over them (null for n < 2 or a constant side).
 
-    Power sums of each side per title key combine into the sums over pairs:
-    sum_pairs x*y = sum_keys (sum x)(sum y), sum_pairs x = sum_keys c_y * sum x, …"""
-    x = F.col("vote_average")
+    Each title key gives its number, mean and spread on either side. Sums about the
+    genre's means follow from them without listing pairs, and without subtracting large
+    sums from each other."""
+    x, y = F.col("vote_average"), F.col("soundtrack_popularity").cast("double")
+    side = lambda v, s: [F.count(v).alias(f"c{s}"), F.avg(v).alias(f"m{s}"), F.var_pop(v).alias(f"v{s}"),
+                         F.min(v).alias(f"{s}_lo"), F.max(v).alias(f"{s}_hi")]
     left = (
         movie_genres(movies, genres, "title", "vote_average")
         .filter(F.col("title").isNotNull() & x.isNotNull())
-        .groupBy("genre_id", title_key("title").alias("title_key"))
-        .agg(F.count(F.lit(1)).alias("cx"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
-             F.min(x).alias("x_lo"), F.max(x).alias("x_hi"))
+        .groupBy("genre_id", title_key("title").alias("title_key")).agg(*side(x, "x"))
     )
-    y = F.col("soundtrack_popularity").cast("double")
-    right = (
-        keyed_soundtracks(soundtracks)
-        .filter(F.col("soundtrack_popularity").isNotNull())
-        .groupBy("title_key")
-        .agg(F.count(F.lit(1)).alias("cy"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
-             F.min(y).alias("y_lo"), F.max(y).alias("y_hi"))
+    right = keyed_soundtracks(soundtracks).filter(y.isNotNull()).groupBy("title_key").agg(*side(y, "y"))
+    titles = left.join(right, "title_key").withColumn("w", F.col("cx") * F.col("cy"))
+    means = titles.groupBy("genre_id").agg(
+        F.sum("w").alias("n"),
+        (F.sum(F.col("w") * F.col("mx")) / F.sum("w")).alias("gx"),
+        (F.sum(F.col("w") * F.col("my")) / F.sum("w")).alias("gy"),
     )
-    per_genre = left.join(right, "title_key").groupBy("genre_id").agg(
-        F.sum(F.col("cx") * F.col("cy")).alias("n"),
-        F.sum(F.col("cy") * F.col("sx")).alias("Sx"),
-        F.sum(F.col("cx") * F.col("sy")).alias("Sy"),
-        F.sum(F.col("cy") * F.col("sxx")).alias("Sxx"),
-        F.sum(F.col("cx") * F.col("syy")).alias("Syy"),
-        F.sum(F.col("sx") * F.col("sy")).alias("Sxy"),
+    dx, dy = F.col("mx") - F.col("gx"), F.col("my") - F.col("gy")
+    per_genre = titles.join(means, "genre_id").groupBy("genre_id").agg(
+        F.max("n").alias("n"),
+        F.sum(F.col("w") * (F.col("vx") + dx * dx)).alias("sxx"),
+        F.sum(F.col("w") * (F.col("vy") + dy * dy)).alias("syy"),
+        F.sum(F.col("w") * dx * dy).alias("sxy"),
         F.min("x_lo").alias("x_lo"), F.max("x_hi").alias("x_hi"),
         F.min("y_lo").alias("y_lo"), F.max("y_hi").alias("y_hi"),
     )
-    r = pearson_from_sums(F.col("n"), F.col("Sx"), F.col("Sy"), F.col("Sxx"), F.col("Syy"), F.col("Sxy"),
-                          F.col("x_lo") < F.col("x_hi"), F.col("y_lo") < F.col("y_hi"))
+    r = pearson_from_centred(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"),
+                             F.col("x_lo") < F.col("x_hi"), F.col("y_lo") < F.col("y_hi"))
     return all_genres(genres).join(per_genre.select("genre_id", "n", r.alias("r")), "genre_id", "left") \
         .select("genre_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
 

@@ -6,26 +6,24 @@ The popularity model is trained on title-matched (movie, soundtrack) pairs. For
 squared loss, the pairs of one movie with the n soundtrack rows of its title weigh
 exactly like one row labelled with their mean popularity and weighted n, so the
 model trains on one weighted row per movie and the pairs are never listed. Rows are
-split into training and held-out sets by a hash of the movie id: deterministic,
-and every pair of a movie falls on the same side.
+split into training and held-out sets by a hash of the title: deterministic, and all
+movies of a title, which share a label, fall on the same side.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundreel.functions import release_year, title_key
-from soundreel.operators.broadcast import row_count_at_most
 from soundreel.plans import analytics
 from soundreel.plans.relations import all_genres, genre_ids, keyed_soundtracks
 
 HOLDOUT_BUCKETS = 5        # one bucket in five is held out
-MAX_GENRE_FEATURES = 1000  # genre indicator columns; beyond this the genre set is not used
 CLUSTERS = 4
 SEED = 42
 
@@ -49,14 +47,15 @@ def popularity_training_rows(movies: DataFrame, genres: DataFrame, soundtracks:
         year.isNull().cast("double").alias("no_year"),
     )
     features = ["rating", "log_votes", "log_popularity", "year", "no_year"]
-    ids = genre_ids(genres)
-    if row_count_at_most(ids, MAX_GENRE_FEATURES):
-        for (gid,) in ids.orderBy("genre_id").collect():
-            name = f"genre_{gid}"
-            base = base.withColumn(name, F.coalesce(F.array_contains("genre_ids", gid), F.lit(False)).cast("double"))
-            features.append(name)
+    # The genre documents' ids, one entry of a sparse vector each.
+    ids = [str(row["genre_id"]) for row in genre_ids(genres).orderBy("genre_id").collect()]
+    if ids:
+        base = base.withColumn("genre_words", F.coalesce(F.col("genre_ids").cast("array<string>"), F.array().cast("array<string>")))
+        flags = CountVectorizerModel.from_vocabulary(ids, inputCol="genre_words", outputCol="genre_flags")
+        base = flags.setBinary(True).transform(base.withColumn("genre_words", F.filter("genre_words", lambda g: g.isNotNull())))
+        features.append("genre_flags")
     rows = base.join(per_title, "title_key").withColumn(
-        "holdout", (F.abs(F.xxhash64("movie_id")) % HOLDOUT_BUCKETS) == 0
+        "holdout", (F.abs(F.xxhash64("title_key")) % HOLDOUT_BUCKETS) == 0
     )
     return rows, features
 

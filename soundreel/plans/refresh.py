@@ -9,7 +9,7 @@ Steps, in order, inside one run folder:
 5. ``genre_report`` the report over the new albums
 
 A step is done when its marker ``<step>.done`` exists; the marker is written after
-the step's table is committed and names the folder that holds it. A rerun skips
+the step's table is committed, and names the folder that holds it. A rerun skips
 finished steps and resumes at the first unfinished one, and every step reads only
 what earlier steps committed. The run folder is named after the inputs and the
 batch id, so repeating a finished run with the same batch id changes nothing.
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from soundreel.plans import ingest, report, soundtracks
 from soundreel.sources import (
     Catalog,
-    append_batch,
     mark_done,
     new_attempt,
     path_exists,
@@ -37,7 +36,7 @@ from soundreel.sources import (
 from soundreel.sources.schemas import ALBUM_HITS, ALBUMS, SOUNDTRACKS
 
 # Bumped when the layout of a run folder changes, so old runs are not reused.
-RUN_LAYOUT = 5
+RUN_LAYOUT = 6
 
 STEPS = ("album_hits", "albums", "soundtracks", "rejects", "genre_report")
 
@@ -63,7 +62,7 @@ def default_run_folder(spark: SparkSession, root: str, start_date: str, end_date
 
 
 def read_hits(spark: SparkSession, stored: DataFrame, batch_folder: str) -> DataFrame:
-    """Stored hits plus the batch written by this run."""
+    """Stored hits plus the batch that this run wrote to ``batch_folder``."""
     new = spark.read.schema(ALBUM_HITS).parquet(batch_folder)
     return stored.unionByName(new.select(*stored.columns))
 
@@ -96,9 +95,8 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
             # left as it is and the next attempt takes a new one.
             target = new_attempt(run.path(step))
             if step == "album_hits":
-                target = run.path(step)
                 when = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-                append_batch(ingest.search_hits(titles, cat.search_responses, batch_id, when), target, batch_id)
+                write_table(ingest.search_hits(titles, cat.search_responses, batch_id, when), target)
             elif step == "albums":
                 hits = read_hits(spark, stored_hits, done("album_hits"))
                 records = ingest.enrichment_records(hits, cat.album_responses)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import weakref
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundreel.functions import (
@@ -75,11 +75,11 @@ def movie_genres(movies: DataFrame, genres: DataFrame, *columns: str) -> DataFra
     return exploded.join(genre_dimension(genres), "genre_id")
 
 
-def soundtrack_rows(albums: DataFrame) -> DataFrame:
+def soundtrack_rows(albums: DataFrame, *more: Column) -> DataFrame:
     """One flattened soundtrack row per stored album.
 
     Popularity and duration come from the album details, the track count and artists
-    from the search result, so duration and count may disagree.
+    from the search result, so duration and count may disagree. ``more`` columns come last.
     """
     return albums.select(
         F.col("album_info.album_id").alias("album_id"),
@@ -88,14 +88,7 @@ def soundtrack_rows(albums: DataFrame) -> DataFrame:
         F.col("album_info.total_tracks").alias("total_tracks"),
         total_duration("album_details.tracks.items").alias("total_soundtrack_duration_ms"),
         artist_string("album_info.artists").alias("artists"),
-    )
-
-
-def listed_track_count(albums: DataFrame) -> DataFrame:
-    """``album_id, listed_tracks``: entries of each album's embedded track list."""
-    return albums.select(
-        F.col("album_info.album_id").alias("album_id"),
-        listed_tracks("album_details.tracks.items").alias("listed_tracks"),
+        *more,
     )
 
 

@@ -10,11 +10,14 @@ from soundreel.sources.sinks import (
     new_attempt,
     new_run_dir,
     path_exists,
+    published,
     read_marker,
+    read_published,
     upsert_by_key,
     work_root,
     write_new_table,
     write_table,
+    write_version,
 )
 from soundreel.sources.tables import Catalog, scan_collection, scan_projected, table_path
 
@@ -29,7 +32,9 @@ __all__ = [
     "new_attempt",
     "new_run_dir",
     "path_exists",
+    "published",
     "read_marker",
+    "read_published",
     "scan_collection",
     "scan_projected",
     "table_path",
@@ -37,4 +42,5 @@ __all__ = [
     "work_root",
     "write_new_table",
     "write_table",
+    "write_version",
 ]

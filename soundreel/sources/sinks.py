@@ -1,10 +1,10 @@
 """Writers: new tables, appends, per-batch appends and keyed upsert into a new snapshot.
 
-No writer removes anything. A table is written to a folder that does not exist yet
-(a new run folder by default), so "replacing" a table means writing its next
-snapshot; a keyed upsert writes a complete new snapshot next to the old one; a batch
-append adds its own ``batch_id=B`` partition once, and a restart of the same batch
-finds that partition committed and adds nothing.
+No writer removes anything. Every write goes to a folder of its own. A batch, or a new
+version of a table, counts only once a numbered marker beside the table names its folder;
+the marker appears in one step after the write, so a write that stopped half-way is never
+read and never stands in the way of the next attempt. Readers take the latest version and
+add all published batches.
 
 Output folders default to a place under the session's ``spark.checkpoint.dir``, the
 shared folder the cluster names for durable intermediate data.
@@ -68,12 +68,46 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def mark_done(spark: SparkSession, path: str, content: str = "") -> None:
-    """Create the marker file ``path`` holding ``content`` (a finished step's flag)."""
+    """Create the marker file ``path`` holding ``content`` (a finished step's flag).
+
+    The file is written under another name first, so a marker is never seen half-written."""
     hpath, fs = _hadoop_path(spark, path)
-    out = fs.create(hpath, False)
+    draft, _ = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     if content:
         out.write(bytearray(content.encode("utf-8")))
     out.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        raise FileExistsError(path)
+
+
+def published(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """Number and folder of each ``kind`` ("batch" or "version") published for a table."""
+    folder, fs = _hadoop_path(spark, f"{path.rstrip('/')}.{kind}")
+    if not fs.exists(folder):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return {int(n.removesuffix(".done")): read_marker(spark, f"{path.rstrip('/')}.{kind}/{n}")
+            for n in names if n.endswith(".done")}
+
+
+def read_published(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The current rows of a table: its latest version, or its own files, and all batches."""
+    versions, batches = published(spark, path, "version"), published(spark, path, "batch")
+    folders = [versions[max(versions)]] if versions else [path] if path_exists(spark, path) else []
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*folders, *[batches[b] for b in sorted(batches)])
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path``, which readers then see
+    instead of what was there, and return it."""
+    spark = df.sparkSession
+    number = max(published(spark, path, "version"), default=0) + 1
+    folder = new_attempt(f"{path.rstrip('/')}.version")
+    written = write_new_table(df, folder)
+    mark_done(spark, f"{path.rstrip('/')}.version/{number}.done", folder)
+    return written
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -113,15 +147,18 @@ def append_rows(df: DataFrame, path: str) -> None:
     write_table(df, path, mode="append")
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = "batch_id") -> bool:
-    """Append the rows of batch ``batch_id`` as partition ``batch_col=batch_id`` of
-    ``path``, once: a partition folder appears only when its write commits, so when it
-    already exists the batch is stored and nothing is added. Returns whether it wrote.
+def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Append ``df`` to the table at ``path`` as batch ``batch_id``, once.
+
+    Stored rows are not touched. If the batch is already published, nothing is added.
+    Returns whether it wrote.
     """
     spark = df.sparkSession
-    if path_exists(spark, f"{path.rstrip('/')}/{batch_col}={batch_id}"):
+    if batch_id in published(spark, path, "batch"):
         return False
-    df.write.mode("append").partitionBy(batch_col).parquet(path)
+    folder = new_attempt(f"{path.rstrip('/')}.batch")
+    write_table(df, folder)
+    mark_done(spark, f"{path.rstrip('/')}.batch/{batch_id}.done", folder)
     return True
 
 

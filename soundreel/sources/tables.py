@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from soundreel.sources.schemas import TABLE_SCHEMAS
+from soundreel.sources.sinks import read_published, work_root
 
 
 def table_path(root: str, name: str) -> str:
@@ -70,15 +71,14 @@ class Catalog:
         self.spark = spark
         self.root = root
         self.overrides = dict(overrides or {})
+        if spark.sparkContext.master.startswith("local"):
+            work_root(spark)  # several jobs checkpoint; a cluster session names its own folder
 
     def path(self, name: str) -> str:
         return self.overrides.get(name) or table_path(self.root, name)
 
     def read(self, name: str) -> DataFrame:
-        return scan_collection(self.spark, self.path(name), schema=TABLE_SCHEMAS.get(name))
-
-    def with_override(self, name: str, path: str) -> Catalog:
-        return Catalog(self.spark, self.root, {**self.overrides, name: path})
+        return read_published(self.spark, self.path(name), TABLE_SCHEMAS.get(name))
 
     @property
     def genres(self) -> DataFrame:

@@ -135,9 +135,9 @@ def join_missing_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_search(spark: SparkSession, root: str) -> DataFrame:
-    """Every in-range title with its landed search answer, if any."""
+    """Every title with its landed search answer, if any."""
     c = _cat(spark, root)
-    titles = ingest.titles_by_date(c.movies).withColumn("query", search_query("title"))
+    titles = scan_projected(c.movies, F.col("title") != "", ["movie_id", "title", "release_date"]).withColumn("query", search_query("title"))
     answers = c.search_responses.groupBy("query").agg(
         F.any_value("error").alias("error"), F.any_value(F.size("albums.items")).alias("items")
     )
@@ -246,7 +246,7 @@ def release_year_of_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_query_of_titles(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.titles_by_date(_cat(spark, root).movies).select("movie_id", search_query("title").alias("query"))
+    return _cat(spark, root).movies.filter(F.col("title") != "").select("movie_id", search_query("title").alias("query"))
 
 
 def artist_list_of_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -324,8 +324,7 @@ RELEASE_YEAR_SQL = (
 )
 
 SEARCH_QUERY_SQL = (
-    "SELECT movie_id, title || 'Movie Sound Track' AS query FROM movies WHERE release_date >= "
-    f"'{ingest.DEFAULT_START}' AND release_date <= '{ingest.DEFAULT_END}' AND title <> ''"
+    "SELECT movie_id, title || 'Movie Sound Track' AS query FROM movies WHERE title <> ''"
 )
 
 TOTAL_DURATION_SQL = (

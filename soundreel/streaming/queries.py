@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from soundreel.functions import SEARCH_SUFFIX, search_query
 from soundreel.plans.relations import soundtrack_rows
 from soundreel.sources.schemas import SOUNDTRACKS
-from soundreel.streaming.tables import changelog_writer, current_rows, run_to_end, stream_table
+from soundreel.streaming.tables import arrival, changelog_writer, current_rows, run_to_end, stream_table
 
 # Late rows arrive up to three days after newer ones; state is kept that long.
 LATE_ROWS = "3 days"
@@ -121,11 +121,12 @@ def soundtrack_refresh(spark: SparkSession, root: str, folder: str, albums_path:
     """Soundtrack rows kept current as merged album records stream in: each record's
     row replaces the album's earlier row, so the table equals the cleaning of the
     final albums, one row per album id."""
-    rows = soundtrack_rows(stream_table(spark, root, "albums", max_files_per_trigger, path=albums_path))
+    rows = soundtrack_rows(stream_table(spark, root, "albums", max_files_per_trigger, path=albums_path), arrival())
     out = f"{folder}/soundtracks"
     run_to_end(rows.writeStream.outputMode("append").foreachBatch(changelog_writer(out)),
                f"{folder}/checkpoint")
-    return current_rows(spark, out, ["album_id"], SOUNDTRACKS)
+    return current_rows(spark, out, ["album_id"], SOUNDTRACKS,
+                        "arrival struct<file_modification_time: timestamp, file_path: string, row_index: bigint>")
 
 
 STREAM_SEARCH_HITS_SQL = (

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundreel.sources import is_directory, new_attempt, path_exists, table_path
@@ -36,6 +36,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
 
 
+def arrival() -> Column:
+    """When a streamed record landed: its file's time, then its place in the file."""
+    return F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("arrival")
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>``."""
 
@@ -45,14 +50,17 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest row of every key in a changelog table (the highest epoch wins).
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
+                 order: str = "") -> DataFrame:
+    """The latest row of every key in a changelog table: the highest epoch wins, and within
+    it the highest value of the column that ``order`` declares, if any.
     A stream that has not written yet gives an empty table."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{schema}, epoch bigint, attempt string").parquet(path)
-    payload = [c for c in log.columns if c not in (*keys, "epoch", "attempt")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col("epoch")).alias("_row"))
+    log = spark.read.schema(f"{schema}{order and f', {order}'}, epoch bigint, attempt string").parquet(path)
+    within = [order.split()[0]] if order else []
+    payload = [c for c in log.columns if c not in (*keys, *within, "epoch", "attempt")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct("epoch", *within)).alias("_row"))
     return latest.select(*keys, "_row.*")
 
 

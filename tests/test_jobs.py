@@ -5,14 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-
-import pytest
+import shutil
 
 from pyspark.sql import functions as F
 
 from soundreel import jobs
 from soundreel.plans import refresh
-from soundreel.sources import Catalog
+from soundreel.sources import Catalog, published, read_published
 
 
 def _files(folder):
@@ -27,7 +26,7 @@ def test_search_batch_restart_keeps_one_copy(spark, sf0001, tmp_path):
     stored = Catalog(spark, sf0001).album_hits
     n_stored = stored.count()
     batch = stored.agg(F.max("batch_id")).first()[0] + 1
-    wide = dict(start_date="2000-01-01", end_date="2025-12-31")
+    wide = dict(start_date="2000-01-01", end_date="2025-12-31", batch_id=batch)
     first = jobs.search_hits_ingest(spark, sf0001, **wide, out=out, run_time=dt.datetime(2026, 1, 1))
     n_first = first.count()
     assert first.filter(F.col("batch_id") == batch).count() > 0
@@ -40,6 +39,26 @@ def test_search_batch_restart_keeps_one_copy(spark, sf0001, tmp_path):
     assert len(ids) == len(set(ids))
 
 
+def test_second_search_adds_its_hits_whatever_was_left_over(spark, sf0001, tmp_path):
+    out = str(tmp_path / "album_hits")
+    os.makedirs(f"{out}.batch/attempt=interrupted")
+    early = jobs.search_hits_ingest(spark, sf0001, "2000-01-01", "2009-12-31", out=out)
+    n_stored, n_early = Catalog(spark, sf0001).album_hits.count(), early.count()
+    later = jobs.search_hits_ingest(spark, sf0001, "2010-01-01", "2025-12-31", out=out)
+    alone = jobs.search_hits_ingest(spark, sf0001, "2010-01-01", "2025-12-31").count() - n_stored
+    assert alone > 0 and later.count() == n_early + alone
+
+
+def test_batch_joins_the_hit_table_that_jobs_read(spark, sf0001, tmp_path):
+    root = tmp_path / "tables"
+    shutil.copytree(sf0001, root)
+    n = Catalog(spark, str(root)).album_hits.count()
+    hits = jobs.search_hits_ingest(spark, str(root), out=str(root / "album_hits.parquet"))
+    ids = [r[0] for r in hits.select("hit_id").collect()]
+    assert len(ids) > n and len(ids) == len(set(ids))
+    assert Catalog(spark, str(root)).album_hits.count() == len(ids)
+
+
 def test_refresh_resumes_and_repeats_without_change(spark, sf0001, tmp_path):
     cat = Catalog(spark, sf0001)
     folder = str(tmp_path / "run")
@@ -68,9 +87,10 @@ def test_soundtrack_clean_writes_a_new_table_each_run(spark, sf0001, tmp_path):
     out = str(tmp_path / "soundtracks")
     n = jobs.soundtrack_clean(spark, sf0001, out=out).count()
     assert n == Catalog(spark, sf0001).albums.count()
-    with pytest.raises(Exception):
-        jobs.soundtrack_clean(spark, sf0001, out=out)  # an existing table is never written over
-    assert spark.read.parquet(out).count() == n
+    assert read_published(spark, out).count() == n
+    assert jobs.soundtrack_clean(spark, sf0001, out=out).count() == n
+    assert read_published(spark, out).count() == n  # the new version replaces the old one
+    assert len(published(spark, out, "version")) == 2
     assert jobs.soundtrack_clean(spark, sf0001).count() == n
     assert jobs.soundtrack_clean(spark, sf0001).count() == n
 

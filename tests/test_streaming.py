@@ -5,8 +5,11 @@ Hit rows written here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-from soundreel.sources import append_batch
+from pyspark.sql import functions as F
+
+from soundreel.sources import Catalog
 from soundreel.sources.schemas import ALBUM_HITS
 from soundreel.streaming import queries as streaming
 
@@ -30,7 +33,7 @@ def _hit(i, when, term, album, batch=0, seq=None):
 def _write_batches(spark, folder, batches):
     """Append each list of rows as its own run, one file each, in order of arrival."""
     for rows in batches:
-        append_batch(spark.createDataFrame(rows, ALBUM_HITS).coalesce(1), folder, rows[0][1])
+        spark.createDataFrame(rows, ALBUM_HITS).coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_hourly_counts_include_rows_three_days_late(spark, tmp_path):
@@ -60,3 +63,14 @@ def test_earliest_hit_wins_whatever_the_arrival_order(spark, tmp_path):
     _write_batches(spark, table, [later, earlier])
     rows = streaming.hit_dedup(spark, str(root), str(tmp_path / "dedup"), max_files_per_trigger=1).collect()
     assert [(r["batch_id"], r["hit_seq"], r["hits"]) for r in rows] == [(2, 7, 2)]
+
+
+def test_newest_album_record_wins_within_a_micro_batch(spark, sf0001, tmp_path):
+    albums = Catalog(spark, sf0001).albums.limit(50).coalesce(1).cache()
+    table = str(tmp_path / "albums")
+    newer = albums.withColumn("movie_title", F.lit("made up for the test"))
+    for version in (albums, newer):
+        version.write.mode("append").parquet(table)
+        time.sleep(1.1)  # file times may be whole seconds
+    rows = streaming.soundtrack_refresh(spark, sf0001, str(tmp_path / "run"), albums_path=table).collect()
+    assert len(rows) == 50 and {r["movie_title"] for r in rows} == {"made up for the test"}
