@@ -88,7 +88,7 @@ def fit_positive_unlabelled(texts: list[np.ndarray], labels: np.ndarray, prior:
     toxic, n = labels == 1, len(texts)
     share = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
     theta, mean, spread = np.zeros(len(chosen) + 1), 0.0, 0.0
-    theta[-1] = np.log(prior / (1 - prior))
+    theta[-1] = usual = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
         margin = np.bincount(owner, theta[column], n) + theta[-1]
         p = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
@@ -102,6 +102,7 @@ def fit_positive_unlabelled(texts: list[np.ndarray], labels: np.ndarray, prior:
         gradient = np.append(np.bincount(column, slope[owner], len(chosen)), slope.sum()) + decay * np.append(theta[:-1], 0)
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
         theta -= rate * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+        theta[-1] = min(theta[-1], usual)  # a text without telling words is no likelier toxic than others
     weights = np.zeros(DIMENSIONS)
     weights[chosen] = theta[:-1]
     return weights, float(theta[-1])
