@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from soundreel.llm.shared_files import new_file, open_input, open_output
 from soundreel.llm.tokens import default_file
-from soundreel.llm.words import gather, split_words
+from soundreel.llm.words import gather, split_words, text_parts
 from soundreel.sources.sinks import new_run_dir, write_new_table
 
 # The split pattern of the vocabulary; white space is named, as engines differ on what \s holds.
@@ -73,15 +73,6 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about CHUNK_BYTES of text each; a longer text is one part."""
-    sizes = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]], np.int64)
-    part = np.cumsum(sizes) // CHUNK_BYTES
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, end - start)
-
-
 def _distinct_pretokens(texts: pa.Array, pattern: regex.Pattern) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct pre-tokens, the code of every occurrence, and where each text's codes end."""
     words, codes, ends = split_words(texts)
@@ -102,8 +93,8 @@ def encode_texts(docs: DataFrame, rank_file: str, folder: str, text: str = "text
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = regex.compile(pattern)
-        for batch in (part for whole in batches for part in _pieces(whole)):
-            words, positions, ends = _distinct_pretokens(batch["text"], splitter)
+        for batch, texts in (part for whole in batches for part in text_parts(whole, whole["text"], CHUNK_BYTES)):
+            words, positions, ends = _distinct_pretokens(texts, splitter)
             owner = np.fromiter((zlib.crc32(w.encode()) % ranges for w in words), np.int64, len(words))
             # By frequency, so that most positions are small numbers.
             rank = np.empty(len(words), np.int64)

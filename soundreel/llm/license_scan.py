@@ -38,7 +38,7 @@ TEMPLATES = {
 
 def _words(text: Column) -> Column:
     """Lower-cased runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), "")
 
 
 def _with_bigrams(passages: DataFrame, text: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _with_bigrams(passages: DataFrame, text: str) -> DataFrame:
     # The words are a column of their own, so that they are split once for each passage.
     left, right = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words"))
     pairs = F.array_distinct(F.zip_with(left, right, lambda a, b: F.concat_ws(" ", a, b)))
-    return passages.withColumn("words", _words(F.col(text))).filter(F.size("words") > 1).withColumn("pairs", pairs).drop("words")
+    return passages.withColumn("words", _words(F.col(text))).withColumn("pairs", pairs).drop("words")
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, str] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
@@ -60,14 +60,14 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, s
         .select("license", F.size("pairs").alias("m"), F.explode("pairs").alias("pair"))
     )
     reach = (2 - min_dice) / min_dice
-    largest = known.agg(F.max("m")).first()[0] or 0
     lines = F.split(F.col(text), "\n")
     numbered = F.transform(lines, lambda s, i: F.struct((i + 1).alias("line"), s.alias("passage")))
     whole = F.when(F.size(lines) > 1, F.array(F.struct(F.lit(0).alias("line"), F.col(text).alias("passage")))).otherwise(F.array().cast("array<struct<line:int,passage:string>>"))
     rows = docs.filter(F.col(text).isNotNull()).select("doc_id", F.col(text), F.monotonically_increasing_id().alias("row"))
-    passages = rows.select("row", "doc_id", F.explode(F.concat(numbered, whole)).alias("p")).select("row", "doc_id", "p.line", "p.passage")
+    passages = rows.select("row", "doc_id", F.explode_outer(F.concat(numbered, whole)).alias("p")).select("row", "doc_id", "p.line", "p.passage")
+    # An outer explode: for a plain one Spark adds a filter that works out the pairs once more.
     pairs = _with_bigrams(passages, "passage").withColumn("n", F.size("pairs"))
-    terms = pairs.filter(F.col("n") <= largest * reach).select("row", "doc_id", "line", "passage", "n", F.explode("pairs").alias("pair"))
+    terms = pairs.select("row", "doc_id", "line", "passage", "n", F.explode_outer("pairs").alias("pair"))
     # The templates are a fixed table of a few hundred bigrams.
     shared = terms.join(F.broadcast(known), "pair").filter((F.col("n") <= F.col("m") * reach) & (F.col("n") >= F.col("m") / reach))
     scored = (

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from soundreel.llm.words import text_parts
+
 #: Features are hashed to this many numbers.
 DIMENSIONS = 1 << 20
 HELD_OUT = 2
@@ -59,8 +61,8 @@ def collect_features(sample: DataFrame, featurize: Featurizer) -> tuple[list[np.
     """The features and labels of a bounded sample, in a fixed order."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features, ends = featurize(batch["text"])
+        for batch, texts in (part for whole in batches for part in text_parts(whole, whole["text"])):
+            features, ends = featurize(texts)
             data = [part.astype("<i4").tobytes() for part in np.split(features, ends[:-1])] if len(ends) else []
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(data, pa.binary())], ["label", "features"])
 
@@ -71,15 +73,21 @@ def collect_features(sample: DataFrame, featurize: Featurizer) -> tuple[list[np.
 
 
 def score_texts(docs: DataFrame, featurize: Featurizer, weights: np.ndarray, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``docs`` with a last column ``score``: ``finish`` of the summed weights of each text's features."""
+    """``row, score``: each row of ``docs``, and ``finish`` of its text's summed feature weights."""
     shipped = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     text_at = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features, ends = featurize(batch.column(text_at))
+        for batch, texts in (part for whole in batches for part in text_parts(whole, whole["row"].field(text_at))):
+            features, ends = featurize(texts)
             sums = np.concatenate([[0.0], np.cumsum(shipped.value[features], dtype=np.float64)])
             scores = finish(np.diff(sums[np.concatenate([[0], ends])]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores)], ["row", "score"])
+
+    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
+
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+def same_score(docs: DataFrame, score: float) -> DataFrame:
+    """``row, score`` where nothing could be learned."""
+    return docs.select(F.struct(*docs.columns).alias("row"), F.lit(score).alias("score"))

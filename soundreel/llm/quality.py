@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, score_texts, training_labels
+from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, same_score, score_texts, training_labels
 from soundreel.llm.words import split_words
 
 ROWS_PER_CLASS = 3000
@@ -89,11 +89,11 @@ def fit_slope(margins: np.ndarray, labels: np.ndarray, offset: float) -> float:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
-    """``docs`` with ``score``, the probability of quality label 1."""
+    """``row, score``: each row of ``docs`` and the probability of quality label 1."""
     texts, known = collect_features(labelled_sample(docs, labels, "quality", rows_per_class), word_ngrams)
     unseen = np.arange(len(known)) % 4 == 0
     if min(np.bincount(known[~unseen], minlength=2)) == 0 or len(set(known[unseen])) < 2:
-        return docs.withColumn("score", F.lit(1.0))
+        return same_score(docs, 1.0)
     fitted = [t for t, u in zip(texts, unseen) if not u]
     weights = fit_hinge(fitted, known[~unseen], log_count_ratios(fitted, known[~unseen]))
     good = training_labels(labels, "quality").agg(F.avg("label")).first()[0]
@@ -104,13 +104,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose quality score reaches the threshold."""
-    named = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    return score_quality(named, labels).filter(F.col("score") >= threshold).select("row.*")
+    return score_quality(docs, labels).filter(F.col("score") >= threshold).select("row.*")
 
 
 def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality score and verdict for every document."""
     docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
     return score_quality(docs.select("doc_id", "text"), labels).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, score_texts, training_labels
+from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, same_score, score_texts, training_labels
 from soundreel.llm.words import gather, split_words
 
 #: Most confirmed toxic texts, and most unlabelled texts, that the model is fitted on.
@@ -109,24 +109,23 @@ def fit_positive_unlabelled(texts: list[np.ndarray], labels: np.ndarray, prior:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is toxic."""
+    """``row, score``: each row of ``docs`` and the probability that the text is toxic."""
     sample, prior = toxic_and_unlabelled(docs, labels, toxic_rows, unlabelled_rows)
     texts, known = collect_features(sample, words_and_stems) if prior else ([], np.empty(0, np.int64))
     if len(set(known.tolist())) < 2:
-        return docs.withColumn("score", F.lit(0.0))
+        return same_score(docs, 0.0)
     weights, bias = fit_positive_unlabelled(*without_copies(texts, known), min(prior, 0.95))
     return score_texts(docs, words_and_stems, weights, lambda sums: 1 / (1 + np.exp(-np.clip(sums + bias, -30, 30))))
 
 
 def drop_toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose toxicity score stays below the threshold."""
-    named = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    return score_toxicity(named, labels).filter(F.col("score") < threshold).select("row.*")
+    return score_toxicity(docs, labels).filter(F.col("score") < threshold).select("row.*")
 
 
 def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and verdict for every document."""
     docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
     return score_toxicity(docs.select("doc_id", "text"), labels).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -8,8 +8,11 @@ runs once for each distinct word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ALNUM = np.zeros(256, bool)
 _ALNUM[[c for c in range(128) if chr(c).isalnum()]] = True
@@ -54,6 +57,17 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), np.asarray(coded.indices), np.searchsorted(cuts, bounds[1:])
 
 
+def text_parts(batch: pa.RecordBatch, texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Consecutive rows of a batch with about ``most_bytes`` of text; a longer text is one part.
+
+    Working memory is many times the text's size, so tasks work on one part after the other.
+    """
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most_bytes, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start), texts.slice(start, end - start)
+
+
 def gather(values: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the runs of ``values`` that ``codes`` name; also the end of each run.
 
