@@ -4,6 +4,7 @@
 that write tables put them in a fresh folder under the session's
 ``spark.checkpoint.dir`` unless given an explicit output folder, and return the
 written result read back, so the returned DataFrame never recomputes the job.
+Jobs that take a ``genre_id`` answer for that genre alone, or for all without one.
 """
 
 from __future__ import annotations
@@ -57,69 +58,69 @@ def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return genres.genre_cooccurrence(c.movies, c.genres)
 
 
-def genre_stats(spark: SparkSession, root: str) -> DataFrame:
+def genre_stats(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.genre_stats(c.movies, c.genres)
+    return analytics.genre_stats(*relations.of_genre(c.movies, c.genres, genre_id))
 
 
-def genre_timeline(spark: SparkSession, root: str) -> DataFrame:
+def genre_timeline(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.genre_timeline(c.movies, c.genres)
+    return analytics.genre_timeline(*relations.of_genre(c.movies, c.genres, genre_id))
 
 
-def timeline_series(spark: SparkSession, root: str) -> DataFrame:
+def timeline_series(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.timeline_series(c.movies, c.genres)
+    return analytics.timeline_series(*relations.of_genre(c.movies, c.genres, genre_id))
 
 
-def top_movies(spark: SparkSession, root: str) -> DataFrame:
+def top_movies(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.top_movies(c.movies, c.genres, _soundtracks(c))
+    return analytics.top_movies(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def rating_correlation(spark: SparkSession, root: str) -> DataFrame:
+def rating_correlation(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.rating_correlation(c.movies, c.genres, _soundtracks(c))
+    return analytics.rating_correlation(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def rating_regression(spark: SparkSession, root: str) -> DataFrame:
+def rating_regression(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.rating_regression(c.movies, c.genres, _soundtracks(c))
+    return analytics.rating_regression(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def avg_track_count(spark: SparkSession, root: str) -> DataFrame:
+def avg_track_count(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.avg_track_count(c.movies, c.genres, _soundtracks(c))
+    return analytics.avg_track_count(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def soundtrack_duration_by_genre(spark: SparkSession, root: str) -> DataFrame:
+def soundtrack_duration_by_genre(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.soundtrack_duration_by_genre(c.movies, c.genres, _soundtracks(c))
+    return analytics.soundtrack_duration_by_genre(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def composer_genre_credits(spark: SparkSession, root: str) -> DataFrame:
+def composer_genre_credits(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.composer_genre_credits(c.movies, c.genres, _soundtracks(c))
+    return analytics.composer_genre_credits(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def top_composers(spark: SparkSession, root: str) -> DataFrame:
+def top_composers(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return analytics.top_composers(c.movies, c.genres, _soundtracks(c))
+    return analytics.top_composers(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def genre_report(spark: SparkSession, root: str) -> DataFrame:
+def genre_report(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return report.genre_report(c.movies, c.genres, _soundtracks(c))
+    return report.genre_report(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def genre_has_data(spark: SparkSession, root: str) -> DataFrame:
+def genre_has_data(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return report.genre_has_data(c.movies, c.genres, _soundtracks(c))
+    return report.genre_has_data(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
-def formatted_genre_tiles(spark: SparkSession, root: str) -> DataFrame:
+def formatted_genre_tiles(spark: SparkSession, root: str, genre_id: int | None = None) -> DataFrame:
     c = _cat(spark, root)
-    return report.formatted_genre_tiles(c.movies, c.genres, _soundtracks(c))
+    return report.formatted_genre_tiles(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
 def soundtrack_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -314,7 +315,8 @@ def search_hits_ingest(spark: SparkSession, root: str, start_date: str = ingest.
     ``out`` names the hit table that the batch joins: ``root``'s own one, whose readers
     then see the new hits too, or another that holds only new batches (by default a new
     one). Stored rows are never rewritten. The batch id is the next free one unless given;
-    a restart with the same id finds the batch published and adds nothing."""
+    a restart with the same id finds the batch published and adds nothing. Searches that
+    failed or never landed become a batch of the table ``ingest_rejects`` beside the hits."""
     ingest.validate_range(start_date, end_date)
     c = _cat(spark, root)
     target = out or f"{new_run_dir(spark, 'search_hits_ingest')}/album_hits"
@@ -322,9 +324,10 @@ def search_hits_ingest(spark: SparkSession, root: str, start_date: str = ingest.
         stored = int(ingest.next_batch_id(c.album_hits).first()["batch_id"])
         batch_id = max(stored, max(published(spark, target, "batch"), default=-1) + 1)
     when = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    new = ingest.search_hits(ingest.titles_by_date(c.movies, start_date, end_date), c.search_responses,
-                             batch_id, when)
-    append_batch(new, target, batch_id)
+    titles = ingest.titles_by_date(c.movies, start_date, end_date)
+    append_batch(ingest.search_hits(titles, c.search_responses, batch_id, when), target, batch_id)
+    beside = target.rstrip("/").rpartition("/")[0]
+    append_batch(ingest.search_rejects(titles, c.search_responses), f"{beside}/ingest_rejects", batch_id)
     if target.rstrip("/") == table_path(root, "album_hits"):
         return _cat(spark, root).album_hits
     return c.album_hits.unionByName(read_published(spark, target, ALBUM_HITS))

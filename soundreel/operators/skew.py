@@ -2,7 +2,8 @@
 
 A key holding a third of one side would send a third of that side to one task in a
 shuffle join. ``split_hot_join`` finds the keys holding at least ``share`` of the big
-side (there are at most ``1 / share`` of them, a proven bound), joins their rows on
+side, by default as much as an even shuffle partition or 1%, whichever is less (there are
+at most ``1 / share`` of them, a proven bound), joins their rows on
 the map side against a broadcast of the other side's rows for just those keys, and
 shuffles only the remaining keys. When the other side's rows for the hot keys are
 too many to broadcast, those rows are salted instead: each big-side row of a hot key
@@ -23,15 +24,16 @@ HOT_SHARE = 0.01
 SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> DataFrame:
     """``key`` values holding at least ``share`` of the rows of ``df`` (map-side
     combined count; at most ``1 / share`` rows)."""
+    share = share or min(HOT_SHARE, 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(share)).select(key)
 
 
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, share: float = HOT_SHARE,
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, share: float | None = None,
                    salt_from: Sequence[str] | None = None, salts: int = SALTS) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on ``key``, with hot keys of ``big``
     joined without a skewed shuffle. ``salt_from`` names ``big`` columns whose hash

@@ -263,19 +263,13 @@ def album_popularity_changes(albums: DataFrame, album_responses: DataFrame) -> D
     )
 
 
-def ingest_rejects(titles: DataFrame, search_responses: DataFrame, album_hits: DataFrame,
-                   album_responses: DataFrame, start: int | None = None, stop: int | None = None,
-                   suffix: str = SEARCH_SUFFIX) -> DataFrame:
-    """``stage, key, reason`` for every item the ingest skipped.
-
-    Search: each distinct in-range title whose query has no landed answer ('not
-    landed') or a failed one (the error text); an empty result is not a reject.
-    Enrich: each distinct album id of the slice without landed details ('no details').
-    """
+def search_rejects(titles: DataFrame, search_responses: DataFrame, suffix: str = SEARCH_SUFFIX) -> DataFrame:
+    """``stage, key, reason`` for each distinct title whose query has no landed answer
+    ('not landed') or a failed one (the error text); an empty result is not a reject."""
     answers = search_responses.groupBy("query").agg(F.any_value("error").alias("error"),
                                                     F.count(F.lit(1)).alias("_landed"))
     searched = titles.select("title").distinct().withColumn("query", search_query("title", suffix))
-    search = (
+    return (
         searched.join(answers, "query", "left")
         .select(
             F.lit("search").alias("stage"),
@@ -284,13 +278,23 @@ def ingest_rejects(titles: DataFrame, search_responses: DataFrame, album_hits: D
         )
         .filter(F.col("reason").isNotNull())
     )
+
+
+def ingest_rejects(titles: DataFrame, search_responses: DataFrame, album_hits: DataFrame,
+                   album_responses: DataFrame, start: int | None = None, stop: int | None = None,
+                   suffix: str = SEARCH_SUFFIX) -> DataFrame:
+    """``stage, key, reason`` for every item the ingest skipped.
+
+    Search: see :func:`search_rejects`. Enrich: each distinct album id of the slice
+    without landed details ('no details').
+    """
     enrich = (
         enrichment_slice(album_hits, start, stop)
         .join(album_responses.select(F.col("id").alias("album_id")), "album_id", "left_anti")
         .select(F.lit("enrich").alias("stage"), F.col("album_id").alias("key"),
                 F.lit("no details").alias("reason"))
     )
-    return search.unionByName(enrich)
+    return search_rejects(titles, search_responses, suffix).unionByName(enrich)
 
 
 TITLES_BY_DATE_SQL = (

@@ -202,27 +202,25 @@ def pair_rating_correlation(movies: DataFrame, genres: DataFrame, soundtracks: D
 
 
 def soundtrack_credits(soundtracks: DataFrame) -> DataFrame:
-    """``row_id, album_id, title_key, soundtrack_popularity, composer``: one row per
-    credit; ``row_id`` tells soundtrack rows apart within one run of the plan, since
-    one album id may be stored under several titles."""
-    return keyed_soundtracks(soundtracks).withColumn("row_id", F.monotonically_increasing_id()).select(
-        "row_id", "album_id", "title_key", "soundtrack_popularity",
-        F.explode(credit_pieces("artists")).alias("composer"),
-    )
+    """``composer``: one row per credit of every soundtrack row."""
+    return soundtracks.select(F.explode(credit_pieces("artists")).alias("composer"))
 
 
 def composer_profiles(soundtracks: DataFrame) -> DataFrame:
     """Per composer over all soundtrack rows: rows crediting them, credits, mean
     popularity of those rows and distinct lower-cased titles among them."""
-    per_row = soundtrack_credits(soundtracks).groupBy("composer", "row_id").agg(
-        F.count(F.lit(1)).alias("credits"),
-        F.any_value("soundtrack_popularity").alias("pop"),
-        F.any_value("title_key").alias("title_key"),
+    # Repeats within a row are counted in its list, so only the final aggregate shuffles.
+    times = F.transform(F.array_distinct("pieces"), lambda c: F.struct(
+        c.alias("composer"), F.size(F.filter("pieces", lambda p: p == c)).alias("credits")))
+    per_row = (
+        keyed_soundtracks(soundtracks)
+        .select("title_key", "soundtrack_popularity", credit_pieces("artists").alias("pieces"))
+        .select("title_key", "soundtrack_popularity", F.inline(times))
     )
     return per_row.groupBy("composer").agg(
         F.count(F.lit(1)).alias("n_albums"),
         F.sum("credits").cast("bigint").alias("credits"),
-        F.avg("pop").alias("mean_popularity"),
+        F.avg("soundtrack_popularity").alias("mean_popularity"),
         F.countDistinct("title_key").alias("n_titles"),
     )
 

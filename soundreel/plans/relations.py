@@ -39,6 +39,16 @@ def genre_entries(genres: DataFrame) -> DataFrame:
     )
 
 
+def of_genre(movies: DataFrame, genres: DataFrame, genre_id: int | None) -> tuple[DataFrame, DataFrame]:
+    """Movies and genre documents cut down to one genre; unchanged for ``None``.
+
+    Every per-genre figure over the result is that genre's row of the full figure."""
+    if genre_id is None:
+        return movies, genres
+    return (movies.filter(F.array_contains("genre_ids", F.lit(genre_id))),
+            genres.withColumn("genres", F.filter("genres", lambda g: g["id"] == genre_id)))
+
+
 def genre_ids(genres: DataFrame) -> DataFrame:
     """``genre_id``: the distinct ids of the genre documents."""
     return (

@@ -169,8 +169,15 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, stored_key: Column,
     ``incoming`` must hold one row per key. Stored rows whose key is absent are kept
     as they are, incoming rows with a new key are inserted, and an incoming row
     replaces the stored fields whole (an incoming null overwrites a stored value).
-    The result has ``stored``'s columns; write it to a new folder.
+    Columns that only ``stored`` has keep their values (of one copy, if a key is stored
+    more than once); columns that only ``incoming`` has are added, null in kept rows.
+    Write the result to a new folder.
     """
     keys = incoming.select(incoming_key.alias("_upsert_key"))
     kept = stored.join(keys, stored_key == F.col("_upsert_key"), "left_anti")
-    return kept.unionByName(incoming.select(*stored.columns))
+    others = [c for c in stored.columns if c not in incoming.columns]
+    if others:
+        rest = stored.groupBy(stored_key.alias("_upsert_key")).agg(F.any_value(F.struct(*others)).alias("_rest"))
+        incoming = (incoming.withColumn("_upsert_key", incoming_key).join(rest, "_upsert_key", "left")
+                    .select(*incoming.columns, *[F.col("_rest")[c].alias(c) for c in others]))
+    return kept.unionByName(incoming, allowMissingColumns=True)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from soundreel import jobs
 from soundreel.functions.text import blank
 from soundreel.operators import connected_components
 from soundreel.plans import matching, models, quality
+from soundreel.sources import published, read_published, upsert_by_key
 from soundreel.sources.schemas import ALBUMS, GENRES, MOVIES, SOUNDTRACKS
 
 
@@ -62,3 +64,32 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 300)] + [(1, k) for k in range(2, 60)] + [(70, 70), (None, 5)]
     got = {r["node"]: r["label"] for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == {**{i: 100 for i in range(100, 301)}, **{i: 1 for i in range(1, 60)}, 70: 70}
+
+
+@pytest.mark.parametrize("job", [jobs.genre_stats, jobs.top_movies, jobs.genre_report])
+def test_one_genre_equals_its_part_of_all_genres(spark, sf001, job):
+    whole = {repr(r) for r in job(spark, sf001).filter("genre_id = 18").collect()}
+    assert whole and {repr(r) for r in job(spark, sf001, genre_id=18).collect()} == whole
+
+
+def test_upsert_keeps_fields_that_new_records_lack(spark):
+    stored = spark.createDataFrame([(1, "old", "note"), (2, "kept", "other")], "id long, name string, note string")
+    new = spark.createDataFrame([(1, "new", 5), (3, None, 6)], "id long, name string, rank long")
+    got = upsert_by_key(stored, new, F.col("id"), F.col("id")).select("id", "name", "note", "rank").collect()
+    assert sorted(map(tuple, got)) == [(1, "new", "note", 5), (2, "kept", "other", None), (3, None, None, 6)]
+
+
+def test_composer_named_twice_on_an_album(spark):
+    rows = [("a", "T", 10, 1, 1, "Ann, Ben, Ann"), ("b", "t", 20, 1, 1, "Ann"), ("c", "u", None, 1, 1, None)]
+    tracks = spark.createDataFrame(rows, SOUNDTRACKS)
+    got = {r["composer"]: (r["n_albums"], r["credits"], r["mean_popularity"], r["n_titles"]) for r in matching.composer_profiles(tracks).collect() if r["composer"] in ("Ann", "Ben")}
+    assert got == {"Ann": (2, 3, 15.0, 1), "Ben": (1, 1, 10.0, 1)}
+
+
+def test_search_rejects_lie_beside_the_new_hits(spark, sf001, tmp_path):
+    for _ in range(2):  # a restart adds nothing
+        jobs.search_hits_ingest(spark, sf001, batch_id=900, out=f"{tmp_path}/album_hits").count()
+    rejects = read_published(spark, f"{tmp_path}/ingest_rejects")
+    want = jobs.ingest_rejects(spark, sf001).filter("stage = 'search'")
+    assert list(published(spark, f"{tmp_path}/ingest_rejects", "batch")) == [900]
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, want.collect())) and rejects.count()
