@@ -3,7 +3,7 @@
 Each line of a text, and a text of several lines as a whole, is compared with short
 licence notices and full licence texts. A text of n bigrams can reach a coefficient t
 with a template of m only if m * t / (2 - t) <= n <= m * (2 - t) / t, so these size
-bounds leave few candidates, and only templates that share a bigram are ever scored.
+bounds leave few candidates, and only those are ever scored.
 
 Defined results: null and empty texts match nothing; repeated rows each give their own
 rows; ties between templates go to the smaller name.
@@ -11,9 +11,10 @@ rows; ties between templates go to the smaller name.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
@@ -41,42 +42,42 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), "")
 
 
-def _with_bigrams(passages: DataFrame, text: str) -> DataFrame:
-    """Add ``pairs``: the distinct pairs of neighbouring words."""
-    # The words are a column of their own, so that they are split once for each passage.
-    left, right = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words"))
-    pairs = F.array_distinct(F.zip_with(left, right, lambda a, b: F.concat_ws(" ", a, b)))
-    return passages.withColumn("words", _words(F.col(text))).withColumn("pairs", pairs).drop("words")
+def _bigrams(words: str) -> Column:
+    """The distinct pairs of neighbouring words, as 64-bit hashes."""
+    left, right = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.zip_with(left, right, lambda a, b: F.xxhash64(a, b)))
+
+
+def _template_scores(spark: SparkSession, templates: Mapping[str, str], min_dice: float) -> Column:
+    """Each template that ``pairs`` reaches the coefficient with, as ``dice, place, license``."""
+    bodies = spark.createDataFrame(sorted(templates.items()), "license string, body string")
+    known = bodies.select("license", _words(F.col("body")).alias("words")).select("license", _bigrams("words").alias("pairs")).collect()
+    reach, n = (2 - min_dice) / min_dice, F.size("pairs")
+    scores = []
+    for place, (license, pairs) in enumerate(sorted(known)):
+        m = len(pairs)
+        both = F.size(F.array_intersect("pairs", F.lit(pairs).cast("array<long>")))
+        least, most = math.ceil(m / reach - 1e-9), math.floor(m * reach + 1e-9)
+        score = F.struct((2 * both / (n + m)).alias("dice"), F.lit(-place).alias("place"), F.lit(license).alias("license"))
+        scores.append(F.when(n.between(least, most), score))
+    return F.filter(F.array(*scores), lambda s: s["dice"] >= min_dice)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, str] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """``doc_id, line, license, dice, passage``: the best template of each matching passage.
 
-    ``line`` counts from 1; 0 stands for the whole text.
+    ``line`` counts from 1; 0 stands for the whole text. No rows are shuffled: the
+    templates, a short list, are part of the expression.
     """
-    spark = docs.sparkSession
-    known = (
-        _with_bigrams(spark.createDataFrame(sorted(templates.items()), "license string, body string"), "body")
-        .select("license", F.size("pairs").alias("m"), F.explode("pairs").alias("pair"))
-    )
-    reach = (2 - min_dice) / min_dice
-    lines = F.split(F.col(text), "\n")
-    numbered = F.transform(lines, lambda s, i: F.struct((i + 1).alias("line"), s.alias("passage")))
-    whole = F.when(F.size(lines) > 1, F.array(F.struct(F.lit(0).alias("line"), F.col(text).alias("passage")))).otherwise(F.array().cast("array<struct<line:int,passage:string>>"))
-    rows = docs.filter(F.col(text).isNotNull()).select("doc_id", F.col(text), F.monotonically_increasing_id().alias("row"))
-    passages = rows.select("row", "doc_id", F.explode_outer(F.concat(numbered, whole)).alias("p")).select("row", "doc_id", "p.line", "p.passage")
-    # An outer explode: for a plain one Spark adds a filter that works out the pairs once more.
-    pairs = _with_bigrams(passages, "passage").withColumn("n", F.size("pairs"))
-    terms = pairs.select("row", "doc_id", "line", "passage", "n", F.explode_outer("pairs").alias("pair"))
-    # The templates are a fixed table of a few hundred bigrams.
-    shared = terms.join(F.broadcast(known), "pair").filter((F.col("n") <= F.col("m") * reach) & (F.col("n") >= F.col("m") / reach))
-    scored = (
-        shared.groupBy("row", "doc_id", "line", "passage", "n", "license", "m").agg(F.count(F.lit(1)).alias("both"))
-        .withColumn("dice", 2 * F.col("both") / (F.col("n") + F.col("m")))
-        .filter(F.col("dice") >= min_dice)
-    )
-    best = Window.partitionBy("row", "line").orderBy(F.desc("dice"), "license")
-    return scored.withColumn("rank", F.row_number().over(best)).filter("rank = 1").select("doc_id", "line", "license", "dice", "passage")
+    lines = F.transform(F.split(F.col(text), "\n"), lambda s, i: F.struct((i + 1).alias("line"), s.alias("passage"), _words(s).alias("words")))
+    # The whole text's words are those of its lines, so every text is split into words once.
+    whole = F.struct(F.lit(0).alias("line"), F.col(text).alias("passage"), F.flatten("lines.words").alias("words"))
+    passages = F.when(F.size("lines") > 1, F.concat("lines", F.array(whole))).otherwise(F.col("lines"))
+    # Outer explodes: for plain ones Spark adds a filter that works out the array once more.
+    each = docs.select("doc_id", F.col(text), lines.alias("lines")).select("doc_id", F.explode_outer(passages).alias("p"))
+    pairs = each.select("doc_id", "p.line", "p.passage", "p.words").withColumn("pairs", _bigrams("words"))
+    best = pairs.select("doc_id", "line", "passage", F.explode_outer(F.array(F.array_max(_template_scores(docs.sparkSession, templates, min_dice)))).alias("best"))
+    return best.filter("best is not null").select("doc_id", "line", "best.license", "best.dice", "passage")
 
 
 def licenses_of_documents(spark, root: str) -> DataFrame:
