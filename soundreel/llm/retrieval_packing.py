@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundreel.llm.tokens import TextEncoder, default_file, read_definition
-from soundreel.llm.words import gather
 from soundreel.sources.sinks import new_run_dir, write_new_table
 
 WINDOW = 4096
@@ -88,15 +87,16 @@ class Bm25Index:
         pairs, times = np.unique(np.concatenate(documents).astype(np.int64) * self.size + owner, return_counts=True)
         terms, self._owners = pairs // self.size, pairs % self.size
         self._terms, starts = np.unique(terms, return_index=True)
-        self._lengths = np.diff(starts, append=len(terms))
+        self._bounds = np.append(starts, len(terms))
         norm = BM25_K1 * (1 - BM25_B + BM25_B * lengths[self._owners] / mean_length)
         self._weights = idf[terms] * times * (BM25_K1 + 1) / (times + norm)
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """BM25 of every document for the distinct terms of ``query``."""
         lists = np.searchsorted(self._terms, np.unique(query))
-        owners, _ = gather(self._owners, self._lengths, lists)
-        weights, _ = gather(self._weights, self._lengths, lists)
+        postings = [slice(*ends) for ends in zip(self._bounds[lists].tolist(), self._bounds[lists + 1].tolist())]
+        owners = np.concatenate([self._owners[p] for p in postings])
+        weights = np.concatenate([self._weights[p] for p in postings])
         return np.bincount(owners, weights, self.size)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self._letters = self._letter_table()
+        self._is_plain = re.compile(f" ?[{''.join(map(chr, self._letters))}]+").fullmatch if self._letters else lambda word: None
         self._ids: dict[str, bytes] = {}
 
     @classmethod
@@ -54,17 +57,16 @@ class TextEncoder:
         return table
 
     def _encode_words(self, words: list[str]) -> None:
-        plain, other, table, kept = self._model.tokenize, [], self._letters, self._ids
-        for word in words:
-            letters = word[1:] if word[:1] == " " else word
-            if letters.isalpha() and table and all(ord(c) in table for c in letters):
-                kept[word] = np.array([t.id for t in plain(letters.translate(table))], np.uint32).tobytes()
-            else:
-                other.append(word)
+        kept, tokenize = self._ids, self._model.tokenize
+        plain = list(filter(self._is_plain, words))
+        seen = "\n".join(plain).translate(self._letters | {32: ""}).split("\n")
+        for word, letters in zip(plain, seen):
+            kept[word] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+        other = [w for w in words if w not in kept]
         for i in range(0, len(other), 50_000):
             part = other[i : i + 50_000]
             for word, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                kept[word] = np.array(encoding.ids, np.uint32).tobytes()
+                kept[word] = array("I", encoding.ids).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, ``end_id`` after each text, and where each text ends."""
