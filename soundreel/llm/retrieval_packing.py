@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundreel.llm.tokens import TextEncoder, default_file, read_definition
+from soundreel.llm.words import text_parts
 from soundreel.sources.sinks import new_run_dir, write_new_table
 
 WINDOW = 4096
@@ -42,14 +43,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text: str = "tex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pack = TextEncoder.of(definition.value), zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            ids, ends = encoder.encode(batch["text"], end_id)
+        for part, texts in (p for batch in batches for p in text_parts(batch, batch["text"])):
+            ids, ends = encoder.encode(texts, end_id)
             hashed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
             hashed = ((hashed ^ (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(1)
             starts = np.concatenate([[0], ends[:-1]])
-            lowest = np.minimum.reduceat(hashed, starts).astype(np.int64) if len(ends) else np.empty(0, np.int64)
+            lowest = np.minimum.reduceat(hashed, starts).astype(np.int64)
             data = [pack.compress(ids[a:b].tobytes()) for a, b in zip(starts, ends)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ends - starts), pa.array(lowest), pa.array(data, pa.binary())], ["doc_id", "n_tokens", "likeness", "ids"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ends - starts), pa.array(lowest), pa.array(data, pa.binary())], ["doc_id", "n_tokens", "likeness", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
     return rows.mapInArrow(encode, "doc_id long, n_tokens long, likeness long, ids binary")
