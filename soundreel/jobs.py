@@ -345,9 +345,13 @@ def album_enrichment_upsert(spark: SparkSession, root: str, start: int | None =
 
 def soundtrack_refresh(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
                        end_date: str = ingest.DEFAULT_END, batch_id: int | None = None,
-                       run_folder: str | None = None) -> DataFrame:
-    """Run or resume the whole refresh; returns the genre report over the new albums."""
-    return refresh.soundtrack_refresh(spark, _cat(spark, root), start_date, end_date, batch_id, run_folder)
+                       run_folder: str | None = None, publish: bool = False) -> DataFrame:
+    """Run or resume the whole refresh; returns the genre report over the new albums.
+
+    ``publish`` makes its hits, albums and soundtracks the current tables under ``root``,
+    so that the next refresh builds on them."""
+    return refresh.soundtrack_refresh(spark, _cat(spark, root), start_date, end_date, batch_id, run_folder,
+                                      publish=publish)
 
 
 def stream_search_hits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -13,6 +13,10 @@ the step's table is committed, and names the folder that holds it. A rerun skips
 finished steps and resumes at the first unfinished one, and every step reads only
 what earlier steps committed. The run folder is named after the inputs and the
 batch id, so repeating a finished run with the same batch id changes nothing.
+
+With ``publish``, a finished run's batch, albums and soundtracks become the current tables
+of the catalogue, and the next run builds on them. The batch is published last: a run that
+stopped before it publishes again when it is repeated.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from soundreel.sources import (
     mark_done,
     new_attempt,
     path_exists,
+    publish_batch,
+    publish_version,
+    published,
     read_marker,
     work_root,
     write_table,
@@ -70,14 +77,16 @@ def read_hits(spark: SparkSession, stored: DataFrame, batch_folder: str) -> Data
 def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = ingest.DEFAULT_START,
                        end_date: str = ingest.DEFAULT_END, batch_id: int | None = None,
                        run_folder: str | None = None, run_time: _dt.datetime | None = None,
-                       stop_after: str | None = None) -> DataFrame:
+                       stop_after: str | None = None, publish: bool = False) -> DataFrame:
     """Run (or resume) the refresh and return the genre report over the new albums.
 
-    ``stop_after`` ends the run after the named step, as an interrupted run would."""
+    ``stop_after`` ends the run after the named step, as an interrupted run would.
+    ``publish`` makes the results current for all readers of ``cat``'s tables."""
     ingest.validate_range(start_date, end_date)
     stored_hits = cat.album_hits
+    batches = published(spark, cat.path("album_hits"), "batch")
     if batch_id is None:
-        batch_id = int(ingest.next_batch_id(stored_hits).first()["batch_id"])
+        batch_id = max(int(ingest.next_batch_id(stored_hits).first()["batch_id"]), max(batches, default=-1) + 1)
     run = RefreshRun(run_folder or default_run_folder(spark, cat.root, start_date, end_date, batch_id),
                      batch_id)
     titles = ingest.titles_by_date(cat.movies, start_date, end_date)
@@ -89,6 +98,8 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
     def read(step: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(done(step))
 
+    if publish and batch_id in batches and batches[batch_id] != done("album_hits"):
+        raise ValueError(f"batch {batch_id} was published by another run")
     for step in STEPS:
         if done(step) is None:
             # A step writes into a folder of its own; an interrupted attempt's folder is
@@ -112,6 +123,10 @@ def soundtrack_refresh(spark: SparkSession, cat: Catalog, start_date: str = inge
         if step == stop_after:
             break
     if done("genre_report") is not None:
+        if publish and batch_id not in batches:
+            for name in ("albums", "soundtracks"):
+                publish_version(spark, cat.path(name), done(name))
+            publish_batch(spark, cat.path("album_hits"), batch_id, done("album_hits"))
         return read("genre_report", report_schema())
     return spark.createDataFrame([], report_schema())
 

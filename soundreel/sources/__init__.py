@@ -10,6 +10,8 @@ from soundreel.sources.sinks import (
     new_attempt,
     new_run_dir,
     path_exists,
+    publish_batch,
+    publish_version,
     published,
     read_marker,
     read_published,
@@ -32,6 +34,8 @@ __all__ = [
     "new_attempt",
     "new_run_dir",
     "path_exists",
+    "publish_batch",
+    "publish_version",
     "published",
     "read_marker",
     "read_published",

@@ -102,14 +102,23 @@ def read_published(spark: SparkSession, path: str, schema: str | None = None) ->
 def write_version(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the next version of the table at ``path``, which readers then see
     instead of what was there, and return it."""
-    spark = df.sparkSession
-    number = max(published(spark, path, "version"), default=0) + 1
     folder = new_attempt(f"{path.rstrip('/')}.version")
     written = write_new_table(df, folder)
-    mark_done(spark, f"{path.rstrip('/')}.version/{number}.done", folder)
+    publish_version(df.sparkSession, path, folder)
     return written
 
 
+def publish_version(spark: SparkSession, path: str, folder: str) -> None:
+    """Make the finished table in ``folder`` the next version of the table at ``path``."""
+    number = max(published(spark, path, "version"), default=0) + 1
+    mark_done(spark, f"{path.rstrip('/')}.version/{number}.done", folder)
+
+
+def publish_batch(spark: SparkSession, path: str, batch_id: int, folder: str) -> None:
+    """Make the finished table in ``folder`` batch ``batch_id`` of the table at ``path``."""
+    mark_done(spark, f"{path.rstrip('/')}.batch/{batch_id}.done", folder)
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The content of a marker file written by :func:`mark_done`."""
     hpath, fs = _hadoop_path(spark, path)
@@ -158,7 +167,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
         return False
     folder = new_attempt(f"{path.rstrip('/')}.batch")
     write_table(df, folder)
-    mark_done(spark, f"{path.rstrip('/')}.batch/{batch_id}.done", folder)
+    publish_batch(spark, path, batch_id, folder)
     return True
 
 

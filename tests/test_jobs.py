@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from soundreel import jobs
@@ -83,6 +84,29 @@ def test_refresh_resumes_and_repeats_without_change(spark, sf0001, tmp_path):
     assert set(report) == {g for g in genres if g is not None}
 
 
+def test_published_refresh_is_what_the_next_one_builds_on(spark, sf0001, tmp_path):
+    root = str(tmp_path / "tables")
+    shutil.copytree(sf0001, root)
+    n_hits, n_albums = Catalog(spark, root).album_hits.count(), Catalog(spark, root).albums.count()
+    days = [("2000-01-01", "2012-12-31"), ("2013-01-01", "2025-12-31")]
+    for start, end in days:
+        jobs.soundtrack_refresh(spark, root, start, end, publish=True)
+    cat = Catalog(spark, root)
+    batches = published(spark, cat.path("album_hits"), "batch")
+    new = [spark.read.parquet(folder).count() for folder in batches.values()]
+    assert len(new) == 2 and min(new) > 0
+    assert cat.album_hits.count() == n_hits + sum(new)
+    albums = cat.albums.count()
+    assert albums >= n_albums
+    assert read_published(spark, cat.path("soundtracks")).count() == albums
+
+    jobs.soundtrack_refresh(spark, root, *days[1], batch_id=max(batches), publish=True)  # repeated: nothing changes
+    assert published(spark, cat.path("album_hits"), "batch") == batches
+    assert len(published(spark, cat.path("albums"), "version")) == 2
+    with pytest.raises(ValueError):
+        jobs.soundtrack_refresh(spark, root, *days[0], batch_id=max(batches), publish=True)
+
+
 def test_soundtrack_clean_writes_a_new_table_each_run(spark, sf0001, tmp_path):
     out = str(tmp_path / "soundtracks")
     n = jobs.soundtrack_clean(spark, sf0001, out=out).count()
