@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from soundreel import jobs
 from soundreel.functions.text import blank
 from soundreel.operators import connected_components
-from soundreel.plans import matching, models, quality
+from soundreel.plans import hits, matching, models, quality
 from soundreel.sources import published, read_published, upsert_by_key
 from soundreel.sources.schemas import ALBUMS, GENRES, MOVIES, SOUNDTRACKS
 
@@ -31,6 +31,17 @@ def test_each_mismatching_album_row_is_listed(spark):
     assert [tuple(r) for r in quality.album_track_count_mismatch(albums).collect()] == [("a1", 3, 2, 0)] * 2
 
 
+def test_late_hits_within_and_between_chunks(spark, monkeypatch):
+    monkeypatch.setattr(hits, "SEQUENCE_CHUNK", 3)
+    seconds = {1: [5, 4, 6, 5, 5, 7, 8, 9, 1], 2: [0], 3: [3, 2, 1, 0]}  # late: 4, 5 after 6, 1; none; all but the first
+    rows = [(b, i, s) for b, times in seconds.items() for i, s in enumerate(times)]
+    table = spark.createDataFrame(rows, "batch_id int, hit_seq long, s long").select(
+        "batch_id", "hit_seq", F.timestamp_seconds("s").alias("inserted_at"),
+        F.lit("t").alias("search_term"), F.struct(F.lit("a").alias("id")).alias("raw_data"))
+    got = {r["batch_id"]: r["late_hits"] for r in hits.batch_summary(table).collect()}
+    assert got == {1: 3, 2: 0, 3: 3}
+
+
 def test_correlation_of_nearly_equal_ratings(spark):
     n = 100_000
     genres = spark.createDataFrame([(1, [(7, "G")])], GENRES)
