@@ -1,23 +1,27 @@
 """Licence scan: Dice coefficient over word bigrams against licence templates.
 
-Each line of a text, and a text of several lines as a whole, is compared with short
-licence notices and full licence texts. A text of n bigrams can reach a coefficient t
-with a template of m only if m * t / (2 - t) <= n <= m * (2 - t) / t, so these size
-bounds leave few candidates, and only those are ever scored.
+Short licence notices and full licence texts are looked for anywhere in a text, whatever
+its line breaks and whatever stands around them. A text that reaches a coefficient t with
+a template of m bigrams somewhere holds at least m * t / (2 - t) of them. Few texts do,
+and only in those are windows of the word sequence scored, of at most (2 - t) / t times
+the template's length.
 
 Defined results: null and empty texts match nothing; repeated rows each give their own
-rows; ties between templates go to the smaller name.
+rows; of overlapping passages the one that shares most bigrams with its template stays,
+and ties between templates go to the smaller name.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
+#: Characters of words, and all others.
+WORD, OTHER = "[\\p{L}\\p{N}]", "[^\\p{L}\\p{N}]"
 
 # Notices and licence texts as their publishers word them.
 TEMPLATES = {
@@ -37,47 +41,110 @@ TEMPLATES = {
 }
 
 
-def _words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), "")
-
-
 def _bigrams(words: str) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
+    """The pairs of neighbouring words in their order, as 64-bit hashes."""
     left, right = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.zip_with(left, right, lambda a, b: F.xxhash64(a, b)))
+    return F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
+
+
+def _among(pairs: Iterable[int]) -> str:
+    """The bigrams as an SQL list, in which Spark looks values up by hash."""
+    return f"({', '.join(f'{p}L' for p in sorted(set(pairs)))})"
+
+
+def _apart(windows: Column) -> Column:
+    """Windows that do not overlap, taken in descending order."""
+    def take(kept: Column, w: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: (k["first"] <= w["last"]) & (w["first"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(w)))
 
+    return F.aggregate(F.sort_array(windows, asc=False), F.slice(windows, 1, 0), take)
 
-def _template_scores(spark: SparkSession, templates: Mapping[str, str], min_dice: float) -> Column:
-    """Each template that ``pairs`` reaches the coefficient with, as ``dice, place, license``."""
-    bodies = spark.createDataFrame(sorted(templates.items()), "license string, body string")
-    known = bodies.select("license", _words(F.col("body")).alias("words")).select("license", _bigrams("words").alias("pairs")).collect()
-    reach, n = (2 - min_dice) / min_dice, F.size("pairs")
-    scores = []
-    for place, (license, pairs) in enumerate(sorted(known)):
-        m = len(pairs)
-        both = F.size(F.array_intersect("pairs", F.lit(pairs).cast("array<long>")))
-        least, most = math.ceil(m / reach - 1e-9), math.floor(m * reach + 1e-9)
-        score = F.struct((2 * both / (n + m)).alias("dice"), F.lit(-place).alias("place"), F.lit(license).alias("license"))
-        scores.append(F.when(n.between(least, most), score))
-    return F.filter(F.array(*scores), lambda s: s["dice"] >= min_dice)
+
+def _likely_templates(known: list[list[int]], least: list[int]) -> Column:
+    """Places of the templates of which ``found`` holds enough bigrams for the coefficient."""
+    enough = [
+        F.when((F.size("found") >= n) & (F.size(F.array_intersect("found", F.expr(f"array{_among(pairs)}"))) >= n), F.lit(place))
+        for place, (pairs, n) in enumerate(zip(known, least))
+    ]
+    return F.filter(F.array(*enough), lambda place: place.isNotNull())
+
+
+def _template_windows(found: DataFrame, known: list[list[int]], least: list[int], min_dice: float) -> DataFrame:
+    """Adds ``windows``: for each likely template, where ``pairs`` reach the coefficient with it.
+
+    A best window starts and ends with a run of template bigrams, as it only gains by
+    dropping others from its ends or by taking in the rest of a run. So each run is tried
+    as a start, with the end that suits it best.
+    """
+    reach = (2 - min_dice) / min_dice
+    of = lambda values, t: F.get(F.array(*map(F.lit, values)), t["place"])
+    lengths, longest, sizes = [len(p) for p in known], [math.floor(len(p) * reach + 1e-9) for p in known], [len(set(p)) for p in known]
+    cases = " ".join(f"when {place} then filter(transform(pairs, (p, i) -> if(p in {_among(pairs)}, i, null)), i -> i is not null)" for place, pairs in enumerate(known))
+    hits = found.withColumn("hits", F.expr(f"transform(likely, t -> named_struct('place', t, 'at', case t {cases} end))"))
+
+    def runs(t: Column) -> Column:
+        at = t["at"]
+        ranked = F.transform(at, lambda x, i: F.struct(x.alias("at"), i.alias("rank"), F.get(at, i - 1).alias("before"), F.get(at, i + 1).alias("after")))
+        starts = F.filter(ranked, lambda h: h["before"].isNull() | (h["before"] < h["at"] - 1))
+        ends = F.filter(ranked, lambda h: h["after"].isNull() | (h["after"] > h["at"] + 1))
+        joined = F.zip_with(starts, ends, lambda a, b: F.struct(a["at"].alias("first"), b["at"].alias("last"), a["rank"].alias("low"), b["rank"].alias("high")))
+        return F.struct(t["place"].alias("place"), at.alias("at"), joined.alias("runs"))
+
+    def tried(t: Column) -> Column:
+        def best_end(a: Column, i: Column) -> Column:
+            # Between two runs lies another bigram, so a window has at most half as many runs as bigrams.
+            near = F.filter(F.slice(t["runs"], i + 1, (of(longest, t) / 2).cast("int") + 1), lambda b: b["last"] - a["first"] < of(longest, t))
+            ends = F.transform(near, lambda b: F.struct(
+                (F.least(b["high"] - a["low"] + 1, of(lengths, t)) / (b["last"] - a["first"] + 1 + of(lengths, t))).alias("likeness"),
+                (-b["last"]).alias("nearest"), b["high"].alias("high"),
+            ))
+            best = F.array_max(ends)
+            return F.struct(a["first"].alias("first"), (-best["nearest"]).alias("last"), a["low"].alias("low"), best["high"].alias("high"))
+
+        windows = F.filter(F.transform(t["runs"], best_end), lambda w: w["high"] - w["low"] + 1 >= of(least, t))
+        return F.struct(t["place"].alias("place"), t["at"].alias("at"), windows.alias("windows"))
+
+    def scored(t: Column) -> Column:
+        def score(w: Column) -> Column:
+            both = F.size(F.array_distinct(F.transform(F.slice(t["at"], w["low"] + 1, w["high"] - w["low"] + 1), lambda x: F.get("pairs", x))))
+            n = F.size(F.array_distinct(F.slice("pairs", w["first"] + 1, w["last"] - w["first"] + 1)))
+            return F.struct((2 * both / (n + of(sizes, t))).alias("dice"), (-w["first"]).alias("earlier"), both.alias("both"), (-t["place"]).alias("place"), w["first"].alias("first"), w["last"].alias("last"))
+
+        return F.filter(F.transform(t["windows"], score), lambda w: w["dice"] >= min_dice)
+
+    # One column after the other, so that each is worked out once.
+    tries = hits.withColumn("hits", F.transform("hits", runs)).withColumn("hits", F.transform("hits", tried))
+    return tries.withColumn("scored", F.transform("hits", scored)).withColumn("windows", F.flatten(F.transform("scored", _apart))).drop("hits", "scored")
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, str] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """``doc_id, line, license, dice, passage``: the best template of each matching passage.
+    """``doc_id, line, license, dice, passage``: each matching passage with its best template.
 
-    ``line`` counts from 1; 0 stands for the whole text. No rows are shuffled: the
-    templates, a short list, are part of the expression.
+    ``line`` counts from 1; 0 stands for a passage over several lines. No rows are
+    shuffled: the templates, a short list, are part of the expression.
     """
-    lines = F.transform(F.split(F.col(text), "\n"), lambda s, i: F.struct((i + 1).alias("line"), s.alias("passage"), _words(s).alias("words")))
-    # The whole text's words are those of its lines, so every text is split into words once.
-    whole = F.struct(F.lit(0).alias("line"), F.col(text).alias("passage"), F.flatten("lines.words").alias("words"))
-    passages = F.when(F.size("lines") > 1, F.concat("lines", F.array(whole))).otherwise(F.col("lines"))
-    # Outer explodes: for plain ones Spark adds a filter that works out the array once more.
-    each = docs.select("doc_id", F.col(text), lines.alias("lines")).select("doc_id", F.explode_outer(passages).alias("p"))
-    pairs = each.select("doc_id", "p.line", "p.passage", "p.words").withColumn("pairs", _bigrams("words"))
-    best = pairs.select("doc_id", "line", "passage", F.explode_outer(F.array(F.array_max(_template_scores(docs.sparkSession, templates, min_dice)))).alias("best"))
-    return best.filter("best is not null").select("doc_id", "line", "best.license", "best.dice", "passage")
+    bodies = docs.sparkSession.createDataFrame(sorted(templates.items()), "license string, body string")
+    rows = bodies.select("license", F.array_remove(F.split(F.lower("body"), f"{OTHER}+"), "").alias("words")).select("license", _bigrams("words").alias("pairs")).collect()
+    names, known = zip(*[(r["license"], r["pairs"]) for r in sorted(rows) if r["pairs"]])
+    least = [math.ceil(len(set(p)) * min_dice / (2 - min_dice) - 1e-9) for p in known]
+
+    words = docs.select("doc_id", F.col(text).alias("text"), F.array_remove(F.split(F.lower(text), f"{OTHER}+"), "").alias("words"))
+    every = _among(p for pairs in known for p in pairs)
+    found = words.select("doc_id", "text", _bigrams("words").alias("pairs")).select("doc_id", "text", F.expr(f"array_distinct(filter(pairs, p -> p in {every}))").alias("found"))
+    likely = found.select("doc_id", "text", _likely_templates(known, least).alias("likely"))
+    # An outer explode: a filter on the column itself would work it out once more.
+    likely = likely.select("doc_id", "text", F.explode_outer(F.array(F.when(F.size("likely") > 0, F.col("likely")))).alias("likely")).filter("likely is not null")
+
+    # Each word with what follows it, so that a passage is given as it stands in the text.
+    pieces = likely.withColumn("pieces", F.regexp_extract_all("text", F.lit(f"{WORD}+{OTHER}*"), F.lit(0)))
+    pairs = pieces.withColumn("words", F.transform("pieces", lambda p: F.lower(F.regexp_extract(p, f"^{WORD}+", 0)))).withColumn("pairs", _bigrams("words"))
+    windows = _template_windows(pairs, known, least, min_dice)
+    ranked = F.transform("windows", lambda w: F.struct(w["both"].alias("both"), w["dice"].alias("dice"), w["place"].alias("place"), w["first"].alias("first"), w["last"].alias("last")))
+    best = windows.withColumn("windows", ranked).select("doc_id", "text", "pieces", F.explode_outer(_apart(F.col("windows"))).alias("w")).filter("w is not null")
+    before = F.concat(F.regexp_extract("text", f"^{OTHER}*", 0), F.array_join(F.slice("pieces", 1, F.col("w.first")), ""))
+    passage = F.regexp_replace(F.array_join(F.slice("pieces", F.col("w.first") + 1, F.col("w.last") - F.col("w.first") + 2), ""), "\\s+$", "")
+    placed = best.select("doc_id", F.size(F.split(before, "\n")).alias("line"), F.get(F.array(*map(F.lit, names)), -F.col("w.place")).alias("license"), "w.dice", passage.alias("passage"))
+    return placed.withColumn("line", F.when(F.contains("passage", F.lit("\n")), 0).otherwise(F.col("line")))
 
 
 def licenses_of_documents(spark, root: str) -> DataFrame:

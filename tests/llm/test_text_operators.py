@@ -186,6 +186,19 @@ def test_license_scan(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_licenses_are_found_across_lines_and_inside_them(spark):
+    mit, prose = license_scan.TEMPLATES["MIT text"].split(), "Our river runs past an old stone house.\n" * 30
+    wrapped = "\n".join(" * " + " ".join(mit[i : i + 9]) for i in range(0, len(mit), 9))
+    notice = "Copyright 2019 X. Released under the MIT License. See LICENSE."
+    edited = " ".join(mit[:80] + ["made", "up", "words"] * 8 + mit[80:])
+    texts = [prose + wrapped + "\n" + prose, prose + notice, f"{notice}\n{notice}", f"{prose}{edited} {' '.join(mit)}"]
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = sorted((r["doc_id"], r["line"], r["license"]) for r in rows)
+    assert found == [(0, 0, "MIT text"), (1, 31, "MIT notice"), (2, 1, "MIT notice"), (2, 2, "MIT notice"), (3, 31, "MIT text"), (3, 31, "MIT text")]
+    assert {r["passage"] for r in rows if r["doc_id"] in (1, 2)} == {"Released under the MIT License."}
+    assert [r["passage"] for r in rows if r["doc_id"] == 0] == [wrapped.removeprefix(" * ")]
+
+
 def test_warc_revisits(spark, tmp_path):
     pages = [(i, f"http://example.org/{i}\nx", "same" if i % 3 else f"page {i} é") for i in range(30)] + [(40, None, None), (41, "u", ""), (29, "u", "same"), (None, "u", "same")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
