@@ -199,6 +199,16 @@ def test_licenses_are_found_across_lines_and_inside_them(spark):
     assert [r["passage"] for r in rows if r["doc_id"] == 0] == [wrapped.removeprefix(" * ")]
 
 
+def test_every_license_is_told_from_the_others(spark):
+    wanted = {f"{name} text" for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0")}
+    wanted |= {f"{name} header" for name in ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")}
+    assert wanted <= set(license_scan.TEMPLATES)
+    names = sorted(license_scan.TEMPLATES)
+    texts = [(i, f"Copyright Jo Doe\n\n{license_scan.TEMPLATES[name]}\nint main") for i, name in enumerate(names)]
+    rows = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((names[r["doc_id"]], r["license"]) for r in rows) == [(name, name) for name in names]
+
+
 def test_warc_revisits(spark, tmp_path):
     pages = [(i, f"http://example.org/{i}\nx", "same" if i % 3 else f"page {i} é") for i in range(30)] + [(40, None, None), (41, "u", ""), (29, "u", "same"), (None, "u", "same")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
