@@ -7,15 +7,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from soundreel.llm.words import text_parts
+from soundreel.llm.words import gather, split_words, text_parts
 
 #: Features are hashed to this many numbers.
 DIMENSIONS = 1 << 20
 HELD_OUT = 2
+#: Runs of letters with their marks, of digits, and of other characters but white space.
+_RUNS = regex.compile(r"\p{L}[\p{L}\p{M}]*|\p{N}+|[^\s\p{L}\p{N}]+")
 
 #: Takes texts; returns the distinct features of each, one text after the other, and their ends.
 Featurizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -30,6 +33,16 @@ def hash_text(text: str) -> int:
     return zlib.crc32(text.encode()) % DIMENSIONS
 
 
+def run_features(texts: pa.Array, of_run: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """``of_run`` of each lower-cased run of letters, digits or punctuation, in text order, and each text's end."""
+    words, codes, ends = split_words(texts)
+    parts = [[f for run in _RUNS.findall(w.lower()) for f in of_run(run)] for w in words]
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    flat = np.fromiter((f for part in parts for f in part), np.int64, int(lengths.sum()))
+    features, word_ends = gather(flat, lengths, codes)
+    return features, np.concatenate([[0], word_ends])[ends]
+
+
 def distinct_per_text(features: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's features once, sorted."""
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, same_score, score_texts, training_labels
-from soundreel.llm.words import split_words
+from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, run_features, same_score, score_texts, training_labels
 
 ROWS_PER_CLASS = 3000
 THRESHOLD = 0.7
@@ -30,8 +29,7 @@ LONGEST_REPEAT = 5
 
 def word_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words, word pairs, and runs of one word of up to LONGEST_REPEAT."""
-    words, codes, ends = split_words(texts)
-    hashed = np.fromiter((hash_text(w.strip().lower()) for w in words), np.int64, len(words))[codes]
+    hashed, ends = run_features(texts, lambda run: [hash_text(run)])
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     inside = text[1:] == text[:-1]
     pairs = ((hashed[:-1] * 31 + hashed[1:]) * 0x9E3779B1 >> 7) % DIMENSIONS

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, same_score, score_texts, training_labels
-from soundreel.llm.words import gather, split_words
+from soundreel.llm.linear_text import DIMENSIONS, collect_features, distinct_per_text, hash_text, held_out, labelled_sample, run_features, same_score, score_texts, training_labels
 
 #: Most confirmed toxic texts, and most unlabelled texts, that the model is fitted on.
 TOXIC_ROWS, UNLABELLED_ROWS = 4000, 12_000
@@ -33,21 +32,15 @@ COPY_FEATURES = 8
 
 
 def word_features(word: str) -> list[int]:
-    """The hashed word and its beginnings, which inflected forms share."""
-    word = word.strip().lower()
-    if not word.isalpha():
+    """The hashed word and its beginnings, which inflected forms share; nothing for digits and punctuation."""
+    if not word[0].isalpha():
         return []
     return [hash_text(word), *[hash_text(f"{word[:n]}-") for n in STEMS if len(word) >= n]]
 
 
 def words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed words and word beginnings of each text."""
-    words, codes, ends = split_words(texts)
-    parts = [word_features(w) for w in words]
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    flat = np.fromiter((f for part in parts for f in part), np.int64, int(lengths.sum()))
-    features, word_ends = gather(flat, lengths, codes)
-    return distinct_per_text(features, np.concatenate([[0], word_ends])[ends])
+    return distinct_per_text(*run_features(texts, word_features))
 
 
 def toxic_and_unlabelled(docs: DataFrame, labels: DataFrame, toxic_rows: int, unlabelled_rows: int) -> tuple[DataFrame, float]:

@@ -271,6 +271,16 @@ def test_classifiers_on_odd_rows(spark, docs, empty):
     assert quality.keep_good_documents(empty, labels).count() == toxicity.drop_toxic_documents(empty, labels).count() == 0
 
 
+def test_classifiers_read_words_after_any_character():
+    plain = toxicity.words_and_stems(pa.array(["you utter fool"]))[0].tolist()
+    odd = ["you\nutter\nfool", "you\tutter\tfool", "\"you (utter [fool", "you-utter-fool", "\u201cyou\u201d\u00a0utter\u2014fool!", "1you 2utter, 'fool'"]
+    features, ends = toxicity.words_and_stems(pa.array(odd))
+    assert all(part.tolist() == plain for part in np.split(features, ends[:-1]))
+    words = {quality.hash_text(w) for w in ("you", "utter", "fool")}
+    features, ends = quality.word_ngrams(pa.array(odd))
+    assert all(words <= set(part.tolist()) for part in np.split(features, ends[:-1]))
+
+
 def test_unlabelled_risk_finds_the_toxic_word():
     rng = np.random.default_rng(2)
     texts = [np.unique(np.append(rng.integers(100, 900, 20), [7] if toxic else [])).astype(int) for toxic in [1] * 60 + [1] * 20 + [0] * 180]
