@@ -14,6 +14,7 @@ too, and are the response only if no capture of the payload has an id.
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -102,19 +103,37 @@ def write_archives(resolved: DataFrame, folder: str, date: str) -> DataFrame:
 def read_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """The headers and the block of each record of a WARC file, one record in memory."""
     with open_input(path) as source:
-        unpack, data, rest = zlib.decompressobj(31), bytearray(), b""
+        unpack, data, rest, whole = zlib.decompressobj(31), bytearray(), b"", True
         while rest or (rest := source.read(_READ_BYTES)):
             data += unpack.decompress(rest)
-            rest = unpack.unused_data if unpack.eof else b""
-            if unpack.eof:
+            rest, whole = unpack.unused_data if unpack.eof else b"", unpack.eof
+            if whole:
                 head, _, block = bytes(data).partition(b"\r\n\r\n")
                 headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
                 yield headers, block[: int(headers["Content-Length"])]
                 unpack, data = zlib.decompressobj(31), bytearray()
+        if not whole:
+            raise ValueError(f"damaged archive: {path} ends within a record")
+
+
+def payload_size_and_digest(headers: dict[str, str], block: bytes) -> tuple[int, str]:
+    """Size and SHA-1 of a record's payload: measured on a response, as stated by a revisit, which holds none."""
+    head, _, payload = block.partition(b"\r\n\r\n")
+    http = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    stated = int(http["Content-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+    if headers["WARC-Type"] != "response":
+        return stated
+    measured = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if measured != stated:
+        raise ValueError(f"damaged payload in {headers['WARC-Record-ID']}: {measured} instead of {stated}")
+    return measured
 
 
 def read_captures(archives: DataFrame) -> DataFrame:
-    """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of every record."""
+    """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of every record.
+
+    Fails if a stored payload is not the one that its headers state.
+    """
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
 
     def page(record_id: str | None) -> int | None:
@@ -126,8 +145,7 @@ def read_captures(archives: DataFrame) -> DataFrame:
             for path in batch["path"].to_pylist():
                 rows = []
                 for headers, block in read_records(path):
-                    http = dict(line.split(": ", 1) for line in block.partition(b"\r\n\r\n")[0].decode().split("\r\n")[1:])
-                    rows.append((page(headers["WARC-Record-ID"]), int(http["Content-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"], page(headers.get("WARC-Refers-To"))))
+                    rows.append((page(headers["WARC-Record-ID"]), *payload_size_and_digest(headers, block), headers["WARC-Type"], page(headers.get("WARC-Refers-To"))))
                     if len(rows) == 10_000:
                         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
                         rows = []

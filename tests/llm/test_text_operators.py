@@ -224,6 +224,18 @@ def test_warc_revisits(spark, tmp_path):
     assert warc_revisits.read_captures(nothing).count() == 0
 
 
+def test_damaged_archives_are_not_read_as_whole(spark, tmp_path):
+    """The payloads are made up, and changed or cut on purpose."""
+    row = {"page_id": 1, "url": "u", "payload": b"a page", "digest": hashlib.sha1(b"a page").hexdigest(), "revisit": False, "refers_to": None, "copy": 1}
+    whole = warc_revisits._record(row, "2025-01-01T00:00:00Z")
+    changed = warc_revisits._record({**row, "payload": b"a pagf"}, "2025-01-01T00:00:00Z")
+    short = zlib.compress(zlib.decompress(whole, 31).replace(b"a page\r\n\r\n", b"a p"), wbits=31)
+    for name, data in {"changed": changed, "short": short, "cut": whole + whole[:-12]}.items():
+        (tmp_path / name).write_bytes(data)
+        with pytest.raises(Exception, match="damaged"):
+            warc_revisits.read_captures(spark.createDataFrame([(str(tmp_path / name),)], "path string")).collect()
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark, tmp_path):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16)) * rng.uniform(0.2, 3, (1500, 1))
