@@ -25,8 +25,10 @@ TOXIC_ROWS, UNLABELLED_ROWS = 4000, 12_000
 THRESHOLD = 0.3
 #: Lengths of the word beginnings that count as features beside the words themselves.
 STEMS = (4, 5, 6)
-#: A word must occur in this many, and this share, of the confirmed toxic texts to count.
-MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE = 4, 0.01
+#: A word must occur in this many confirmed toxic texts to count, however many there are.
+MIN_TOXIC_TEXTS = 4
+#: Beyond this many confirmed toxic texts, weights decay less in proportion.
+DECAY_TEXTS = 400
 #: Texts that agree in their first features by hash are taken for copies.
 COPY_FEATURES = 8
 
@@ -67,13 +69,14 @@ def telling_features(texts: list[np.ndarray], labels: np.ndarray, prior: float)
     """Features of which at least half of the occurrences should be in toxic texts."""
     toxic, other = (np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y == c]), minlength=DIMENSIONS) for c in (1, 0))
     toxic_share, share = toxic / np.sum(labels == 1), (other + 1) / np.sum(labels == 0)
-    least = max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * np.sum(labels == 1))
-    return np.flatnonzero((toxic >= least) & (prior * toxic_share >= 0.5 * share))
+    return np.flatnonzero((toxic >= MIN_TOXIC_TEXTS) & (prior * toxic_share >= 0.5 * share))
 
 
 def fit_positive_unlabelled(texts: list[np.ndarray], labels: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model under the non-negative risk estimate."""
     chosen = telling_features(texts, labels, prior)
+    # Each toxic text weighs less the more there are; decay must not outweigh the few that hold a rare word.
+    decay *= min(1.0, DECAY_TEXTS / np.sum(labels == 1))
     place = np.full(DIMENSIONS, -1)
     place[chosen] = np.arange(len(chosen))
     columns = [place[t][place[t] >= 0] for t in texts]

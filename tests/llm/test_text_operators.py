@@ -300,6 +300,14 @@ def test_unlabelled_risk_finds_the_toxic_word():
     assert weights[7] + bias > 0 > bias
 
 
+def test_rare_toxic_words_count_among_many_labels():
+    rng = np.random.default_rng(4)
+    telling = [[7]] * 1990 + [[8]] * 10 + [[7]] * 597 + [[8]] * 3 + [[]] * 5400
+    texts = [np.unique(np.append(rng.integers(100, 900, 20), word)).astype(int) for word in telling]
+    weights, bias = toxicity.fit_positive_unlabelled(texts, np.array([1] * 2000 + [0] * 6000), prior=0.1)
+    assert weights[8] + bias > np.log(toxicity.THRESHOLD / (1 - toxicity.THRESHOLD)) > bias
+
+
 def test_held_out_rows_follow_the_checksum(spark):
     rows = spark.range(50).select("id", held_out(F.col("id")).alias("h")).collect()
     assert all(r["h"] == (zlib.crc32(str(r["id"]).encode()) % 4 == 2) for r in rows)
