@@ -4,17 +4,26 @@ Graphs here come from incidence relations (an album lists artists, a hit links a
 search term to an album). Both algorithms work on the incidence edges directly and
 never emit the pairs of nodes that share a group, so a group with a third of all
 rows costs a third of the edges, not the square of it. Each iteration's result is
-checkpointed to the session's checkpoint folder to keep the lineage short and to
-survive the loss of an executor.
+stored in the session's checkpoint folder to keep the lineage short and to survive the
+loss of an executor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from soundreel.sources.sinks import new_run_dir, write_new_table
+
+#: A graph of this many edges (tens of megabytes) is finished in one task.
+FINISH_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 200, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Connected components of an undirected graph.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type. Returns ``node,
@@ -26,28 +35,40 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     lowest-ranked node among itself and its neighbours, and keeps only the edges
     between different merged nodes. Ranks are random, so a round removes a fixed share
     of the nodes whatever the graph's shape or diameter, and later rounds work on ever
-    smaller graphs. The merge steps are then followed back from the last to the first.
+    smaller graphs. Once no more than ``finish_edges`` edges are left, one task merges
+    them all, which saves the last ten or more rounds. The merge steps are then followed
+    back from the last to the first.
+
+    Each round is written as a table and read back. A checkpoint would keep Spark's size
+    estimate of the plan that it cuts, and as every round joins twice, estimates would
+    grow to numbers of thousands of digits; a table has its true size, so that Spark can
+    also broadcast the small later rounds.
     """
+    folder = new_run_dir(edges.sparkSession, "connected_components")
     e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
     nodes = e.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    left = _both_ways(e).checkpoint(eager=True)
+    left = write_new_table(_both_ways(e), f"{folder}/edges-0")
     merges: list[DataFrame] = []
-    while not left.isEmpty():
+    while count := left.count():
         if len(merges) == max_iterations:
             raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+        if count <= 2 * finish_edges:
+            merges.append(write_new_table(_merge_in_one_task(left), f"{folder}/merges-{len(merges)}"))
+            break
         salt = F.lit(len(merges))
         rank = lambda c: F.struct(F.xxhash64(salt, c).alias("rank"), F.col(c).alias("of"))
         merged = (
             left.groupBy("src").agg(F.min(rank("dst")).alias("low"))
             .select(F.col("src").alias("node"), F.least("low", rank("src"))["of"].alias("into"))
         )
-        merges.append(merged.checkpoint(eager=True))
-        to = merges[-1]
+        to = write_new_table(merged, f"{folder}/merges-{len(merges)}")
+        merges.append(to)
         left = _both_ways(
             left.join(to.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
             .join(to.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
             .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        ).checkpoint(eager=True)
+        )
+        left = write_new_table(left, f"{folder}/edges-{len(merges)}")
     if not merges:
         return nodes.select("node", F.col("node").alias("label"))
     # A node missing from a later merge had no edge left: it stands for its component.
@@ -55,12 +76,36 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     while merges:
         later = final.select(F.col("node").alias("into"), F.col("into").alias("end"))
         final = merges.pop().join(later, "into", "left").select("node", F.coalesce("end", "into").alias("into"))
-    final = final.checkpoint(eager=True)
+        final = write_new_table(final, f"{folder}/ends-{len(merges)}")
     lowest = final.groupBy("into").agg(F.min("node").alias("label"))
     members = final.join(lowest, "into").select("node", "label")
     return nodes.join(members, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
+def _merge_in_one_task(edges: DataFrame) -> DataFrame:
+    """``node, into``: one node of its component for each node of a small graph."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        into: dict = {}
+
+        def top(node):
+            while (up := into.setdefault(node, node)) != node:
+                into[node] = node = into[up]
+            return node
+
+        kind = None
+        for batch in batches:
+            kind = batch.schema.field("src").type
+            for a, b in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+                into[top(a)] = top(b)
+        if into:
+            nodes = list(into)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array(map(top, nodes), kind)], ["node", "into"])
+
+    kind = edges.schema["src"].dataType
+    return edges.coalesce(1).mapInArrow(merge, StructType([StructField("node", kind), StructField("into", kind)]))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge between different nodes once in either direction."""
     e = edges.filter(F.col("src") != F.col("dst"))

@@ -8,7 +8,9 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from soundreel.operators import graph
 from soundreel.operators import co_membership_pagerank, connected_components
 from soundreel.plans import graphs
 from soundreel.sources import Catalog
@@ -116,3 +118,29 @@ def test_title_clusters_match_union_find(spark):
     got = {r["search_term"]: (r["cluster"], r["cluster_terms"], r["cluster_albums"])
            for r in graphs.title_album_clusters(Catalog(spark, root).album_hits).collect()}
     assert got == expected
+
+
+def test_components_of_long_paths_take_many_rounds_of_known_size(spark, monkeypatch):
+    """A path cut in two places, in an order that hides its ends; no round may trust a growing estimate."""
+    n, cuts = 60_000, {20_000, 20_001}
+    place = (F.col("id") * 7919) % n
+    edges = spark.range(n - 1).filter(~F.col("id").isin(cuts)).select(
+        place.alias("src"), ((F.col("id") + 1) * 7919 % n).alias("dst"))
+    sizes = []
+    write = graph.write_new_table
+
+    def measured(df, path):
+        table = write(df, path)
+        sizes.append(int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return table
+
+    monkeypatch.setattr(graph, "write_new_table", measured)
+    want = {p * 7919 % n: None for p in range(n)}
+    for part in (range(0, 20_001), range(20_002, n)):
+        low = min(p * 7919 % n for p in part)
+        want.update({p * 7919 % n: low for p in part})
+    for finish in (0, 1_000):
+        sizes.clear()
+        got = {r["node"]: r["label"] for r in connected_components(edges, finish_edges=finish).collect()}
+        assert got == {k: v for k, v in want.items() if v is not None}
+        assert len(sizes) > (30 if finish == 0 else 10) and max(sizes) < 10_000_000
