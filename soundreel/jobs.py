@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from soundreel.plans import (
     analytics,
+    backfill,
+    coverage,
+    dashboard,
     genres,
     graphs,
     hits,
@@ -123,6 +126,18 @@ def formatted_genre_tiles(spark: SparkSession, root: str, genre_id: int | None =
     return report.formatted_genre_tiles(*relations.of_genre(c.movies, c.genres, genre_id), _soundtracks(c))
 
 
+def genre_dashboard(spark: SparkSession, root: str, genre: str | int = genres.DEFAULT_GENRE_NAME) -> DataFrame:
+    """``section, position, field, number, text`` of one genre, given by name (as
+    ``genre_lookup`` finds it) or by id; no rows for an unknown one."""
+    c = _cat(spark, root)
+    if isinstance(genre, str):
+        found = genres.genre_lookup(c.genres, genre).first()
+        genre = found["genre_id"] if found else None
+    if genre is None:
+        return spark.createDataFrame([], "section string, position int, field string, number double, text string")
+    return dashboard.genre_dashboard(c.movies, c.genres, _soundtracks(c), genre).drop("genre_id")
+
+
 def soundtrack_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the next version of the soundtracks table ``out`` (by default a new one under
     the checkpoint folder) and return it; ``read_published(spark, out)`` sees it from then on."""
@@ -234,6 +249,16 @@ def movie_soundtrack_matches(spark: SparkSession, root: str) -> DataFrame:
     return matching.movie_soundtrack_matches(c.movies, _soundtracks(c))
 
 
+def soundtrack_movie_choice(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return coverage.soundtrack_movie_choice(c.movies, c.albums)
+
+
+def movie_soundtrack_status(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return coverage.movie_soundtrack_status(c.movies, c.search_responses, c.album_hits, c.album_responses, c.albums)
+
+
 def orphan_soundtracks(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
     return matching.orphan_soundtracks(c.movies, _soundtracks(c))
@@ -293,17 +318,11 @@ def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, root: str, start_date: str = ingest.DEFAULT_START,
                    end_date: str = ingest.DEFAULT_END, start: int | None = None,
                    stop: int | None = None) -> DataFrame:
-    """Write the rejects of both ingest steps as a table and return it.
-
-    The enrichment step walks the hits as the search step leaves them, so its slice
-    includes the batch this run's search would append."""
+    """Write the rejects of both ingest steps as a table and return it: titles whose search
+    failed or never landed, and albums of the stored hits without details."""
     c = _cat(spark, root)
     titles = ingest.titles_by_date(c.movies, start_date, end_date)
-    batch = int(ingest.next_batch_id(c.album_hits).first()["batch_id"])
-    when = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    new = ingest.search_hits(titles, c.search_responses, batch, when)
-    hits = c.album_hits.unionByName(new.select(*c.album_hits.columns))
-    rejects = ingest.ingest_rejects(titles, c.search_responses, hits, c.album_responses, start, stop)
+    rejects = ingest.ingest_rejects(titles, c.search_responses, c.album_hits, c.album_responses, start, stop)
     return _write_and_read(rejects, f"{new_run_dir(spark, 'ingest_rejects')}/rejects")
 
 
@@ -354,6 +373,16 @@ def soundtrack_refresh(spark: SparkSession, root: str, start_date: str = ingest.
                                       publish=publish)
 
 
+def ingest_backfill(spark: SparkSession, root: str, first_month: str = backfill.FIRST_MONTH,
+                    last_month: str = backfill.LAST_MONTH, batch_id: int | None = None,
+                    run_folder: str | None = None, publish: bool = False) -> DataFrame:
+    """Search, enrich and clean month by month; returns one summary row for each month.
+
+    The new hits, albums and soundtracks are current tables under ``root`` with ``publish``,
+    or else under ``<run_folder>/tables``, which any job takes as its root."""
+    return backfill.ingest_backfill(spark, _cat(spark, root), first_month, last_month, batch_id, run_folder, publish)
+
+
 def stream_search_hits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     return streaming.search_hits(spark, root, folder or new_run_dir(spark, "stream_search_hits"))
 

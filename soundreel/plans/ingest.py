@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundreel.functions import (
@@ -115,6 +115,22 @@ def album_ids(album_hits: DataFrame) -> DataFrame:
     ).select("position", "batch_id", "hit_seq", "album_id")
 
 
+def album_id_slice(album_hits: DataFrame, start: int | None = None, stop: int | None = None) -> DataFrame:
+    """The rows of :func:`album_ids` at positions ``[start, stop)``.
+
+    Row counts per batch tell which batches the slice lies in; only their hits are read
+    and put in order. The counts are one row per run, so one task can add them up."""
+    start, stop = max(start or 0, 0), (1 << 62) if stop is None else stop
+    before = F.sum("rows").over(Window.orderBy(F.col("batch_id").asc_nulls_first()))
+    ends = album_hits.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("end", before)
+    inside = ends.filter((F.col("end") > start) & (F.col("end") - F.col("rows") < stop))
+    part = inside.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"),
+                      F.min(F.col("end") - F.col("rows")).alias("skipped")).first()
+    batches = F.col("batch_id").between(part["first"], part["last"])
+    ids = album_ids(album_hits.filter(batches)).withColumn("position", F.col("position") + F.lit(part["skipped"] or 0))
+    return ids.filter((F.col("position") >= start) & (F.col("position") < stop))
+
+
 def count_album_ids(album_hits: DataFrame) -> DataFrame:
     """One row: number of hit album ids (duplicates included) and of distinct ones."""
     return album_hits.agg(
@@ -129,12 +145,7 @@ def enrichment_slice(album_hits: DataFrame, start: int | None = None,
     without bounds every id (no positions are computed)."""
     if start is None and stop is None:
         return album_hits.select(F.col("raw_data.id").alias("album_id")).distinct()
-    ids = album_ids(album_hits)
-    if start is not None:
-        ids = ids.filter(F.col("position") >= start)
-    if stop is not None:
-        ids = ids.filter(F.col("position") < stop)
-    return ids.select("album_id").distinct()
+    return album_id_slice(album_hits, start, stop).select("album_id").distinct()
 
 
 def first_hits(album_hits: DataFrame) -> DataFrame:
@@ -324,8 +335,6 @@ INGEST_REJECTS_SQL = (
     "SELECT DISTINCT 'search' AS stage, t_.title AS key, CASE WHEN a_.query IS NULL THEN 'not landed' "
     f"ELSE a_.error END AS reason FROM t_ LEFT JOIN a_ ON a_.query = t_.title || '{SEARCH_SUFFIX}' "
     "WHERE a_.query IS NULL OR a_.error IS NOT NULL "
-    "UNION ALL SELECT DISTINCT 'enrich', h.id, 'no details' FROM (SELECT raw_data.id AS id FROM album_hits "
-    "UNION ALL SELECT r.albums.items[1].id FROM t_ JOIN (SELECT DISTINCT query, albums FROM search_responses "
-    f"WHERE error IS NULL AND len(albums.items) > 0) r ON r.query = t_.title || '{SEARCH_SUFFIX}') h "
-    "WHERE NOT EXISTS (SELECT 1 FROM album_responses x WHERE x.id = h.id)"
+    "UNION ALL SELECT DISTINCT 'enrich', h.raw_data.id, 'no details' FROM album_hits h "
+    "WHERE NOT EXISTS (SELECT 1 FROM album_responses x WHERE x.id = h.raw_data.id)"
 )

@@ -40,7 +40,7 @@ def _mean(total: str, n: str):
     return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
 
 
-def _report_figures(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
+def genre_figures(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Per genre, the means, the movie count and the mean track count over pairs, from
     one pass: the per-title aggregate is left-joined to the soundtrack side's per-title
     figures (untitled and unmatched movies keep their row) and summed per genre."""
@@ -66,7 +66,7 @@ def genre_report(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -
     """Per genre: display name (first non-null name in document order), mean rating,
     movie count, mean track count over pairs, and correlation and regression of
     soundtrack popularity on rating over the top movies."""
-    figures = _report_figures(movies, genres, soundtracks)
+    figures = genre_figures(movies, genres, soundtracks)
     fit = a.top_movie_fit(a.top_movies(movies, genres, soundtracks), genres)
     return (
         all_genres(genres)
@@ -111,7 +111,7 @@ def genre_has_data(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame)
 def formatted_genre_tiles(movies: DataFrame, genres: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Headline figures as display text: rating and popularity to two decimals, votes
     to none, tracks to two decimals with ' tracks', r to three; half up, no separators."""
-    figures = _report_figures(movies, genres, soundtracks)
+    figures = genre_figures(movies, genres, soundtracks)
     fit = a.top_movie_fit(a.top_movies(movies, genres, soundtracks), genres)
     return (
         all_genres(genres)

@@ -4,8 +4,8 @@ from soundreel.sources.schemas import TABLE_SCHEMAS
 from soundreel.sources.sinks import (
     append_batch,
     append_rows,
+    current_folders,
     is_committed,
-    is_directory,
     mark_done,
     new_attempt,
     new_run_dir,
@@ -15,6 +15,7 @@ from soundreel.sources.sinks import (
     published,
     read_marker,
     read_published,
+    table_state,
     upsert_by_key,
     work_root,
     write_new_table,
@@ -28,8 +29,8 @@ __all__ = [
     "Catalog",
     "append_batch",
     "append_rows",
+    "current_folders",
     "is_committed",
-    "is_directory",
     "mark_done",
     "new_attempt",
     "new_run_dir",
@@ -42,6 +43,7 @@ __all__ = [
     "scan_collection",
     "scan_projected",
     "table_path",
+    "table_state",
     "upsert_by_key",
     "work_root",
     "write_new_table",

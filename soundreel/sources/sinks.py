@@ -56,12 +56,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder."""
-    hpath, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
-
-
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -91,12 +85,27 @@ def published(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
             for n in names if n.endswith(".done")}
 
 
-def read_published(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The current rows of a table: its latest version, or its own files, and all batches."""
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """Where the current rows of a table lie: its latest version, or its own files, and all batches."""
     versions, batches = published(spark, path, "version"), published(spark, path, "batch")
-    folders = [versions[max(versions)]] if versions else [path] if path_exists(spark, path) else []
+    own = [versions[max(versions)]] if versions else [path] if path_exists(spark, path) else []
+    return own + [batches[b] for b in sorted(batches)]
+
+
+def read_published(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The current rows of a table."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*folders, *[batches[b] for b in sorted(batches)])
+    return reader.parquet(*current_folders(spark, path))
+
+
+def table_state(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a table's current files do."""
+    parts = []
+    for folder in current_folders(spark, path):
+        hpath, fs = _hadoop_path(spark, folder)
+        size = fs.getContentSummary(hpath)
+        parts.append(f"{folder}:{size.getFileCount()}:{size.getLength()}:{fs.getFileStatus(hpath).getModificationTime()}")
+    return "|".join(parts)
 
 
 def write_version(df: DataFrame, path: str) -> DataFrame:
@@ -109,14 +118,19 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
 
 
 def publish_version(spark: SparkSession, path: str, folder: str) -> None:
-    """Make the finished table in ``folder`` the next version of the table at ``path``."""
-    number = max(published(spark, path, "version"), default=0) + 1
-    mark_done(spark, f"{path.rstrip('/')}.version/{number}.done", folder)
+    """Make the finished table in ``folder`` the next version of the table at ``path``,
+    unless it is the latest one already."""
+    versions = published(spark, path, "version")
+    number = max(versions, default=0)
+    if versions.get(number) != folder:
+        mark_done(spark, f"{path.rstrip('/')}.version/{number + 1}.done", folder)
 
 
 def publish_batch(spark: SparkSession, path: str, batch_id: int, folder: str) -> None:
-    """Make the finished table in ``folder`` batch ``batch_id`` of the table at ``path``."""
-    mark_done(spark, f"{path.rstrip('/')}.batch/{batch_id}.done", folder)
+    """Make the finished table in ``folder`` batch ``batch_id`` of the table at ``path``,
+    unless it is so already."""
+    if published(spark, path, "batch").get(batch_id) != folder:
+        mark_done(spark, f"{path.rstrip('/')}.batch/{batch_id}.done", folder)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

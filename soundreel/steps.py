@@ -23,7 +23,7 @@ from soundreel.functions import (
 )
 from soundreel.plans import analytics, genres, ingest, sqlparts
 from soundreel.plans.relations import genre_entries, keyed_soundtracks, movie_genres, soundtrack_rows
-from soundreel.sources import Catalog, append_rows, new_run_dir, scan_collection, scan_projected, table_path
+from soundreel.sources import Catalog, append_rows, new_run_dir, read_published, scan_projected, table_path
 
 # The default enrichment slice: positions 10,000 to 12,999 of the hit id list.
 SLICE_START = 10_000
@@ -37,8 +37,8 @@ def _cat(spark: SparkSession, root: str) -> Catalog:
 # Scans and sinks.
 
 def scan_collection_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """The stored albums read without a declared schema: the source infers it."""
-    return scan_collection(spark, table_path(root, "albums"))
+    """The current albums read without a declared schema: the source infers it."""
+    return read_published(spark, table_path(root, "albums"))
 
 
 def scan_projected_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -215,8 +215,7 @@ def top_k_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def slice_batch(spark: SparkSession, root: str, start: int = SLICE_START, stop: int = SLICE_STOP) -> DataFrame:
     """Hit album ids at positions ``[start, stop)`` of the insertion-ordered list."""
-    ids = ingest.album_ids(_cat(spark, root).album_hits)
-    return ids.filter((F.col("position") >= start) & (F.col("position") < stop))
+    return ingest.album_id_slice(_cat(spark, root).album_hits, start, stop)
 
 
 def first_match(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming reads of the landed tables, and keyed changelog sinks.
 
-A landed table is read as a file stream: a folder of part files streams as new files
-arrive; a single file is streamed through its parent folder, filtered to its name.
+A landed table is read as a file stream over its current folders: its latest version, or
+its own files, and its published batches. A stream that runs again with its checkpoint finds
+the batches and versions published since, and reads only files it hasn't seen.
 
 Results that must stay current (a count that changes when a late row arrives, a
 soundtrack row replaced by a newer album record) are written by ``foreachBatch`` to
@@ -14,12 +15,14 @@ neither loses nor repeats anything.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundreel.sources import is_directory, new_attempt, path_exists, table_path
+from soundreel.sources import current_folders, new_attempt, path_exists, table_path
 from soundreel.sources.schemas import TABLE_SCHEMAS
 
 
@@ -30,10 +33,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_directory(spark, location):
-        return reader.parquet(location)
-    folder, _, file_name = location.rpartition("/")
-    return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
+    return reader.parquet(any_of(current_folders(spark, location)))
+
+
+def any_of(paths: Sequence[str]) -> str:
+    """A path pattern that matches each of ``paths``, which lie on one file system.
+
+    A stream takes one path only. It may differ from run to run if it is always a pattern:
+    Spark expects all files that a stream has read to lie under a plain path."""
+    escaped = [re.sub(r"([\\\[\]{}*?,])", r"\\\1", path.removeprefix("file:")) for path in paths]
+    shared = os.path.commonprefix(escaped).rpartition("/")[0]
+    return f"{shared}/{{{','.join(path[len(shared) + 1 :] for path in escaped)}}}"
 
 
 def arrival() -> Column:

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import duckdb
@@ -24,6 +25,14 @@ def scale_dir(sf: str) -> str:
     return os.path.join(data_dir(), sf)
 
 
+def copy_tables(source, target) -> None:
+    """Copy the contents of the source tables into a new folder that the test may write to,
+    whatever the modes of the originals."""
+    os.makedirs(target)
+    for name in SOURCE_TABLES:
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

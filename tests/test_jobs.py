@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from soundreel import jobs
 from soundreel.plans import refresh
 from soundreel.sources import Catalog, published, read_published
+from tests.conftest import copy_tables
 
 
 def _files(folder):
@@ -52,7 +52,7 @@ def test_second_search_adds_its_hits_whatever_was_left_over(spark, sf0001, tmp_p
 
 def test_batch_joins_the_hit_table_that_jobs_read(spark, sf0001, tmp_path):
     root = tmp_path / "tables"
-    shutil.copytree(sf0001, root)
+    copy_tables(sf0001, root)
     n = Catalog(spark, str(root)).album_hits.count()
     hits = jobs.search_hits_ingest(spark, str(root), out=str(root / "album_hits.parquet"))
     ids = [r[0] for r in hits.select("hit_id").collect()]
@@ -86,7 +86,7 @@ def test_refresh_resumes_and_repeats_without_change(spark, sf0001, tmp_path):
 
 def test_published_refresh_is_what_the_next_one_builds_on(spark, sf0001, tmp_path):
     root = str(tmp_path / "tables")
-    shutil.copytree(sf0001, root)
+    copy_tables(sf0001, root)
     n_hits, n_albums = Catalog(spark, root).album_hits.count(), Catalog(spark, root).albums.count()
     days = [("2000-01-01", "2012-12-31"), ("2013-01-01", "2025-12-31")]
     for start, end in days:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from soundreel import jobs, steps
-from soundreel.plans import analytics, genres, hits, ingest, matching, quality, report, soundtracks
+from soundreel.plans import analytics, coverage, dashboard, genres, hits, ingest, matching, quality, report, soundtracks
 from soundreel.streaming import queries as streaming
 from tests.compare import assert_same_rows
 
@@ -45,6 +45,9 @@ CASES = {
     "batch_summary": (jobs.batch_summary, hits.BATCH_SUMMARY_SQL, False),
     "search_coverage_by_year": (jobs.search_coverage_by_year, hits.SEARCH_COVERAGE_BY_YEAR_SQL, False),
     "movie_soundtrack_matches": (jobs.movie_soundtrack_matches, matching.MOVIE_SOUNDTRACK_MATCHES_SQL, False),
+    "genre_dashboard": (jobs.genre_dashboard, dashboard.GENRE_DASHBOARD_SQL, False),
+    "soundtrack_movie_choice": (jobs.soundtrack_movie_choice, coverage.SOUNDTRACK_MOVIE_CHOICE_SQL, False),
+    "movie_soundtrack_status": (jobs.movie_soundtrack_status, coverage.MOVIE_SOUNDTRACK_STATUS_SQL, False),
     "orphan_soundtracks": (jobs.orphan_soundtracks, matching.ORPHAN_SOUNDTRACKS_SQL, False),
     "unmatched_movies": (jobs.unmatched_movies, matching.UNMATCHED_MOVIES_SQL, False),
     "titles_multi_album": (jobs.titles_multi_album, matching.TITLES_MULTI_ALBUM_SQL, False),

@@ -9,9 +9,12 @@ import time
 
 from pyspark.sql import functions as F
 
+from soundreel import jobs, steps
+from soundreel.plans.relations import soundtrack_rows
 from soundreel.sources import Catalog
 from soundreel.sources.schemas import ALBUM_HITS
 from soundreel.streaming import queries as streaming
+from tests.conftest import copy_tables
 
 
 def test_restart_neither_loses_nor_repeats(spark, sf0001, tmp_path):
@@ -74,3 +77,22 @@ def test_newest_album_record_wins_within_a_micro_batch(spark, sf0001, tmp_path):
         time.sleep(1.1)  # file times may be whole seconds
     rows = streaming.soundtrack_refresh(spark, sf0001, str(tmp_path / "run"), albums_path=table).collect()
     assert len(rows) == 50 and {r["movie_title"] for r in rows} == {"made up for the test"}
+
+
+def test_streams_follow_published_tables(spark, sf0001, tmp_path):
+    """Hits and albums published after a stream's first run appear in its next one."""
+    root = str(tmp_path / "tables")
+    copy_tables(sf0001, root)
+    runs = {job: str(tmp_path / job.__name__) for job in (streaming.hit_dedup, streaming.hourly_hits, streaming.soundtrack_refresh)}
+    for job, folder in runs.items():
+        job(spark, root, folder)
+    n_hits = Catalog(spark, root).album_hits.count()
+    for start, end in (("2000-01-01", "2012-12-31"), ("2013-01-01", "2025-12-31")):
+        jobs.soundtrack_refresh(spark, root, start, end, publish=True)
+        cat = Catalog(spark, root)
+        assert cat.album_hits.count() > n_hits
+        n_hits = cat.album_hits.count()
+        deduped, hourly, cleaned = (job(spark, root, folder) for job, folder in runs.items())
+        assert deduped.agg(F.sum("hits")).first()[0] == hourly.agg(F.sum("hits")).first()[0] == n_hits
+        assert sorted(map(tuple, cleaned.collect())) == sorted(map(tuple, soundtrack_rows(cat.albums).collect()))
+        assert steps.scan_collection_inferred(spark, root).count() == cat.albums.count()
