@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from soundreel.llm.simhash import as_hex, block_count, block_tables, distance, fingerprints, in_block_tables, signed64
 from soundreel.operators.graph import connected_components
+from soundreel.operators.skew import split_hot_join
 from soundreel.sources.sinks import work_root
 
 SHINGLE_WORDS = 3
@@ -98,7 +99,8 @@ def near_duplicate_components(docs: DataFrame, text: str = "text", words: int =
     firsts = linked.groupBy("label").agg(F.min("first").alias("of_all"))
     linked = linked.join(firsts, "label").select("fingerprint", "of_all")
     groups = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("of_all", "first").alias("kept"))
-    return each.join(groups, "fingerprint").select(
+    # The copies of one text may be a large share of all rows.
+    return split_hot_join(each, groups.checkpoint(), "fingerprint", salt_from=["doc_id"]).select(
         "doc_id", "text_hash", "fingerprint", F.col("kept.id").alias("component_id"), F.col("kept.id").alias("kept_id"), F.col("kept.hash").alias("kept_hash")
     )
 
@@ -108,11 +110,12 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", words: int = SHING
 
     Of repeated rows (same ``doc_id`` and text) one stays.
     """
-    kept = near_duplicate_components(docs, text, words, max_bits).select("kept_id", "kept_hash").distinct()
-    rows = docs.withColumn("_hash", F.xxhash64(text))
-    stay = rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["_hash"] == kept["kept_hash"]), "left_semi")
-    one = Window.partitionBy("doc_id", "_hash").orderBy("_hash")
-    return stay.withColumn("_copy", F.row_number().over(one)).filter("_copy = 1").select(*[docs[c] for c in docs.columns])
+    # One key that is never null, for the join and the window alike: texts are shuffled once.
+    key = lambda doc_id, text_hash: F.concat_ws(":", doc_id, text_hash).alias("key")
+    kept = near_duplicate_components(docs, text, words, max_bits).select(key("kept_id", "kept_hash")).distinct()
+    rows = docs.select(key("doc_id", F.xxhash64(text)), F.struct(*docs.columns).alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.join(kept, "key", "left_semi").withColumn("copy", copy).filter("copy = 1").select("row.*")
 
 
 def near_duplicates_of_documents(spark, root: str) -> DataFrame:

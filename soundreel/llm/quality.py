@@ -8,7 +8,8 @@ seen.
 
 The model is fitted on a bounded sample of labelled rows (``rows_per_class``) and scores
 every whole text. Defined results: null and empty texts, like any
-without known n-grams, get the share of label 1; if either label is missing from the sample, every text scores 1.
+without known n-grams, get the share of label 1; if either label is missing from the sample, every text scores 1;
+an empty table gives an empty one, and columns of any name pass through in ``row``.
 """
 
 from __future__ import annotations
@@ -86,17 +87,26 @@ def fit_slope(margins: np.ndarray, labels: np.ndarray, offset: float) -> float:
     return float(slope)
 
 
+def every_fourth(labels: np.ndarray) -> np.ndarray:
+    """Marks a quarter of the rows of either class; none if a class has fewer than four."""
+    place = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels == 0))
+    return (place % 4 == 0) & (np.bincount(labels, minlength=2).min() >= 4)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
     """``row, score``: each row of ``docs`` and the probability of quality label 1."""
     texts, known = collect_features(labelled_sample(docs, labels, "quality", rows_per_class), word_ngrams)
-    unseen = np.arange(len(known)) % 4 == 0
-    if min(np.bincount(known[~unseen], minlength=2)) == 0 or len(set(known[unseen])) < 2:
+    if len(set(known.tolist())) < 2:
         return same_score(docs, 1.0)
+    unseen = every_fourth(known)
     fitted = [t for t, u in zip(texts, unseen) if not u]
-    weights = fit_hinge(fitted, known[~unseen], log_count_ratios(fitted, known[~unseen]))
+    trial = fit_hinge(fitted, known[~unseen], log_count_ratios(fitted, known[~unseen]))
     good = training_labels(labels, "quality").agg(F.avg("label")).first()[0]
     offset = float(np.log(good / (1 - good)))
-    slope = fit_slope(np.array([weights[t].sum() for t, u in zip(texts, unseen) if u]), known[unseen], offset)
+    judged = unseen if unseen.any() else ~unseen
+    slope = fit_slope(np.array([trial[t].sum() for t, j in zip(texts, judged) if j]), known[judged], offset)
+    # The slope comes from texts set aside; the weights themselves from all of them.
+    weights = fit_hinge(texts, known, log_count_ratios(texts, known)) if unseen.any() else trial
     return score_texts(docs, word_ngrams, weights, lambda sums: 1 / (1 + np.exp(-np.clip(slope * sums + offset, -30, 30))))
 
 

@@ -8,7 +8,7 @@ by heart; the step then goes back instead of further down.
 
 The model is fitted on a bounded sample (``TOXIC_ROWS``, ``UNLABELLED_ROWS``) and scores every whole text.
 Defined results: null and empty texts get the score of a text without known words; with
-no confirmed toxic text every text scores 0.
+no confirmed toxic text every text scores 0; an empty table gives an empty one, and columns of any name pass through in ``row``.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ THRESHOLD = 0.3
 STEMS = (4, 5, 6)
 #: A word must occur in this many confirmed toxic texts to count, however many there are.
 MIN_TOXIC_TEXTS = 4
-#: Beyond this many confirmed toxic texts, weights decay less in proportion.
-DECAY_TEXTS = 400
-#: Texts that agree in their first features by hash are taken for copies.
-COPY_FEATURES = 8
+#: Weights decay by this over the number of confirmed toxic texts, as each text weighs less the more there are.
+DECAY = 0.04
 
 
 def word_features(word: str) -> list[int]:
@@ -59,8 +57,8 @@ def toxic_and_unlabelled(docs: DataFrame, labels: DataFrame, toxic_rows: int, un
 
 
 def without_copies(texts: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """One text of each group of near copies, whose words would all seem to be telling."""
-    first = {(int(y), t[:COPY_FEATURES].tobytes()): i for i, (t, y) in reversed(list(enumerate(zip(texts, labels))))}
+    """One text of each group with the same features, whose words would all seem to be telling."""
+    first = {(int(y), t.tobytes()): i for i, (t, y) in reversed(list(enumerate(zip(texts, labels))))}
     kept = sorted(first.values())
     return [texts[i] for i in kept], labels[kept]
 
@@ -72,11 +70,10 @@ def telling_features(texts: list[np.ndarray], labels: np.ndarray, prior: float)
     return np.flatnonzero((toxic >= MIN_TOXIC_TEXTS) & (prior * toxic_share >= 0.5 * share))
 
 
-def fit_positive_unlabelled(texts: list[np.ndarray], labels: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_positive_unlabelled(texts: list[np.ndarray], labels: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model under the non-negative risk estimate."""
     chosen = telling_features(texts, labels, prior)
-    # Each toxic text weighs less the more there are; decay must not outweigh the few that hold a rare word.
-    decay *= min(1.0, DECAY_TEXTS / np.sum(labels == 1))
+    decay = DECAY / np.sum(labels == 1)
     place = np.full(DIMENSIONS, -1)
     place[chosen] = np.arange(len(chosen))
     columns = [place[t][place[t] >= 0] for t in texts]

@@ -40,15 +40,16 @@ def resolve_revisits(pages: DataFrame, payload: str = "html", smallest_payload:
     """
     body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", body.alias("payload")).withColumn("digest", F.sha1("payload"))
-    headers = rows.filter(F.length("payload") >= smallest_payload).select("page_id", "digest").distinct()
+    # One key that is never null, for the join and the window alike: payloads are shuffled once.
+    rows = rows.withColumn("capture", F.concat_ws(":", "page_id", "digest"))
+    headers = rows.filter(F.length("payload") >= smallest_payload).select("capture", "page_id", "digest").distinct()
     kept = headers.groupBy("digest").agg(F.max("page_id").alias("kept"))
     # One row for each page and digest: many captures of one payload spread over their page ids.
-    resolved = headers.join(kept, "digest").select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "kept", F.lit(True).alias("found"))
-    same = rows["page_id"].eqNullSafe(resolved["_page"]) & (rows["digest"] == resolved["_digest"])
-    copy = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("digest"))
+    resolved = headers.join(kept, "digest").select("capture", "kept", F.lit(True).alias("found"))
+    copy = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
     revisit = F.col("found") & (~F.col("page_id").eqNullSafe(F.col("kept")) | (F.col("copy") > 1))
     return (
-        rows.join(resolved, same, "left").withColumn("copy", copy)
+        rows.join(resolved, "capture", "left").withColumn("copy", copy)
         .select("page_id", "url", "payload", "digest", F.coalesce(revisit, F.lit(False)).alias("revisit"), F.when(revisit, F.col("kept")).alias("refers_to"), "copy")
     )
 

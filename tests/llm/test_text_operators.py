@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -268,7 +269,33 @@ def test_classifiers_on_held_out_documents(spark, sf001):
     good = quality.quality_of_documents(spark, sf001).join(labels, "doc_id").collect()
     assert _accuracy(good, "quality") >= 0.95
     toxic = toxicity.toxicity_of_documents(spark, sf001).join(labels, "doc_id").collect()
-    assert _accuracy(toxic, "toxic") >= 0.8
+    flagged = lambda label: np.mean([r["predicted"] for r in toxic if r["toxic"] == label and r["held_out"]])
+    assert flagged(1) >= 0.5 and flagged(0) <= 0.1  # most documents are harmless, so accuracy alone says little
+
+
+@pytest.mark.parametrize("offset", range(4))
+def test_few_labels_still_tell_good_texts_from_bad(spark, offset):
+    """Ten labelled texts of each class; ids differ from run to run, and so do the rows set aside."""
+    ids = [i for i in range(offset * 1000, offset * 1000 + 60) if zlib.crc32(str(i).encode()) % 4 != 2][:20]
+    text = lambda i, good: ("a calm river runs past the old mill " if good else "buy cheap pills click here now ") * 3 + str(i)
+    df = spark.createDataFrame([(i, text(i, n % 2)) for n, i in enumerate(ids)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, n % 2) for n, i in enumerate(ids)], "doc_id long, quality int")
+    scores = {r["row"]["doc_id"]: r["score"] for r in quality.score_quality(df, labels).collect()}
+    assert min(scores[i] for i in ids[1::2]) > max(scores[i] for i in ids[::2])
+
+
+def test_texts_are_shuffled_once(spark, docs):
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
+    for plan, column in ((warc_revisits.resolve_revisits(pages), "payload"), (near_dedup.drop_near_duplicates(docs), "row")):
+        physical = plan._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in physical.split("Exchange hashpartitioning(")[1:] if re.search(rf"^[^\n]*\n[^\n]*\b{column}#", line)]
+        assert len(exchanges) == 1
+
+
+def test_deduplication_keeps_columns_of_any_name(spark):
+    rows = [(1, "one two three four", 1, 2, "x"), (1, "one two three four", 1, 2, "x"), (2, "one two three four", 3, 4, "y")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _hash long, copy int, key string")
+    assert [tuple(r) for r in near_dedup.drop_near_duplicates(df).collect()] == rows[:1]
 
 
 def test_classifiers_on_odd_rows(spark, docs, empty):
