@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -117,7 +117,6 @@ def co_membership_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 400,
-    rounds_per_check: int = 5,
 ) -> DataFrame:
     """PageRank of the weighted co-membership graph of an incidence relation.
 
@@ -130,10 +129,10 @@ def co_membership_pagerank(
     Nodes without neighbours receive no flow, so at the fixed point every node gets
     the same constant c = (1 - d) / N + d * D / N, each such node holds exactly c, and
     summing the equations gives c = (1 - d) / (N - d * n_dangling). What remains is
-    the linear system (I - d P^T) rank = c * 1 with P = W / W(row). P is similar to a
-    symmetric matrix, so the eigenvalues of d P^T are real and lie in [-d, d], and
-    Chebyshev iteration on that interval converges at rate (1 - sqrt(1 - d^2)) / d
-    (about 0.56 for d = 0.85) instead of d.
+    the linear system (I - d P^T) rank = c * 1 with P = W / W(row). With rank(a) =
+    sqrt(W(a)) * y(a) its matrix becomes symmetric and positive definite, so conjugate
+    gradients solve it. The many small components of such graphs share their few
+    eigenvalues, and a round settles an eigenvalue wherever it occurs.
 
     The product P^T v is computed through the groups: with x(b) = v(b) / W(b),
     sum_b x(b) w(b, a) = sum over groups g holding a of (S(g) - x(a)), where S(g) is
@@ -141,62 +140,49 @@ def co_membership_pagerank(
     sum_g S(g) - c(a) x(a): a round is two joins and two aggregations over the
     incidence rows, and pairs of co-members are never listed.
     """
-    inc = incidence.select("group", "node").filter(F.col("node").isNotNull()).distinct()
+    folder = new_run_dir(incidence.sparkSession, "pagerank")
+    inc = write_new_table(incidence.select("group", "node").filter(F.col("node").isNotNull()).distinct(), f"{folder}/incidence")
     sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
-    linked = inc.join(sizes, "group").filter(F.col("k") >= 2).select("group", "node", "k") \
-        .checkpoint(eager=True)
+    linked = inc.join(sizes, "group").filter(F.col("k") >= 2).select("group", "node", "k")
+    linked = write_new_table(linked, f"{folder}/links")
     # w: total edge weight at a node; groups: number of its groups with another member.
     per_node = linked.groupBy("node").agg(F.sum(F.col("k") - 1).alias("w"),
                                           F.count(F.lit(1)).alias("groups"))
     nodes = (inc.select("node").distinct().join(per_node, "node", "left")
              .select("node", F.coalesce("w", F.lit(0)).alias("w"),
-                     F.coalesce("groups", F.lit(0)).alias("groups"))
-             .checkpoint(eager=True))
+                     F.coalesce("groups", F.lit(0)).alias("groups")))
+    nodes = write_new_table(nodes, f"{folder}/nodes")
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank_value"))
     n_dangling = nodes.filter(F.col("w") == 0).count()
     c = (1.0 - damping) / (n_nodes - damping * n_dangling)
     links = linked.select("group", "node")
+    root = F.sqrt(F.col("w"))
 
-    def spread(v: str):
-        """Column ``pv``: (P^T v) for every node, v a column of the state table."""
-        return F.when(F.col("w") > 0, F.col(v) / F.col("w")).otherwise(F.lit(0.0))
-
-    # Chebyshev iteration for A x = b, A = I - d P^T with spectrum in [1 - d, 1 + d].
-    theta, delta = 1.0, damping
-    sigma = theta / delta
-    rho = 1.0 / sigma
-    state = nodes.select("node", "w", "groups", F.lit(0.0).alias("x"), F.lit(c).alias("res"),
-                         F.lit(c / theta).alias("dir"))
-    held = []
-    for rank in range(1, max_iterations + 1):
-        share = state.select("node", spread("dir").alias("s"))
+    # Conjugate gradients on the linked nodes; the others hold c.
+    state = nodes.filter(F.col("w") > 0).select(
+        "node", "w", "groups", F.lit(0.0).alias("y"), (F.lit(c) / root).alias("res"), (F.lit(c) / root).alias("dir"))
+    for rank in range(max_iterations):
+        share = state.select("node", (F.col("dir") / root).alias("s"))
         group_sum = links.join(share, "node").groupBy("group").agg(F.sum("s").alias("g"))
         through = links.join(group_sum, "group").groupBy("node").agg(F.sum("g").alias("t"))
-        rho_next = 1.0 / (2.0 * sigma - rho)
-        pv = F.coalesce(F.col("t"), F.lit(0.0)) - F.col("groups") * spread("dir")
-        a_dir = F.col("dir") - F.lit(damping) * pv
-        res = F.col("res") - a_dir
-        state = (
-            state.join(through, "node", "left")
-            .select(
-                "node", "w", "groups",
-                (F.col("x") + F.col("dir")).alias("x"),
-                res.alias("res"),
-                (F.lit(rho_next * rho) * F.col("dir") + F.lit(2.0 * rho_next / delta) * res).alias("dir"),
-            )
-            .persist()
-        )
-        held.append(state)
-        rho = rho_next
-        if rank % rounds_per_check == 0:
-            # A few rounds run as one job; the checkpoint then cuts their lineage.
-            state = state.checkpoint(eager=True)
-            for done in held:
-                done.unpersist()
-            held = []
-            residual = state.agg(F.sum(F.abs("res")).alias("l1")).first()["l1"] or 0.0
-            if residual < tolerance:
-                return state.select("node", F.col("x").alias("rank_value"))
+        along = F.col("dir") - F.lit(damping) * (F.col("t") - F.col("groups") * F.col("dir") / root) / root
+        dot = lambda a, b: F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)).alias(f"{a}_{b}")
+        # The products come with the write, so a round reads nothing twice.
+        seen = Observation()
+        moved = state.join(through, "node").withColumn("along", along).drop("t").observe(
+            seen, dot("res", "res"), dot("dir", "along"), dot("res", "along"), dot("along", "along"),
+            F.coalesce(F.sum(F.abs("res") * root), F.lit(0.0)).alias("l1"))
+        state = write_new_table(moved, f"{folder}/round-{rank}")
+        size = seen.get
+        if size["l1"] < tolerance:
+            ranks = state.select("node", (F.col("y") * root).alias("rank_value"))
+            return ranks.unionByName(nodes.filter(F.col("w") == 0).select("node", F.lit(c).alias("rank_value")))
+        step = size["res_res"] / size["dir_along"]
+        # The next residual's size, from this round's products; the next round measures it anew.
+        left = max(size["res_res"] - 2 * step * size["res_along"] + step**2 * size["along_along"], 0.0)
+        res = F.col("res") - F.lit(step) * F.col("along")
+        state = state.select("node", "w", "groups", (F.col("y") + F.lit(step) * F.col("dir")).alias("y"), res.alias("res"),
+                             (res + F.lit(left / size["res_res"]) * F.col("dir")).alias("dir"))
     raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
