@@ -69,6 +69,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     cuts = rows.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000).alias("cuts")).first()["cuts"]
     bounds = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<long>")
     part = F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(F.filter(bounds, lambda b: b < F.col("doc_id"))))
+    # Ranges are dealt to tasks in order; a hash would give some tasks several and others none.
     rows = rows.withColumn("part", part)
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text"), F.col("text")]
     firsts = rows.groupBy("part").agg(F.min_by("text", F.struct("doc_id", F.xxhash64("text"), "text")).alias("first_text"))
@@ -78,7 +79,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     follow = firsts.select("part", F.coalesce(F.lead("first_text").over(whole), start).alias("after"))
     ahead = F.lead("text").over(Window.partitionBy("part").orderBy(*order))
     return (
-        rows.withColumn("ahead", ahead)
+        rows.repartitionByRange(ranges, "part").withColumn("ahead", ahead)
         .join(follow, "part")
         .select("doc_id", "text", F.coalesce("ahead", "after").alias("next_text"))
     )

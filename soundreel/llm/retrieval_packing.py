@@ -1,6 +1,6 @@
 """Pack documents into training windows with lexically similar neighbours.
 
-Documents are sharded so that texts with common tokens tend to meet. Each shard builds a
+Documents are sharded so that texts with rare tokens in common tend to meet. Each shard builds a
 BM25 inverted index of its documents; a seed document asks it for unused neighbours, best
 first, and they fill the seed's window. The neighbour that no longer fits is cut, and its
 rest seeds the next window, so windows are full. What is left at the end of a shard goes
@@ -30,30 +30,52 @@ from soundreel.sources.sinks import new_run_dir, write_new_table
 WINDOW = 4096
 #: Ids that one index holds; a task with more builds several, one after the other.
 SHARD_IDS = 1 << 21
+#: Documents are put in order by so many min-hashes, one after the other.
+MIN_HASHES = 3
 BM25_K1, BM25_B = 1.2, 0.75
 
 
+def rare_id_keys(ids: int) -> np.ndarray:
+    """MIN_HASHES rows with a random key for each token id below ``ids`` (or the next power of two).
+
+    A document's lowest key is that of any one of its ids with a chance in proportion to the
+    id's weight, and two documents agree on it the likelier the more weight they share.
+    Tokenizers number frequent tokens first, so the id itself serves as the weight.
+    """
+    size = 1 << max(ids - 1, 1).bit_length()
+    number = np.arange(1, size + 1, dtype=np.uint64)
+    keys = []
+    for salt in range(MIN_HASHES):
+        mixed = (number + np.uint64(salt << 32)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        chance = ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(11)).astype(np.float64) / 2**53
+        keys.append((-np.log(chance + 2**-54) / number).astype(np.float32))
+    return np.stack(keys)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text: str = "text") -> DataFrame:
     """``doc_id, n_tokens, likeness, ids`` of each row.
 
-    ``ids`` are compressed 32-bit integers. ``likeness`` is a min-hash of the document's
-    distinct ids: two documents agree on it with the probability of their overlap.
+    ``ids`` are compressed 32-bit integers. ``likeness`` holds min-hashes of the document's
+    distinct ids, weighted so that rare ones count for more: see :func:`rare_id_keys`.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pack = TextEncoder.of(definition.value), zstandard.ZstdCompressor(level=1)
+        keys = rare_id_keys(0)
         for part, texts in (p for batch in batches for p in text_parts(batch, batch["text"])):
             ids, ends = encoder.encode(texts, end_id)
-            hashed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            hashed = ((hashed ^ (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(1)
+            if len(ids) and ids.max() >= keys.shape[1]:
+                keys = rare_id_keys(int(ids.max()) + 1)
             starts = np.concatenate([[0], ends[:-1]])
-            lowest = np.minimum.reduceat(hashed, starts).astype(np.int64)
+            lowest = np.stack([np.minimum.reduceat(key[ids], starts) for key in keys], 1)
+            likeness = pa.ListArray.from_arrays(pa.array(np.arange(len(lowest) + 1, dtype=np.int32) * len(keys)), pa.array(lowest.ravel()))
             data = [pack.compress(ids[a:b].tobytes()) for a, b in zip(starts, ends)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ends - starts), pa.array(lowest), pa.array(data, pa.binary())], ["doc_id", "n_tokens", "likeness", "ids"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ends - starts), likeness, pa.array(data, pa.binary())], ["doc_id", "n_tokens", "likeness", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, n_tokens long, likeness long, ids binary")
+    return rows.mapInArrow(encode, "doc_id long, n_tokens long, likeness array<float>, ids binary")
 
 
 def document_frequencies(tokenized: DataFrame) -> np.ndarray:
@@ -61,12 +83,16 @@ def document_frequencies(tokenized: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, unpack = np.zeros(0, np.int64), zstandard.ZstdDecompressor()
+        last = np.zeros(0, np.int64)
         for batch in batches:
             for data in batch["ids"]:
-                seen = np.unique(np.frombuffer(unpack.decompress(data.as_buffer()), np.uint32))
-                if seen[-1] >= len(total):
-                    total = np.pad(total, (0, int(seen[-1]) + 1 - len(total)))
-                total[seen] += 1
+                ids = np.frombuffer(unpack.decompress(data.as_buffer()), np.uint32)
+                if (most := int(ids.max())) >= len(total):
+                    total, last = np.pad(total, (0, most + 1 - len(total))), np.zeros(most + 1, np.int64)
+                # Of an id's places in the document only the one written last counts.
+                places = np.arange(len(ids))
+                last[ids] = places
+                total[ids[last[ids] == places]] += 1
         terms = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], ["term", "documents"])
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from soundreel.llm.shared_files import new_file, open_input, open_output
 from soundreel.llm.tokens import TextEncoder, default_file, read_definition
+from soundreel.llm.words import text_parts
 from soundreel.sources.sinks import new_run_dir, write_new_table
 
 BLOCK_IDS = 1 << 16
@@ -162,11 +163,9 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, number, task = TextEncoder.of(definition.value), None, 0, 0
         done = lambda: pa.RecordBatch.from_pydict({"task": [task], "number": [number], "path": [shard.path], "documents": [shard.documents], "ids": [shard.ids]}, schema)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch, texts in (part for whole in batches for part in text_parts(whole, whole["text"]) if whole.num_rows):
             task = batch["task"][0].as_py()
-            ids, ends = encoder.encode(batch["text"], end_id)
+            ids, ends = encoder.encode(texts, end_id)
             shard = shard or ShardWriter(f"{folder}/shards", bits)
             shard.add(batch["doc_id"].fill_null(NO_ID).to_numpy(), np.diff(ends, prepend=0), ids)
             if shard.ids >= SHARD_IDS:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -338,3 +339,31 @@ def test_rare_toxic_words_count_among_many_labels():
 def test_held_out_rows_follow_the_checksum(spark):
     rows = spark.range(50).select("id", held_out(F.col("id")).alias("h")).collect()
     assert all(r["h"] == (zlib.crc32(str(r["id"]).encode()) % 4 == 2) for r in rows)
+
+
+def test_texts_with_rare_tokens_in_common_are_packed_from_one_shard():
+    """Every text has the frequent ids 0 to 49; pairs share rare ones and must lie side by side more often than not."""
+    rng = np.random.default_rng(6)
+    rare = [rng.integers(5_000, 40_000, 12) for _ in range(300)]
+    docs = [np.concatenate([np.arange(50), rare[i // 2], rng.integers(5_000, 40_000, 2)]) for i in range(600)]
+    keys = retrieval_packing.rare_id_keys(40_000)
+    order = sorted(range(600), key=lambda i: tuple(key[docs[i]].min() for key in keys))
+    place = np.argsort(order)
+    assert np.mean(np.abs(place[::2] - place[1::2]) == 1) > 0.6
+
+
+def test_document_frequencies_count_each_document_once(spark):
+    docs = [[5, 5, 5, 2], [2], [7, 2, 7], [0, 5]]
+    pack = zstandard.ZstdCompressor().compress
+    df = spark.createDataFrame([(pack(np.array(d, np.uint32).tobytes()),) for d in docs], "ids binary")
+    assert retrieval_packing.document_frequencies(df).tolist() == [1, 0, 3, 0, 0, 2, 0, 1]
+
+
+def test_bm25_matches_its_formula():
+    rng = np.random.default_rng(8)
+    docs = [rng.integers(0, 30, rng.integers(1, 60)).astype(np.uint32) for _ in range(40)]
+    idf, mean = rng.uniform(0.1, 3, 30), 30.0
+    index = retrieval_packing.Bm25Index(docs, idf, mean)
+    for query in docs[:10]:
+        want = [sum(idf[t] * (n := np.sum(d == t)) * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(d) / mean)) for t in set(query.tolist())) for d in docs]
+        assert np.allclose(index.scores(query), want)
