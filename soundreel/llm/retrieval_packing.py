@@ -32,6 +32,7 @@ WINDOW = 4096
 SHARD_IDS = 1 << 21
 #: Documents are put in order by so many min-hashes, one after the other.
 MIN_HASHES = 3
+COMMON = 8
 BM25_K1, BM25_B = 1.2, 0.75
 
 
@@ -105,7 +106,11 @@ def document_frequencies(tokenized: DataFrame) -> np.ndarray:
 
 
 class Bm25Index:
-    """Inverted index of a shard: for each term its documents and their weights."""
+    """Inverted index of a shard: for each term its documents and their weights.
+
+    Terms in more than one of COMMON documents have a weight for every document instead,
+    in a row of a matrix, which is faster to add up than a long list.
+    """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.size = len(documents)
@@ -117,14 +122,24 @@ class Bm25Index:
         self._bounds = np.append(starts, len(terms))
         norm = BM25_K1 * (1 - BM25_B + BM25_B * lengths[self._owners] / mean_length)
         self._weights = idf[terms] * times * (BM25_K1 + 1) / (times + norm)
+        common = np.flatnonzero(np.diff(self._bounds) * COMMON > self.size)
+        self._row = np.full(len(self._terms), -1)
+        self._row[common] = np.arange(len(common))
+        self._matrix = np.zeros((len(common), self.size), np.float32)
+        row = np.repeat(self._row, np.diff(self._bounds))
+        self._matrix[row[row >= 0], self._owners[row >= 0]] = self._weights[row >= 0]
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """BM25 of every document for the distinct terms of ``query``."""
         lists = np.searchsorted(self._terms, np.unique(query))
+        rows = self._row[lists]
+        asked = np.zeros(len(self._matrix), np.float32)
+        asked[rows[rows >= 0]] = 1
+        lists = lists[rows < 0]
         postings = [slice(*ends) for ends in zip(self._bounds[lists].tolist(), self._bounds[lists + 1].tolist())]
-        owners = np.concatenate([self._owners[p] for p in postings])
-        weights = np.concatenate([self._weights[p] for p in postings])
-        return np.bincount(owners, weights, self.size)
+        owners = np.concatenate([self._owners[:0], *[self._owners[p] for p in postings]])
+        weights = np.concatenate([self._weights[:0], *[self._weights[p] for p in postings]])
+        return np.bincount(owners, weights, self.size) + asked @ self._matrix
 
 
 def pack_shard(documents: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
