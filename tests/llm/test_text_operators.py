@@ -367,3 +367,22 @@ def test_bm25_matches_its_formula():
     for query in docs[:10]:
         want = [sum(idf[t] * (n := np.sum(d == t)) * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(d) / mean)) for t in set(query.tolist())) for d in docs]
         assert np.allclose(index.scores(query), want)
+
+def test_list_scan_keeps_the_best_of_repeated_ids_and_what_beats_the_bound():
+    rng = np.random.default_rng(8)
+    x, q = rng.normal(size=(700, 20)), rng.normal(size=(30, 20))
+    ids, query_ids = rng.integers(0, 400, 700), np.arange(30)
+    least = np.where(query_ids % 2, -np.inf, 4.0)
+    space = vector_search.Space(20, np.sqrt((x**2).sum(1).max()))
+    query, near, scores = vector_search.scan_list(ids, x, q, query_ids, least, space, 5)
+    right = 0
+    for i in range(30):
+        best = {}
+        for vec_id, score in zip(ids.tolist(), x @ q[i]):
+            if vec_id != i and score >= least[i]:
+                best[vec_id] = max(score, best.get(vec_id, score))
+        want = sorted(best.items(), key=lambda p: (-p[1], p[0]))[:5]
+        got = dict(zip(near[query == i].tolist(), scores[query == i]))
+        assert len(got) == np.sum(query == i)
+        right += sum(got.get(vec_id) == pytest.approx(score) for vec_id, score in want) / len(want)
+    assert right / 30 > 0.95
