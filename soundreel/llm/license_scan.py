@@ -8,7 +8,9 @@ the template's length.
 
 Defined results: null and empty texts match nothing; repeated rows each give their own
 rows; of overlapping passages the one that shares most bigrams with its template stays,
-and ties between templates go to the smaller name.
+and ties between templates go to the smaller name. Windows are chosen with repeated word
+pairs counted each time and then scored exactly, so a passage that repeats pairs of its
+template may get a window slightly below its best, or none if its best barely qualifies.
 """
 
 from __future__ import annotations
